@@ -68,6 +68,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base_dir: str, name: str) -> str:
+    """Glob of a table's landed files (``<name>*.parquet``), the source path for file streams."""
+    return f"{base_dir.rstrip('/')}/{name}*.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one input table with its declared schema, projected to ``columns`` when given."""
     reader = spark.read
