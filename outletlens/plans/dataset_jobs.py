@@ -47,3 +47,7 @@ def dataset_build(spark, base_dir: str, start: str = DEFAULT_START, end: str = D
         calendars.visitor_flow_daily(read_table(spark, base_dir, "visitor_sheets")),
         calendars.holiday_calendar(read_table(spark, base_dir, "holiday_sources"), start, end),
         features.channel_metric_pivot(norm))
+
+
+def seasonal_context_job(spark, base_dir: str, year: int = 2024) -> DataFrame:
+    return calendars.seasonal_context(visitor_flow_daily_job(spark, base_dir), year)

@@ -71,3 +71,15 @@ def visitor_flow_daily(visitor_sheets: DataFrame) -> DataFrame:
     per_date = (visitor_rows_dated(visitor_sheets).groupBy("date")
                 .agg(F.coalesce(F.sum("visitors"), F.lit(0.0)).alias("tourist_flow")))
     return forward_fill_daily(per_date, "date", "tourist_flow")
+
+
+def seasonal_context(flow_daily: DataFrame, year: int = 2024) -> DataFrame:
+    """Monthly tourist arrivals of one year with the peak and the low month (ties to the earlier month)."""
+    from pyspark.sql import Window
+    m = (flow_daily.where(F.year("date") == year)
+         .groupBy(F.date_format("date", "yyyy-MM").alias("ym"))
+         .agg(F.sum("tourist_flow").alias("visitors"), F.count("*").cast("int").alias("days")))
+    w = Window.partitionBy(F.lit(year))  # at most twelve rows
+    peak = F.min_by("ym", F.struct(F.negative("visitors"), F.col("ym"))).over(w)
+    low = F.min_by("ym", F.struct(F.col("visitors"), F.col("ym"))).over(w)
+    return m.select("ym", "visitors", "days", (F.col("ym") == peak).alias("is_peak"), (F.col("ym") == low).alias("is_low"))
