@@ -142,3 +142,33 @@ def factor_deviation(attribution: DataFrame, dataset: DataFrame, numeric_feature
     role = F.when(F.col("phi") < 0, "cause").when(F.col("phi") > 0, "softener").otherwise("neutral")
     return d.select("outlet_id", "stat_date", "feature", "day_value", "period_mean", dev.alias("deviation_pct"),
                     role.alias("role"))
+
+
+# Readable names of the base features; suffixes (channel, lag, rolling mean) are described by rule.
+READABLE_BASE = {
+    "outlet_id": "Outlet", "orders_count": "Orders", "total_sales": "Sales", "temp": "Temperature",
+    "rain": "Rain", "wind": "Wind", "humidity": "Humidity", "tourist_flow": "Tourist arrivals",
+    "is_holiday": "Holiday", "day_of_week": "Day of week", "is_weekend": "Weekend",
+    "ops_rating": "Rating", "ops_accepting_time": "Order accepting time", "ops_preparation_time": "Preparation time",
+    "ops_delivery_time": "Delivery time", "mkt_ads_spend": "Ad spend", "mkt_roas": "Ad return (ROAS)",
+    "mkt_impressions": "Ad impressions", "outage_offline_minutes": "Time offline", "ads_spend_total": "Total ad spend",
+    "impressions_total": "Total ad impressions", "accepting_time_mean": "Accepting time (both channels)",
+    "preparation_time_mean": "Preparation time (both channels)", "delivery_time_mean": "Delivery time (both channels)",
+    "offline_minutes_sum": "Time offline (both channels)",
+}
+
+
+def readable_features(features: DataFrame) -> DataFrame:
+    """(feature, readable): base name from the table above plus channel, lag and rolling-mean suffixes."""
+    f = F.col("feature")
+    lag = F.regexp_extract(f, r"_lag_(\d+)$", 1)
+    rolling = f.endswith("_rolling_mean_7")
+    stem = F.regexp_replace(F.regexp_replace(f, r"_lag_\d+$", ""), r"_rolling_mean_7$", "")
+    channel = F.regexp_extract(stem, r"_(grab|gojek)$", 1)
+    base = F.regexp_replace(stem, r"_(grab|gojek)$", "")
+    mapping = F.create_map(*[x for k, v in READABLE_BASE.items() for x in (F.lit(k), F.lit(v))])
+    name = F.coalesce(F.element_at(mapping, base), base)
+    name = F.when(channel != "", F.concat(name, F.lit(" ("), channel, F.lit(")"))).otherwise(name)
+    name = (F.when(lag != "", F.concat(name, F.lit(", "), lag, F.lit(" days before")))
+            .when(rolling, F.concat(name, F.lit(", 7-day mean"))).otherwise(name))
+    return features.select("feature", name.alias("readable"))
