@@ -122,7 +122,7 @@ def fake_order_exclusion_job(spark, base_dir: str, out_dir: str | None = None) -
     from outletlens.sources.tables import read_table
     out = out_dir or run_dir(spark, "fake_order_exclusion")
     marked = mark_fake_orders(read_table(spark, base_dir, "order_log"), read_table(spark, base_dir, "suspect_orders"))
-    marked.write.mode("overwrite").partitionBy("is_fake").parquet(f"{out}/staged")
+    marked.write.mode("overwrite").parquet(f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
     staged.where(~F.col("is_fake")).drop("is_fake").write.mode("overwrite").parquet(f"{out}/kept_orders")
     staged.where(F.col("is_fake")).drop("is_fake").write.mode("overwrite").parquet(f"{out}/fake_orders")
