@@ -31,3 +31,8 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_mid(data_root):
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
