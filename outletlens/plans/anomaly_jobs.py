@@ -62,3 +62,67 @@ def half_trend_job(spark, base_dir: str, start: str = DEFAULT_START, end: str =
 
 def approx_sales_quantiles_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     return anomaly.approx_sales_quantiles(daily_rows(spark, base_dir, start, end))
+
+
+# --- reference SQL (DuckDB, default period) used as tests of the Spark plans ------------------------
+
+DAILY_ROWS_CTE = """
+o AS (SELECT DISTINCT order_id, ordered_at, outlet_id, platform, unit_price, quantity, amount FROM order_log),
+daily AS (
+  SELECT outlet_id, CAST(ordered_at AS DATE) AS stat_date,
+         CAST(COALESCE(SUM(COALESCE(amount, unit_price * quantity)), 0) AS BIGINT) AS total_sales,
+         CAST(COUNT(DISTINCT order_id) AS BIGINT) AS orders_count
+  FROM o
+  WHERE outlet_id IS NOT NULL AND CAST(ordered_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'
+    AND CAST(order_id AS VARCHAR) NOT IN (SELECT order_ref FROM suspect_orders)
+  GROUP BY 1, 2)
+"""
+
+MAD_ANOMALIES_SQL = f"""
+WITH {DAILY_ROWS_CTE},
+m AS (SELECT outlet_id, median(CAST(total_sales AS DOUBLE)) med FROM daily GROUP BY 1),
+d AS (SELECT outlet_id, median(abs(total_sales - med)) mad0 FROM daily JOIN m USING (outlet_id) GROUP BY 1),
+s AS (SELECT daily.*, med, CASE WHEN mad0 = 0 THEN 1.0 ELSE mad0 END mad FROM daily JOIN m USING (outlet_id) JOIN d USING (outlet_id))
+SELECT outlet_id, stat_date, total_sales, med median_sales, mad, 0.6745 * (total_sales - med) / mad anomaly_score
+FROM s WHERE abs(0.6745 * (total_sales - med) / mad) >= 3.5
+"""
+
+CRITICAL_DAYS_SQL = f"""
+WITH {DAILY_ROWS_CTE},
+m AS (SELECT outlet_id, median(CAST(total_sales AS DOUBLE)) med, COUNT(*) n FROM daily GROUP BY 1 HAVING COUNT(*) >= 7),
+c AS (SELECT daily.*, med, n FROM daily JOIN m USING (outlet_id) WHERE total_sales <= 0.7 * med),
+t AS (SELECT *, greatest(med - total_sales, 0) loss,
+        COUNT(*) OVER (PARTITION BY outlet_id) cc,
+        SUM(greatest(med - total_sales, 0)) OVER (PARTITION BY outlet_id) tl,
+        row_number() OVER (PARTITION BY outlet_id ORDER BY total_sales, stat_date) rk FROM c)
+SELECT outlet_id, stat_date, total_sales, med median_sales, 0.7 * med threshold, loss,
+  CASE WHEN med = 0 THEN 0.0 ELSE (total_sales - med) / med * 100 END loss_pct, n AS "days", cc critical_count,
+  cc * 100.0 / n critical_share_pct, tl total_loss, tl / cc avg_loss, CAST(rk AS INTEGER) rank_in_outlet
+FROM t
+"""
+
+SALES_DROP_SUMMARY_SQL = f"""
+WITH {DAILY_ROWS_CTE},
+m AS (SELECT outlet_id, median(CAST(total_sales AS DOUBLE)) med FROM daily GROUP BY 1),
+b AS (SELECT daily.*, med, total_sales <= 0.7 * med bad FROM daily JOIN m USING (outlet_id)),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY outlet_id ORDER BY total_sales, stat_date) r FROM b WHERE bad)
+      WHERE r = 1)
+SELECT b.outlet_id, COUNT(*) AS "days", ANY_VALUE(b.med) median_sales, AVG(b.total_sales) mean_sales,
+  MIN(b.total_sales) min_sales, MAX(b.total_sales) max_sales, COUNT(CASE WHEN b.bad THEN 1 END) bad_days,
+  ANY_VALUE(w.stat_date) worst_date, ANY_VALUE(w.total_sales) worst_sales, ANY_VALUE(w.med - w.total_sales) worst_loss,
+  ANY_VALUE(CASE WHEN w.med <> 0 THEN (w.total_sales - w.med) / w.med * 100 END) worst_loss_pct
+FROM b LEFT JOIN w ON w.outlet_id = b.outlet_id GROUP BY b.outlet_id
+"""
+
+HALF_TREND_SQL = f"""
+WITH {DAILY_ROWS_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY outlet_id ORDER BY stat_date) rn, COUNT(*) OVER (PARTITION BY outlet_id) n
+      FROM daily),
+a AS (SELECT outlet_id, ANY_VALUE(n) n, AVG(CASE WHEN rn <= floor(n / 2) THEN total_sales END) fa,
+        AVG(CASE WHEN rn > floor(n / 2) THEN total_sales END) sa FROM r GROUP BY 1)
+SELECT outlet_id, CAST(n AS BIGINT) n_days, fa first_avg, sa second_avg,
+  CASE WHEN fa IS NULL OR fa <= 0 THEN 0.0 ELSE (sa - fa) / fa * 100 END change_pct,
+  CASE WHEN (CASE WHEN fa IS NULL OR fa <= 0 THEN 0.0 ELSE (sa - fa) / fa * 100 END) < -10 THEN 'falling'
+       WHEN (CASE WHEN fa IS NULL OR fa <= 0 THEN 0.0 ELSE (sa - fa) / fa * 100 END) > 10 THEN 'rising' ELSE 'stable' END label
+FROM a
+"""
