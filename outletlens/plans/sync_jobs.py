@@ -166,3 +166,95 @@ def legacy_stats_migration_job(spark, base_dir: str, out_dir: str | None = None)
     table.write(base.unionByName(additions.select(*[additions[c].cast(base.schema[c].dataType).alias(c)
                                                     for c in sync_merge.STORE_COLUMNS])))
     return inserted.select(*sync_merge.KEY, *_LEGACY_FIELDS, "payload_keys")
+
+
+# --- reference SQL (DuckDB) used as tests of the Spark plans -----------------------------------------
+
+def _clock(c, seconds):
+    sec = f" + TRY_CAST(split_part(trim({c}), ':', 3) AS DOUBLE) / 60" if seconds else ""
+    return (f"CASE WHEN regexp_full_match({c}, '\\s*\\d+:\\d+:\\d+\\s*') THEN TRY_CAST(split_part(trim({c}), ':', 1) AS DOUBLE) * 60 "
+            f"+ TRY_CAST(split_part(trim({c}), ':', 2) AS DOUBLE){sec} "
+            f"WHEN regexp_full_match({c}, '\\s*\\d+:\\d+\\s*') THEN TRY_CAST(split_part(trim({c}), ':', 1) AS DOUBLE) * 60 "
+            f"+ TRY_CAST(split_part(trim({c}), ':', 2) AS DOUBLE) "
+            f"WHEN regexp_full_match({c}, '\\s*-?\\d+(\\.\\d+)?\\s*') THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+
+
+_NUMERIC = ["sales", "orders", "ads_spend", "ads_sales", "cancelled_orders", "lost_orders", "rating", "offline_rate"]
+_TIMES = ["preparation_time", "accepting_time", "delivery_time"]
+
+LANDED_CTE = """
+rec AS (SELECT batch_id, fetched_at, outlet_name, source, UNNEST(data) r FROM sync_batches),
+landed AS (SELECT batch_id, fetched_at, outlet_name, source,
+             CASE WHEN regexp_full_match(COALESCE(r.stat_date, r.date), '\\d{4}-\\d{2}-\\d{2}')
+                  THEN try_strptime(COALESCE(r.stat_date, r.date), '%Y-%m-%d')::DATE END AS stat_date, r.*
+           FROM rec WHERE r IS NOT NULL)
+"""
+
+_DIFFERS = " OR ".join(
+    [f"TRY_CAST(json_extract_string(s.payload, '$.{m}') AS DOUBLE) IS DISTINCT FROM CAST(w.r_{m} AS DOUBLE)" for m in _NUMERIC]
+    + [f"({_clock(f'json_extract_string(s.payload, {chr(39)}$.{m}{chr(39)})', True)}) IS DISTINCT FROM ({_clock(f'w.r_{m}', True)})"
+       for m in _TIMES])
+
+_R = ", ".join(f"{m} AS r_{m}" for m in _NUMERIC + _TIMES)
+
+MERGE_CTE = "WITH " + LANDED_CTE + f""",
+w AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT outlet_name, source, stat_date AS day, {_R},
+               row_number() OVER (PARTITION BY outlet_name, source, stat_date ORDER BY fetched_at DESC, batch_id DESC) rn
+        FROM landed WHERE stat_date IS NOT NULL) WHERE rn = 1),
+plan AS (SELECT COALESCE(s.outlet_name, w.outlet_name) k_name, COALESCE(s.source, w.source) k_source,
+           COALESCE(s.stat_date, w.day) k_date, s.* EXCLUDE (outlet_name, source, stat_date),
+           w.* EXCLUDE (outlet_name, source, day),
+           CASE WHEN s.outlet_name IS NULL THEN 'insert' WHEN w.outlet_name IS NULL THEN 'kept'
+                WHEN {_DIFFERS} THEN 'update' ELSE 'unchanged' END action
+         FROM stat_store s FULL OUTER JOIN w ON s.outlet_name = w.outlet_name AND s.source = w.source AND s.stat_date = w.day)
+"""
+
+_NEW = "action IN ('insert', 'update')"
+
+INCREMENTAL_SYNC_SQL = MERGE_CTE + f"""
+SELECT k_name outlet_name, k_source source, k_date stat_date,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_sales, 0) AS BIGINT) ELSE sales_idr END sales_idr,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_orders, 0) AS INTEGER) ELSE orders_total END orders_total,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_ads_spend, 0) AS BIGINT) ELSE ads_spend_idr END ads_spend_idr,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_ads_sales, 0) AS BIGINT) ELSE ads_sales_idr END ads_sales_idr,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_cancelled_orders, 0) AS INTEGER) ELSE cancelled_orders END cancelled_orders,
+  CASE WHEN {_NEW} THEN CAST(COALESCE(r_lost_orders, 0) AS INTEGER) ELSE lost_orders END lost_orders,
+  CASE WHEN {_NEW} THEN COALESCE(r_rating, 0) ELSE CAST(rating_avg AS DOUBLE) END rating_avg,
+  CASE WHEN {_NEW} THEN {_clock('r_preparation_time', False)} ELSE CAST(prep_time_min AS DOUBLE) END prep_time_min,
+  CASE WHEN {_NEW} THEN {_clock('r_accepting_time', False)} ELSE CAST(confirm_time_min AS DOUBLE) END confirm_time_min,
+  CASE WHEN {_NEW} THEN {_clock('r_delivery_time', False)} ELSE CAST(delivery_time_min AS DOUBLE) END delivery_time_min,
+  CASE WHEN {_NEW} THEN r_offline_rate ELSE CAST(offline_time_min AS DOUBLE) END offline_time_min,
+  action
+FROM plan
+"""
+
+UPSERT_CHANGE_COUNTS_SQL = MERGE_CTE + """,
+c AS (SELECT k_name outlet_name, k_source source, COUNT(CASE WHEN action = 'insert' THEN 1 END) inserted,
+          COUNT(CASE WHEN action = 'update' THEN 1 END) updated, COUNT(CASE WHEN action = 'unchanged' THEN 1 END) unchanged
+        FROM plan WHERE action <> 'kept' GROUP BY 1, 2),
+sk AS (SELECT outlet_name, source, COUNT(CASE WHEN stat_date IS NULL THEN 1 END) skipped FROM landed GROUP BY 1, 2)
+SELECT c.outlet_name, c.source, inserted, updated, unchanged, COALESCE(skipped, 0) skipped, inserted + updated changed
+FROM c LEFT JOIN sk USING (outlet_name, source)
+"""
+
+MART_REFRESH_MONTHS_SQL = MERGE_CTE + """
+SELECT strftime(k_date, '%Y-%m') ym, COUNT(*) changed_rows, COUNT(DISTINCT k_name) outlets
+FROM plan WHERE action IN ('insert', 'update') GROUP BY 1
+"""
+
+PAYLOAD_FLATTEN_SQL = "WITH " + LANDED_CTE + f"""
+SELECT batch_id, fetched_at, outlet_name, source, stat_date, CAST(COALESCE(sales, 0) AS BIGINT) sales,
+  CAST(COALESCE(orders, 0) AS BIGINT) orders, CAST(COALESCE(ads_spend, 0) AS BIGINT) ads_spend,
+  CAST(COALESCE(ads_sales, 0) AS BIGINT) ads_sales, CAST(COALESCE(cancelled_orders, 0) AS BIGINT) cancelled_orders,
+  CAST(COALESCE(lost_orders, 0) AS BIGINT) lost_orders, COALESCE(rating, 0) rating, COALESCE(offline_rate, 0) offline_rate,
+  {_clock('preparation_time', False)} prep_time_min, {_clock('accepting_time', False)} confirm_time_min,
+  {_clock('delivery_time', False)} delivery_time_min
+FROM landed WHERE stat_date IS NOT NULL
+"""
+
+OUTLET_ROSTER_LOAD_SQL = """
+SELECT outlet_id, outlet_name, COALESCE(is_active, TRUE) is_active, latitude, longitude,
+  latitude IS NOT NULL AND longitude IS NOT NULL has_geo, lower(trim(location_type)) location_type
+FROM outlets WHERE outlet_id IS NOT NULL
+"""
