@@ -66,11 +66,12 @@ def kpi_delta(facts: DataFrame, preset: str = "last_7_days", as_of: str = DEFAUL
     prev = kpi_panel(facts, ps.isoformat(), pe.isoformat())
     stack = "stack(9, " + ", ".join(f"'{m}', cast({m} as double)" for m in KPI_METRICS) + ") as (metric, value)"
     cur_l = cur.select("outlet_name", F.expr(stack)).withColumnRenamed("value", "current")
-    prev_l = prev.select("outlet_name", F.expr(stack)).withColumnRenamed("value", "previous")
-    joined = cur_l.join(prev_l, [cur_l.outlet_name.eqNullSafe(prev_l.outlet_name), cur_l.metric == prev_l.metric],
+    prev_l = prev.select(F.col("outlet_name").alias("p_name"), F.expr(stack)).select(
+        "p_name", F.col("metric").alias("p_metric"), F.col("value").alias("previous"))
+    joined = cur_l.join(prev_l, F.col("outlet_name").eqNullSafe(F.col("p_name")) & (F.col("metric") == F.col("p_metric")),
                         "full_outer")
-    name = F.coalesce(cur_l.outlet_name, prev_l.outlet_name)
-    metric = F.coalesce(cur_l.metric, prev_l.metric)
+    name = F.when(F.col("metric").isNotNull(), F.col("outlet_name")).otherwise(F.col("p_name"))
+    metric = F.coalesce(F.col("metric"), F.col("p_metric"))
     c = F.coalesce(F.col("current"), F.lit(0.0))
     p = F.coalesce(F.col("previous"), F.lit(0.0))
     return joined.select(name.alias("outlet_name"), metric.alias("metric"), c.alias("current"), p.alias("previous"),
