@@ -126,3 +126,46 @@ SELECT outlet_id, CAST(n AS BIGINT) n_days, fa first_avg, sa second_avg,
        WHEN (CASE WHEN fa IS NULL OR fa <= 0 THEN 0.0 ELSE (sa - fa) / fa * 100 END) > 10 THEN 'rising' ELSE 'stable' END label
 FROM a
 """
+
+_CONTEXT_CTE = """
+w AS (SELECT DISTINCT outlet_id, weather_date, rain FROM weather_days),
+h AS (SELECT DISTINCT "date" FROM ({holidays})),
+ctx AS (SELECT daily.*, w.rain, CASE WHEN h."date" IS NOT NULL THEN 1 ELSE 0 END is_holiday
+        FROM daily LEFT JOIN w ON w.outlet_id = daily.outlet_id AND w.weather_date = daily.stat_date
+        LEFT JOIN h ON h."date" = daily.stat_date)
+"""
+
+
+def _context_sql(body):
+    from outletlens.plans.dataset_jobs import HOLIDAY_CALENDAR_SQL
+    return f"WITH {DAILY_ROWS_CTE}, " + _CONTEXT_CTE.format(holidays=HOLIDAY_CALENDAR_SQL) + body
+
+
+HOLIDAY_EFFECT_SQL = _context_sql("""
+, a AS (SELECT outlet_id, COUNT(CASE WHEN is_holiday = 1 THEN 1 END) holiday_days,
+          AVG(CASE WHEN is_holiday = 1 THEN total_sales END) ha, AVG(CASE WHEN is_holiday = 0 THEN total_sales END) na
+        FROM ctx GROUP BY 1 HAVING COUNT(CASE WHEN is_holiday = 1 THEN 1 END) > 0),
+e AS (SELECT *, CASE WHEN na IS NULL OR na <= 0 THEN 0.0 ELSE (ha - na) / na * 100 END eff FROM a)
+SELECT outlet_id, holiday_days, ha holiday_avg, na normal_avg, eff effect_pct,
+  CASE WHEN eff < -15 THEN 'hurts' WHEN eff > 15 THEN 'helps' ELSE 'neutral' END label FROM e
+""")
+
+RAIN_EFFECT_SQL = _context_sql("""
+, a AS (SELECT outlet_id, COUNT(CASE WHEN rain >= 5 THEN 1 END) rainy_days,
+          AVG(CASE WHEN rain >= 5 THEN total_sales END) ra, AVG(CASE WHEN rain < 5 THEN total_sales END) da
+        FROM ctx GROUP BY 1 HAVING COUNT(CASE WHEN rain >= 5 THEN 1 END) > 0),
+e AS (SELECT *, CASE WHEN da IS NULL OR da <= 0 THEN 0.0 ELSE (ra - da) / da * 100 END eff FROM a)
+SELECT outlet_id, rainy_days, ra rainy_avg, da dry_avg, eff effect_pct,
+  CASE WHEN eff < -10 THEN 'rain_hurts' ELSE 'none' END label FROM e
+""")
+
+CRITICAL_DAY_CONTEXT_SQL = _context_sql("""
+, m AS (SELECT outlet_id, median(CAST(total_sales AS DOUBLE)) med FROM ctx GROUP BY 1 HAVING COUNT(*) >= 7),
+c AS (SELECT ctx.* FROM ctx JOIN m USING (outlet_id) WHERE total_sales <= 0.7 * med)
+SELECT outlet_id, stat_date, orders_count orders, CASE WHEN orders_count <> 0 THEN total_sales * 1.0 / orders_count END avg_check,
+  CAST(is_holiday AS INTEGER) is_holiday, rain,
+  CASE WHEN rain IS NULL THEN 'unknown' WHEN rain >= 10 THEN 'heavy' WHEN rain >= 2 THEN 'rain' ELSE 'dry' END rain_class,
+  COUNT(CASE WHEN is_holiday = 1 THEN 1 END) OVER (PARTITION BY outlet_id) * 100.0 / COUNT(*) OVER (PARTITION BY outlet_id) holiday_share_pct,
+  COUNT(CASE WHEN rain >= 2 THEN 1 END) OVER (PARTITION BY outlet_id) * 100.0 / COUNT(*) OVER (PARTITION BY outlet_id) rainy_share_pct
+FROM c
+""")

@@ -47,7 +47,8 @@ def dataset_fingerprint_job(spark, base_dir: str) -> DataFrame:
 
 
 def background_sample_job(spark, base_dir: str) -> DataFrame:
-    return background_sample(_train_rows(_dataset(spark, base_dir)))
+    """The row keys and feature values of the background sample (the target is not a feature)."""
+    return background_sample(_train_rows(_dataset(spark, base_dir))).drop("total_sales")
 
 
 def batch_scoring_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

@@ -71,7 +71,8 @@ def run_sync_stream(spark: SparkSession, landing: str, initial_store: DataFrame,
     final = VersionedTable(spark, f"{out_dir}/stat_store").read()
     if final is None:
         final = initial_store.withColumn("changes", F.lit(0))
-    return final.select(*[F.col(c).cast("double") if c == "rating_avg" else F.col(c) for c in STREAM_RESULT_COLUMNS])
+    return final.select(*[F.col(c).cast("double") if c in ("rating_avg", "prep_time_min") else F.col(c)
+                          for c in STREAM_RESULT_COLUMNS])
 
 
 def sync_stream_upsert_job(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,9 @@ CASES = [
     (aj.critical_days_job, aj.CRITICAL_DAYS_SQL, ["outlet_id", "stat_date"]),
     (aj.sales_drop_summary_job, aj.SALES_DROP_SUMMARY_SQL, ["outlet_id"]),
     (aj.half_trend_job, aj.HALF_TREND_SQL, ["outlet_id"]),
+    (aj.holiday_effect_job, aj.HOLIDAY_EFFECT_SQL, ["outlet_id"]),
+    (aj.rain_effect_job, aj.RAIN_EFFECT_SQL, ["outlet_id"]),
+    (aj.critical_day_context_job, aj.CRITICAL_DAY_CONTEXT_SQL, ["outlet_id", "stat_date"]),
 ]
 
 

@@ -1,12 +1,16 @@
+import pytest
 from pyspark.sql import functions as F
 
 from outletlens.sources import orders
 from tests.oracle import assert_matches
 
 
-def test_daily_order_rollup_matches_sql(spark, sf_mid):
-    df = orders.daily_order_rollup_job(spark, sf_mid)
-    assert_matches(df, orders.DAILY_ORDER_ROLLUP_SQL, sf_mid, ["outlet_id", "stat_date"])
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_order_queries_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_matches(orders.daily_order_rollup_job(spark, base), orders.DAILY_ORDER_ROLLUP_SQL, base,
+                   ["outlet_id", "stat_date"])
+    assert_matches(orders.fake_order_exclusion_job(spark, base), orders.FAKE_ORDER_EXCLUSION_SQL, base, ["order_id"])
 
 
 def test_daily_orders_by_channel_matches_sql_and_sums_to_rollup(spark, sf_mid):

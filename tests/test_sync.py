@@ -61,4 +61,4 @@ def test_stream_ends_in_batch_state(spark, sf_mid):
     assert bad.count() == 0
     # a restart from the checkpoint finds nothing new and changes nothing
     again = run_sync_stream(spark, f"{landing}/part*/*.parquet", store, outlets, out)
-    assert again.exceptAll(streamed).count() == 0
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, streamed.collect()))
