@@ -77,24 +77,45 @@ def mark_fake_orders(order_log: DataFrame, suspect_orders: DataFrame) -> DataFra
                     F.coalesce(F.col("is_fake"), F.lit(False)).alias("is_fake")))
 
 
+def _kept_order_rows(order_log: DataFrame, suspect_orders: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Order rows with a known outlet in the period, fake ids removed, with ``stat_date`` (repeats not yet collapsed)."""
+    df = order_log.select(*ORDER_COLUMNS).where(F.col("outlet_id").isNotNull())
+    if start or end:
+        df = df.where(ordered_day_between(start, end))
+    fakes = fake_ids(suspect_orders)
+    kept = df.join(fakes, df.order_id == fakes.fake_id, "left_anti")
+    return kept.withColumn("stat_date", F.to_date("ordered_at"))
+
+
+def _daily(kept: DataFrame, keys: list[str], with_items: bool) -> DataFrame:
+    """Collapse repeats and aggregate per ``keys`` with a single shuffle of the order rows.
+
+    Rows are hash-partitioned by (outlet_id, stat_date) once; that partitioning already clusters both the
+    per-order collapse (keys + order_id: copies share every column) and the daily aggregate, so Spark adds
+    no second exchange. A hot outlet is spread over its days.
+    """
+    per_order = (kept.repartition("outlet_id", "stat_date")
+                 .groupBy(*keys, "order_id")
+                 .agg(F.max(order_value()).alias("_value"), F.max("quantity").alias("_qty")))
+    aggs = [F.coalesce(F.sum("_value"), F.lit(0)).cast("bigint").alias("total_sales"),
+            F.count("order_id").alias("orders_count")]
+    if with_items:
+        aggs.append(F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("items"))
+    return per_order.groupBy(*keys).agg(*aggs)
+
+
 def daily_order_rollup(order_log: DataFrame, suspect_orders: DataFrame, start: str = DEFAULT_START,
                        end: str = DEFAULT_END) -> DataFrame:
     """Daily revenue, distinct orders and items per outlet from kept (non-fake) orders."""
-    kept = kept_orders(order_log, suspect_orders, start, end)
-    return (kept.groupBy("outlet_id", F.to_date("ordered_at").alias("stat_date"))
-            .agg(F.coalesce(F.sum(order_value()), F.lit(0)).cast("bigint").alias("total_sales"),
-                 F.count("order_id").alias("orders_count"),
-                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("items")))
+    kept = _kept_order_rows(order_log, suspect_orders, start, end)
+    return _daily(kept, ["outlet_id", "stat_date"], with_items=True)
 
 
 def daily_orders_by_channel(order_log: DataFrame, suspect_orders: DataFrame, start: str = DEFAULT_START,
                             end: str = DEFAULT_END) -> DataFrame:
     """Daily revenue and distinct orders per outlet and normalised ordering channel ('' = unknown)."""
-    kept = kept_orders(order_log, suspect_orders, start, end)
-    return (kept.groupBy("outlet_id", F.to_date("ordered_at").alias("stat_date"),
-                         norm_platform("platform").alias("platform"))
-            .agg(F.coalesce(F.sum(order_value()), F.lit(0)).cast("bigint").alias("total_sales"),
-                 F.count("order_id").alias("orders_count")))
+    kept = _kept_order_rows(order_log, suspect_orders, start, end).withColumn("platform", norm_platform("platform"))
+    return _daily(kept, ["outlet_id", "stat_date", "platform"], with_items=False)
 
 
 # --- jobs over a table folder ---------------------------------------------------------------------
