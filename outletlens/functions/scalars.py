@@ -108,7 +108,7 @@ def try_double(c: ColumnOrName) -> Column:
 
 # --- JSON wait times ------------------------------------------------------------------------
 
-WAIT_KEYS = ("avg", "average", "minutes", "mean")  # keys that may carry the driver wait, in priority order
+WAIT_KEYS = ("avg", "average", "minutes", "mean")  # keys that may carry the delivery driver waiting time, in priority order
 
 
 def json_wait_minutes(c: ColumnOrName, seconds_above: float | None = None) -> Column:
@@ -148,7 +148,7 @@ MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july", "
 def month_number(c: ColumnOrName) -> Column:
     """Month text to 1..12: a number (leading zero allowed), an English name or its first three letters."""
     t = F.lower(F.trim(_c(c)))
-    out = F.when(t.rlike(r"^\d{1,2}$") & t.cast("int").between(1, 12), t.cast("int"))
+    out = F.when(t.rlike(r"^\d{1,2}$") & t.try_cast("int").between(1, 12), t.try_cast("int"))
     for i, name in enumerate(MONTH_NAMES, start=1):
         out = out.when((t == name) | (t == name[:3]), F.lit(i))
     return out
@@ -181,3 +181,22 @@ def norm_platform(c: ColumnOrName) -> Column:
     """Ordering channel text trimmed and lower-cased, 'grabfood' read as 'grab', null as ''."""
     t = F.lower(F.trim(_c(c)))
     return F.coalesce(F.when(t == "grabfood", F.lit("grab")).otherwise(t), F.lit(""))
+
+
+# --- periods ------------------------------------------------------------------------------------
+
+def parse_period(text: str) -> tuple[str, str]:
+    """'YYYY-MM-DD_YYYY-MM-DD' → (start, end), both inclusive; checked at plan time."""
+    import datetime as _dt
+    start, end = text.split("_", 1)
+    s, e = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
+    if e < s:
+        raise ValueError(f"period ends before it starts: {text}")
+    return s.isoformat(), e.isoformat()
+
+
+def period_bounds(c: ColumnOrName) -> Column:
+    """Column version: a struct (start, end) of dates from 'YYYY-MM-DD_YYYY-MM-DD' text (null when invalid)."""
+    c = _c(c)
+    return F.struct(iso_date(F.split_part(c, F.lit("_"), F.lit(1))).alias("start"),
+                    iso_date(F.split_part(c, F.lit("_"), F.lit(2))).alias("end"))

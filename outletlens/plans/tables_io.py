@@ -24,3 +24,14 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "stat_date", months
 
 def read_months(spark, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def write_sorted(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` globally ordered by ``keys``: range-partitioned on the keys (sampled bounds, so no task
+    receives everything) and sorted inside each partition; files read in name order are in key order."""
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    writer = out.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.format(fmt).save(path)
