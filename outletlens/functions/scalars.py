@@ -73,12 +73,12 @@ def clock_minutes(c: ColumnOrName, keep_seconds: bool = True) -> Column:
     number is taken as minutes, anything else (junk, blank, null) gives null.
     """
     c = _c(c)
-    h3 = F.regexp_extract(c, _HMS, 1).cast("double")
-    m3 = F.regexp_extract(c, _HMS, 2).cast("double")
-    s3 = F.regexp_extract(c, _HMS, 3).cast("double")
+    h3 = F.regexp_extract(c, _HMS, 1).try_cast("double")
+    m3 = F.regexp_extract(c, _HMS, 2).try_cast("double")
+    s3 = F.regexp_extract(c, _HMS, 3).try_cast("double")
     hms = h3 * 60 + m3 + (s3 / 60 if keep_seconds else F.lit(0.0))
-    h2 = F.regexp_extract(c, _HM, 1).cast("double")
-    m2 = F.regexp_extract(c, _HM, 2).cast("double")
+    h2 = F.regexp_extract(c, _HM, 1).try_cast("double")
+    m2 = F.regexp_extract(c, _HM, 2).try_cast("double")
     return (F.when(c.rlike(_HMS), hms)
             .when(c.rlike(_HM), h2 * 60 + m2)
             .when(c.rlike(_DECIMAL), F.trim(c).cast("double")))
@@ -87,17 +87,17 @@ def clock_minutes(c: ColumnOrName, keep_seconds: bool = True) -> Column:
 def clock_seconds(c: ColumnOrName) -> Column:
     """'H:M:S' text to seconds; any other text gives null."""
     c = _c(c)
-    return F.when(c.rlike(_HMS), F.regexp_extract(c, _HMS, 1).cast("bigint") * 3600
-                  + F.regexp_extract(c, _HMS, 2).cast("bigint") * 60
-                  + F.regexp_extract(c, _HMS, 3).cast("bigint"))
+    return F.when(c.rlike(_HMS), F.regexp_extract(c, _HMS, 1).try_cast("bigint") * 3600
+                  + F.regexp_extract(c, _HMS, 2).try_cast("bigint") * 60
+                  + F.regexp_extract(c, _HMS, 3).try_cast("bigint"))
 
 
 def digits_clock_minutes(c: ColumnOrName) -> Column:
     """Payload time text: digits:digits:digits gives H×60 + M (seconds dropped), else a number, else null."""
     c = _c(c)
     pat = r"^(\d+):(\d+):(\d+)$"
-    return (F.when(c.rlike(pat), F.regexp_extract(c, pat, 1).cast("double") * 60
-                   + F.regexp_extract(c, pat, 2).cast("double"))
+    return (F.when(c.rlike(pat), F.regexp_extract(c, pat, 1).try_cast("double") * 60
+                   + F.regexp_extract(c, pat, 2).try_cast("double"))
             .otherwise(try_double(c)))
 
 
@@ -156,7 +156,7 @@ def month_number(c: ColumnOrName) -> Column:
 
 def make_date_safe(y: ColumnOrName, m: ColumnOrName, d: ColumnOrName) -> Column:
     """Year, month, day to a date; an impossible day (31 February) gives null instead of raising."""
-    text = F.format_string("%04d-%02d-%02d", _c(y).cast("int"), _c(m).cast("int"), _c(d).cast("int"))
+    text = F.format_string("%04d-%02d-%02d", _c(y).try_cast("int"), _c(m).try_cast("int"), _c(d).try_cast("int"))
     return F.try_to_date(text, "yyyy-MM-dd")
 
 

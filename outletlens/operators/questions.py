@@ -56,13 +56,13 @@ def question_intent(questions: DataFrame, outlets: DataFrame, as_of: str = DEFAU
     recent = _any(F.col("q"), RECENT_WORDS)
     n_months = F.regexp_extract("q", r"(\d+)\s*месяц", 1)
     month_start = F.lit(a.replace(day=1)).cast("date")
-    recent_start = F.when(n_months != "", F.date_sub(month_start, n_months.cast("int") * 30)) \
+    recent_start = F.when(n_months != "", F.date_sub(month_start, n_months.try_cast("int") * 30)) \
         .otherwise(F.lit(a - _dt.timedelta(days=RECENT_DAYS)).cast("date"))
     month = F.lit(None).cast("int")
     for i, stems in reversed(list(enumerate(MONTH_STEMS, start=1))):
         month = F.when(_any(F.col("q"), stems), F.lit(i)).otherwise(month)
     year_txt = F.regexp_extract("q", r"(202[3-9])", 1)
-    year = F.when(year_txt != "", year_txt.cast("int")).otherwise(F.lit(DEFAULT_YEAR))
+    year = F.when(year_txt != "", year_txt.try_cast("int")).otherwise(F.lit(DEFAULT_YEAR))
     month_first = F.make_date(year, month, F.lit(1))
     iso = F.regexp_extract("q", r"(\d{4}-\d{2}-\d{2})", 1)
     iso_day = F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
