@@ -37,10 +37,11 @@ def ordered_day_between(start: str | None, end: str | None) -> Column:
     """Filter on ordered_at written as a timestamp range so Parquet can skip row groups."""
     cond = F.lit(True)
     if start:
-        cond = cond & (F.col("ordered_at") >= F.lit(_dt.datetime.fromisoformat(start)).cast("timestamp_ntz"))
+        lo = _dt.date.fromisoformat(start).isoformat() + " 00:00:00"
+        cond = cond & (F.col("ordered_at") >= F.lit(lo).cast("timestamp_ntz"))
     if end:
-        nxt = _dt.datetime.fromisoformat(end) + _dt.timedelta(days=1)
-        cond = cond & (F.col("ordered_at") < F.lit(nxt).cast("timestamp_ntz"))
+        hi = (_dt.date.fromisoformat(end) + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
+        cond = cond & (F.col("ordered_at") < F.lit(hi).cast("timestamp_ntz"))
     return cond
 
 

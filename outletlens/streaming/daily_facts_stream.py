@@ -25,16 +25,20 @@ def daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: Data
     """The streaming aggregate (update mode): one row per (outlet, day window) whenever it changes."""
     orders = (spark.readStream.schema(SCHEMAS["order_log"]).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(order_source))
-    # Watermarks need TIMESTAMP; wall-clock NTZ values map 1:1 under the session's UTC zone.
+    # Watermarks need TIMESTAMP: the wall-clock fields are read as UTC, so one-day windows (aligned to the
+    # epoch) start at wall-clock midnight whatever the session time zone is.
+    o = F.col("ordered_at")
+    event_ts = F.make_timestamp(F.year(o), F.month(o), F.dayofmonth(o), F.hour(o), F.minute(o), F.second(o),
+                                F.lit("UTC"))
     kept = (orders.where(F.col("outlet_id").isNotNull())
-            .withColumn("event_ts", F.col("ordered_at").cast("timestamp"))
+            .withColumn("event_ts", event_ts)
             .withWatermark("event_ts", LATENESS)
             .dropDuplicatesWithinWatermark(["order_id"]))
     fakes = fake_ids(fake_orders).withColumn("_fake", F.lit(True))
     kept = kept.join(fakes, kept.order_id == fakes.fake_id, "left").where(F.col("_fake").isNull())
     return (kept.groupBy(F.window("event_ts", "1 day").alias("w"), "outlet_id")
             .agg(F.coalesce(F.sum(order_value()), F.lit(0)).cast("bigint").alias("total_sales"),
-                 F.count("order_id").alias("orders_count")))
+                 F.count("order_id").alias("orders_count"), F.min(F.to_date("ordered_at")).alias("stat_date")))
 
 
 def current_days(spark: SparkSession, daily_path: str) -> DataFrame:
@@ -51,7 +55,7 @@ def run_daily_facts_stream(spark: SparkSession, order_source: str, fake_orders:
     daily_path = f"{out_dir}/daily_facts"
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("outlet_id", F.to_date(F.col("w.start").cast("timestamp_ntz")).alias("stat_date"), "total_sales", "orders_count",
+        (batch.select("outlet_id", "stat_date", "total_sales", "orders_count",
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(daily_path))
 
