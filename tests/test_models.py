@@ -69,3 +69,25 @@ def test_dataset_rows_are_the_daily_rollup(spark, sf_small):
     keys = {(r.outlet_id, r.stat_date) for r in ds.select("outlet_id", "stat_date").collect()}
     assert keys == {(r.outlet_id, r.stat_date) for r in daily.select("outlet_id", "stat_date").collect()}
     assert len(ds.columns) == len(set(ds.columns))
+
+
+def test_split_and_preprocess_match_pandas(spark, sf_mid):
+    from outletlens.models.preprocess import feature_preprocess
+    from outletlens.plans.dataset_jobs import dataset_build
+    ds = dataset_build(spark, sf_mid)
+    pdf = ds.toPandas().sort_values(["outlet_id", "stat_date"]).reset_index(drop=True)
+    n = len(pdf)
+    cut = int(0.9 * n)
+    split = {(r.outlet_id, r.stat_date): r.part for r in ordered_split(ds).collect()}
+    assert [split[(o, d)] for o, d in zip(pdf.outlet_id, pdf.stat_date)] == ["train"] * cut + ["valid"] * (n - cut)
+    train = ds.join(ordered_split(ds).where("part = 'train'").drop("part"), ["outlet_id", "stat_date"], "left_semi")
+    got = {r.feature: r for r in feature_preprocess(train).collect()}
+    tp = pdf.iloc[:cut]
+    assert set(got) == set(c for c in pdf.columns if c not in ("total_sales", "stat_date"))
+    for col, row in got.items():
+        assert row.kind == "numeric"
+        want = tp[col].astype(float).median()
+        if want != want:
+            assert row.fill_value is None
+        else:
+            assert row.fill_value == pytest.approx(want, rel=1e-12, abs=1e-9), col
