@@ -86,22 +86,59 @@ def _load(spark: SparkSession, root: str) -> ModelBundle | None:
     return bundle
 
 
-def train_or_load(spark: SparkSession, dataset: DataFrame, root: str | None = None) -> ModelBundle:
-    """The fitted models for this dataset (by fingerprint), fitting and saving them if needed."""
-    fp = dataset_fingerprint(dataset).first()
-    settings = hashlib.sha1(json.dumps([GBT_PARAMS, RF_PARAMS], sort_keys=True).encode()).hexdigest()[:8]
-    root = root or f"{work_dir(spark)}/models/{fp.fingerprint & 0xFFFFFFFFFFFF:012x}-{settings}"
+def _settings_key() -> str:
+    return hashlib.sha1(json.dumps([GBT_PARAMS, RF_PARAMS], sort_keys=True).encode()).hexdigest()[:8]
+
+
+def train_or_load(spark: SparkSession, dataset, root: str | None = None) -> ModelBundle:
+    """The fitted models for a dataset, fitting and saving them under ``root`` if they are not there yet.
+
+    ``dataset`` is a DataFrame or a function returning one (called only when a fit is needed). Without
+    ``root`` the folder is keyed by the dataset's content fingerprint and the model settings.
+    """
+    if root is None:
+        ds = dataset() if callable(dataset) else dataset
+        fp = dataset_fingerprint(ds).first()
+        root = f"{work_dir(spark)}/models/{fp.fingerprint & 0xFFFFFFFFFFFF:012x}-{_settings_key()}"
     if root in _CACHE:
         return _CACHE[root]
-    bundle = _load(spark, root) or _train(spark, dataset, root, fp)
+    bundle = _load(spark, root)
+    if bundle is None:
+        bundle = _train(spark, dataset() if callable(dataset) else dataset, root)
     _CACHE[root] = bundle
     return bundle
 
 
-def _train(spark: SparkSession, dataset: DataFrame, root: str, fp) -> ModelBundle:
+def input_fingerprint(spark: SparkSession, base_dir: str, tables: list[str], params=None) -> str:
+    """A key for everything a derived table depends on: the contents of the input tables (an
+    order-independent hash per table, computed in one pass with partial aggregation), the parameters
+    and the model settings."""
+    from functools import reduce
+
+    from outletlens.sources.tables import read_table
+    parts = []
+    for t in tables:
+        df = read_table(spark, base_dir, t)
+        parts.append(df.select(F.lit(t).alias("t"), F.xxhash64(*[F.col(c) for c in df.columns]).alias("_h")))
+    union = reduce(lambda a, b: a.unionByName(b), parts)
+    rows = (union.groupBy("t").agg(F.count("*").alias("n"),
+                                   F.sum(F.col("_h").bitwiseAND(F.lit(0xFFFFFFFF))).alias("lo"),
+                                   F.sum(F.shiftrightunsigned("_h", 32)).alias("hi"))
+            .collect())  # one row per input table
+    material = sorted((r.t, r.n, r.lo, r.hi) for r in rows)
+    return hashlib.sha1(json.dumps([material, params, _settings_key()], default=str).encode()).hexdigest()[:16]
+
+
+def stored_dataset(spark: SparkSession, bundle: ModelBundle) -> DataFrame:
+    """The dataset the models were fitted on, read back from the model folder (with its split part)."""
+    return spark.read.parquet(f"{bundle.root}/split_dataset")
+
+
+def _train(spark: SparkSession, dataset: DataFrame, root: str) -> ModelBundle:
     # the split dataset is written once: every later step reads a short lineage
     _with_split(dataset).write.mode("overwrite").parquet(f"{root}/split_dataset")
     data = spark.read.parquet(f"{root}/split_dataset")
+    fp = dataset_fingerprint(data.drop("part")).first()
     train = data.where(F.col("part") == "train").drop("part")
     valid = data.where(F.col("part") == "valid").drop("part")
     prep = feature_preprocess(train).collect()  # one row per feature

@@ -15,15 +15,33 @@ from outletlens.models.attribution import PAIRS_PER_ROW, factor_attribution
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.preprocess import feature_columns, feature_preprocess
 from outletlens.models.split import ordered_split
-from outletlens.models.training import background_sample, train_or_load
+from outletlens.models.training import background_sample, input_fingerprint, stored_dataset, train_or_load
+from outletlens.session import work_dir
 from outletlens.operators.anomaly import critical_days
 from outletlens.plans.dataset_jobs import dataset_build
 
 
+# Tables the daily dataset is built from; their contents key the stored models and dataset.
+DATASET_INPUTS = ["order_log", "suspect_orders", "weather_days", "holiday_sources", "visitor_sheets", "grab_days",
+                  "gojek_days"]
+
+
 def _dataset(spark, base_dir):
     return dataset_build(spark, base_dir)
 
 
+def model_bundle(spark, base_dir: str):
+    """The fitted models for the folder's dataset (fitted once, then found by the input fingerprint)."""
+    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END])
+    return train_or_load(spark, lambda: _dataset(spark, base_dir), root=f"{work_dir(spark)}/models/in-{key}")
+
+
+def _stored(spark, base_dir):
+    """(bundle, dataset) with the dataset read back from the model folder instead of rebuilt."""
+    bundle = model_bundle(spark, base_dir)
+    return bundle, stored_dataset(spark, bundle).drop("part")
+
+
 def _train_rows(dataset: DataFrame) -> DataFrame:
     split = ordered_split(dataset).where(F.col("part") == "train").select("outlet_id", "stat_date")
     return dataset.join(split, ["outlet_id", "stat_date"], "left_semi")
@@ -39,7 +57,7 @@ def feature_preprocess_job(spark, base_dir: str) -> DataFrame:
 
 def model_training_job(spark, base_dir: str) -> DataFrame:
     """Fit (or reuse) both models; returns one metrics row per model with the champion flag."""
-    return train_or_load(spark, _dataset(spark, base_dir)).metrics
+    return model_bundle(spark, base_dir).metrics
 
 
 def dataset_fingerprint_job(spark, base_dir: str) -> DataFrame:
@@ -52,15 +70,13 @@ def background_sample_job(spark, base_dir: str) -> DataFrame:
 
 
 def batch_scoring_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    dataset = _dataset(spark, base_dir)
-    bundle = train_or_load(spark, dataset)
+    bundle, dataset = _stored(spark, base_dir)
     rows = dataset.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return bundle.predict(rows).select("outlet_id", "stat_date", "total_sales", F.col("prediction").cast("double"))
 
 
 def daily_sales_summary_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    dataset = _dataset(spark, base_dir)
-    bundle = train_or_load(spark, dataset)
+    bundle, dataset = _stored(spark, base_dir)
     rows = dataset.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     scored = bundle.predict(rows)
     agg = scored.groupBy("outlet_id").agg(F.count("*").alias("days"),
@@ -74,8 +90,7 @@ def daily_sales_summary_job(spark, base_dir: str, start: str = DEFAULT_START, en
 
 def attribution_table(spark, base_dir: str, pairs_per_row: int = PAIRS_PER_ROW) -> DataFrame:
     """The attribution of every critical day, computed once per dataset and stored with the models."""
-    dataset = _dataset(spark, base_dir)
-    bundle = train_or_load(spark, dataset)
+    bundle, dataset = _stored(spark, base_dir)
     path = f"{bundle.root}/attribution_k{pairs_per_row}"
     try:
         return spark.read.parquet(path)
@@ -109,15 +124,15 @@ def action_rules_job(spark, base_dir: str) -> DataFrame:
 
 
 def negative_factor_days_job(spark, base_dir: str) -> DataFrame:
-    return factors.negative_factor_days(attribution_table(spark, base_dir), critical_days(_dataset(spark, base_dir)))
+    return factors.negative_factor_days(attribution_table(spark, base_dir), critical_days(_stored(spark, base_dir)[1]))
 
 
 def recovery_potential_job(spark, base_dir: str) -> DataFrame:
-    crit = critical_days(_dataset(spark, base_dir))
+    crit = critical_days(_stored(spark, base_dir)[1])
     return factors.recovery_potential(factors.negative_factor_days(attribution_table(spark, base_dir), crit), crit)
 
 
 def factor_deviation_job(spark, base_dir: str) -> DataFrame:
-    dataset = _dataset(spark, base_dir)
+    dataset = _stored(spark, base_dir)[1]
     numeric, _ = feature_columns(dataset)
     return factors.factor_deviation(attribution_table(spark, base_dir), dataset, numeric)

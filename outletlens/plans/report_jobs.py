@@ -10,7 +10,7 @@ from outletlens.models import factors
 from outletlens.operators import anomaly, channel_reports as cr, report_text as rt
 from outletlens.plans import model_jobs
 from outletlens.plans.channel_jobs import fake_count_lookup_job
-from outletlens.plans.dataset_jobs import dataset_build, seasonal_context_job
+from outletlens.plans.dataset_jobs import seasonal_context_job
 from outletlens.sources.tables import read_table
 
 
@@ -99,7 +99,7 @@ def basic_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str
 
 
 def _critical_lines(spark, base_dir):
-    dataset = dataset_build(spark, base_dir)
+    dataset = model_jobs._stored(spark, base_dir)[1]
     crit = anomaly.critical_days(dataset)
     context = anomaly.critical_day_context(crit, dataset)
     att = model_jobs.attribution_table(spark, base_dir)
@@ -125,7 +125,7 @@ def _recommendation_lines(spark, base_dir, outlets):
 
 def recommendations_job(spark, base_dir: str) -> DataFrame:
     """Recommendation section lines (top factors with readable names, category shares, actions)."""
-    outlets = dataset_build(spark, base_dir).select("outlet_id").distinct()
+    outlets = model_jobs._stored(spark, base_dir)[1].select("outlet_id").distinct()
     return _with_headings(outlets, _recommendation_lines(spark, base_dir, outlets), {9: "RECOMMENDATIONS"})
 
 
