@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outletlens import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
 from outletlens.operators import kpi, marts, quality, sync_plan

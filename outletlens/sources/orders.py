@@ -61,14 +61,6 @@ def order_value() -> Column:
     return F.coalesce(F.col("amount"), F.col("unit_price") * F.col("quantity").cast("bigint"))
 
 
-def kept_orders(order_log: DataFrame, suspect_orders: DataFrame, start: str | None = None,
-                end: str | None = None) -> DataFrame:
-    """Distinct orders with a known outlet, fake ones removed."""
-    orders = distinct_orders(order_log, start, end)
-    fakes = fake_ids(suspect_orders)
-    return orders.join(fakes, orders.order_id == fakes.fake_id, "left_anti")
-
-
 def mark_fake_orders(order_log: DataFrame, suspect_orders: DataFrame) -> DataFrame:
     """Every distinct order once, all columns kept (null outlet too), with ``is_fake``."""
     orders = distinct_orders(order_log, drop_null_outlet=False)

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from outletlens.operators.timeseries import forward_fill_daily
 from outletlens.plans import dataset_jobs as dj

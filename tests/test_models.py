@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from outletlens.models import factors
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.split import global_positions, ordered_split
-from outletlens.operators.features import build_dataset
 
 
 def test_ordered_split_is_a_prefix(spark):
