@@ -1,10 +1,13 @@
 """Substring ("name occurs in text") joins without a cross product.
 
-A name can only occur in a text if the name's first k characters occur there. Both sides are keyed
-by such prefixes: each text emits every substring of length 1..k starting at each position, each name
-emits its own prefix of length min(len, k). An equi-join on that key gives the candidate pairs, and
-the exact ``contains`` test runs only on them. The work grows with text length × k, never with
-(names × texts).
+A name can only occur in a text if every piece of the name occurs there. Each name is keyed by its
+rarest k-character piece (piece frequencies are counted over all names with one aggregation; names
+shorter than k are keyed by themselves), and each text emits every substring of length 1..k. An
+equi-join on that key yields candidate pairs, and the exact ``contains`` test runs only on them.
+Because the key is the name's rarest piece, names that share a common prefix or word ("rumah makan …")
+do not all become candidates of every text: the candidates per text are bounded by how often the
+rarest pieces of the names it contains occur, not by the number of names. Work grows with
+text length × k plus name length, never with names × texts.
 """
 
 from __future__ import annotations
@@ -12,19 +15,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PREFIX_LEN = 12
+PIECE_LEN = 12
+
+
+def _name_keys(names: DataFrame, k: int) -> DataFrame:
+    n = names.withColumn("_n", F.lower(F.col("_name_src"))).where(F.length("_n") > 0).withColumn("_id", F.xxhash64("_n"))
+    short = n.where(F.length("_n") <= k).withColumn("_key", F.col("_n"))
+    long = n.where(F.length("_n") > k)
+    pieces = (long.select("_id", "_n").distinct()
+              .withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_n") - k + 1)))
+              .withColumn("_piece", F.expr(f"substring(_n, _pos, {k})")))
+    freq = pieces.groupBy("_piece").agg(F.count("*").alias("_freq"))
+    best = (pieces.join(freq, "_piece")
+            .groupBy("_id", "_n")
+            .agg(F.min_by("_piece", F.struct("_freq", "_pos")).alias("_key")))
+    return short.unionByName(long.join(best.drop("_n"), "_id"), allowMissingColumns=False)
 
 
 def contains_join(texts: DataFrame, text_col: str, names: DataFrame, name_col: str,
-                  k: int = PREFIX_LEN) -> DataFrame:
+                  k: int = PIECE_LEN) -> DataFrame:
     """Pairs (text row, name row) where lower(name) occurs in lower(text), each pair once.
 
     Columns of both sides are kept; the two matched columns must have different names. Null or empty
     names and texts never match.
     """
     t = texts.withColumn("_t", F.lower(F.col(text_col))).where(F.length("_t") > 0)
-    n = names.withColumn("_n", F.lower(F.col(name_col))).where(F.length("_n") > 0)
-    n = n.withColumn("_key", F.substring("_n", 1, k))
+    n = _name_keys(names.withColumn("_name_src", F.col(name_col)), k).drop("_name_src", "_id")
     grams = (t.withColumn("_pos", F.explode(F.sequence(F.lit(1), F.length("_t"))))
              .withColumn("_len", F.explode(F.sequence(F.lit(1), F.least(F.lit(k), F.length("_t") - F.col("_pos") + 1))))
              .withColumn("_key", F.expr("substring(_t, _pos, _len)"))
