@@ -21,6 +21,18 @@ STORE_COLUMNS = ["outlet_name", "source", "stat_date", "payload", "row_hash", "s
                  "confirm_time_min", "delivery_time_min", "offline_time_min", "updated_at"]
 
 
+STORE_TYPES = {"sales_idr": "bigint", "orders_total": "int", "ads_spend_idr": "bigint", "ads_sales_idr": "bigint",
+               "cancelled_orders": "int", "lost_orders": "int", "rating_avg": "double", "prep_time_min": "double",
+               "confirm_time_min": "double", "delivery_time_min": "double", "offline_time_min": "double",
+               "updated_at": "timestamp_ntz"}
+
+
+def store_rows(store: DataFrame) -> DataFrame:
+    """Store columns with the types the merge writes (so old and rewritten partitions agree)."""
+    return store.select(*[F.col(c).cast(STORE_TYPES[c]).alias(c) if c in STORE_TYPES else F.col(c)
+                          for c in STORE_COLUMNS])
+
+
 def winning_records(records: DataFrame) -> DataFrame:
     """Latest fetch (then larger batch_id) per key among dated records; metrics prefixed ``r_``."""
     dated = records.where(F.col("day").isNotNull()).withColumnRenamed("day", "stat_date")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outletlens.operators import marts, sync_merge
+from outletlens.plans.month_store import MonthStore, landed_months
 from outletlens.plans.tables_io import write_by_month
 from outletlens.plans.versioned import VersionedTable
 from outletlens.session import run_dir
@@ -31,14 +32,16 @@ def payload_flatten_job(spark, base_dir: str, out_dir: str | None = None) -> Dat
 
 def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
                          threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
-    """Merge every uncommitted landed chunk into the store; returns the store with each key's action."""
+    """Merge every uncommitted landed chunk into the store; returns the store with each key's action.
+
+    Only the months that landed records fall in are recomputed and rewritten; other months are read as
+    they are and reported as 'kept'.
+    """
     out = out_dir or run_dir(spark, "incremental_sync")
-    store_t = VersionedTable(spark, f"{out}/stat_store")
+    store_t = MonthStore(spark, f"{out}/stat_store")
     roster_t = VersionedTable(spark, f"{out}/outlets")
-    store = store_t.read()
-    if store is None:
-        store = read_table(spark, base_dir, "stat_store")
-    store = store.select(*sync_merge.STORE_COLUMNS)
+    store = store_t.initialise(sync_merge.store_rows(read_table(spark, base_dir, "stat_store"))
+                               .withColumn("action", F.lit("kept")))
     roster = roster_t.read() or read_table(spark, base_dir, "outlets").select("outlet_id", "outlet_name", "is_active")
 
     batches = read_table(spark, base_dir, "sync_batches")
@@ -52,20 +55,25 @@ def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
     records = landed.landed_records(batches)
     landed.skipped_counts(records).write.mode("append").parquet(f"{out}/skipped_per_batch")
 
-    merged = sync_merge.merge_landed(store, batches)
-    version = store_t.write(merged, note="incremental sync")
-    result = store_t.read()
+    months = landed_months(records)
+    touched = store.where(F.col("ym").isin(months)).select(*sync_merge.STORE_COLUMNS)
+    merged = sync_merge.merge_landed(touched, batches)
+    if months:
+        store_t.replace_months(merged)
+    result = store_t.read().withColumn(
+        "action", F.when(F.col("ym").isin(months), F.col("action")).otherwise(F.lit("kept")))
 
     registered = sync_merge.outlet_auto_register(roster.select("outlet_id", "outlet_name", "is_active"),
                                                  result, batches)
     if registered.where("is_new").limit(1).count() > 0:
-        roster_t.write(registered.drop("is_new"), note=f"names from store version {version}")
+        roster_t.write(registered.drop("is_new"), note="names from the merged store")
 
-    months = [r.ym for r in sync_merge.refresh_months(result).select("ym").collect()]
-    if months:
+    changed = result.where(F.col("ym").isin(months))
+    refresh = [r.ym for r in sync_merge.refresh_months(changed).select("ym").collect()]
+    if refresh:
         facts = marts.daily_facts_mart(result.select(*sync_merge.STORE_COLUMNS), roster_t.read() or roster)
-        write_by_month(facts, f"{out}/daily_facts", months=months)
-    sync_merge.retrain_signal(result, threshold).write.mode("append").parquet(f"{out}/ml_jobs")
+        write_by_month(facts, f"{out}/daily_facts", months=refresh)
+    sync_merge.retrain_signal(changed, threshold).write.mode("append").parquet(f"{out}/ml_jobs")
     batches.select("batch_id").write.mode("append").parquet(committed_path)
     batches.unpersist()
     return result.select(*sync_merge.SYNC_RESULT_COLUMNS)

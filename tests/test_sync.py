@@ -62,3 +62,15 @@ def test_stream_ends_in_batch_state(spark, sf_mid):
     # a restart from the checkpoint finds nothing new and changes nothing
     again = run_sync_stream(spark, f"{landing}/part*/*.parquet", store, outlets, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, streamed.collect()))
+
+
+def test_sync_job_rerun_skips_committed_chunks(spark, sf_small, tmp_path):
+    out = str(tmp_path / "sync")
+    first = {(r.outlet_name, r.source, r.stat_date): r for r in sj.incremental_sync_job(spark, sf_small, out).collect()}
+    second = {(r.outlet_name, r.source, r.stat_date): r for r in sj.incremental_sync_job(spark, sf_small, out).collect()}
+    assert set(first) == set(second)
+    assert all(r.action == "kept" for r in second.values())
+    cols = ["sales_idr", "orders_total", "rating_avg", "prep_time_min", "offline_time_min"]
+    assert all(tuple(first[k][c] for c in cols) == tuple(second[k][c] for c in cols) for k in first)
+    jobs = spark.read.parquet(f"{out}/ml_jobs").count()
+    assert jobs <= 1
