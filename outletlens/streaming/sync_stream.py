@@ -1,9 +1,10 @@
 """Landed API chunks applied to the stat store as a stream of micro-batches.
 
-Each micro-batch is merged into the current store version exactly like the batch sync (newest fetch
-wins within the batch, hash-guarded update), written as a new store version and committed with the
-batch id. A micro-batch that Spark replays after a failure finds its commit and is skipped, so the
-store is never updated twice. Only the months a micro-batch touched are rebuilt in the daily facts
+Each micro-batch is merged into the month-partitioned store exactly like the batch sync (newest fetch
+wins within the batch, hash-guarded update); only the months its records fall in are rewritten, and
+the micro-batch id is recorded last. A micro-batch that Spark replays after a failure finds its record
+and is skipped; one that stopped before recording re-merges to the same state, because applied records
+compare unchanged (so ``changes`` is not counted twice). Only the months a micro-batch touched are rebuilt in the daily facts
 mart, and a retrain job row is appended when a micro-batch changed enough rows.
 """
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from outletlens.operators import marts, sync_merge
 from outletlens.plans.tables_io import write_by_month
-from outletlens.plans.versioned import VersionedTable
+from outletlens.plans.month_store import MonthStore, landed_months
 from outletlens.session import run_dir
+from outletlens.sources import landed
 from outletlens.sources.tables import SCHEMAS, read_table, table_glob
 
 RETRAIN_THRESHOLD = 30
@@ -35,25 +37,26 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir
                       outlets: DataFrame, threshold: int = RETRAIN_THRESHOLD) -> None:
     if _epoch_done(spark, out_dir, epoch):
         return
-    table = VersionedTable(spark, f"{out_dir}/stat_store")
-    store = table.read()
-    if store is None:
-        store = initial_store.select(*sync_merge.STORE_COLUMNS).withColumn("changes", F.lit(0))
-    merged = sync_merge.merge_landed(store.drop("changes"), batch)
-    touched = F.col("action").isin("insert", "update")
-    prev = store.select(*sync_merge.KEY, F.col("changes").alias("_prev"))
-    state = (merged.join(prev, sync_merge.KEY, "left")
-             .withColumn("changes", (F.coalesce("_prev", F.lit(0)) + F.when(touched, 1).otherwise(0)).cast("int"))
-             .drop("_prev"))
-    table.write(state.drop("action").withColumn("_epoch", F.lit(epoch)), note=f"epoch {epoch}")
-    current = table.read()
-    changed = current.where(F.col("_epoch") == epoch).join(
-        state.where(touched).select(*sync_merge.KEY, "action"), sync_merge.KEY)
-    months = [r.ym for r in sync_merge.refresh_months(changed).select("ym").collect()]
+    table = MonthStore(spark, f"{out_dir}/stat_store")
+    store = table.initialise(sync_merge.store_rows(initial_store).withColumn("action", F.lit("kept"))
+                             .withColumn("changes", F.lit(0)))
+    months = landed_months(landed.landed_records(batch))
     if months:
-        facts = marts.daily_facts_mart(current.select(*sync_merge.STORE_COLUMNS), outlets)
-        write_by_month(facts, f"{out_dir}/daily_facts", months=months)
-    sync_merge.retrain_signal(changed, threshold).write.mode("append").parquet(f"{out_dir}/ml_jobs")
+        touched = store.where(F.col("ym").isin(months))
+        merged = sync_merge.merge_landed(touched.select(*sync_merge.STORE_COLUMNS), batch)
+        changed = F.col("action").isin("insert", "update")
+        prev = touched.select(*sync_merge.KEY, F.col("changes").alias("_prev"))
+        state = (merged.join(prev, sync_merge.KEY, "left")
+                 .withColumn("changes", (F.coalesce("_prev", F.lit(0)) + F.when(changed, 1).otherwise(0)).cast("int"))
+                 .drop("_prev"))
+        table.replace_months(state)
+        current = table.read()
+        now_changed = current.where(F.col("ym").isin(months) & changed)
+        refresh = [r.ym for r in sync_merge.refresh_months(now_changed).select("ym").collect()]
+        if refresh:
+            facts = marts.daily_facts_mart(current.select(*sync_merge.STORE_COLUMNS), outlets)
+            write_by_month(facts, f"{out_dir}/daily_facts", months=refresh)
+        sync_merge.retrain_signal(now_changed, threshold).write.mode("append").parquet(f"{out_dir}/ml_jobs")
     spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{out_dir}/applied_epochs")
 
 
@@ -68,9 +71,9 @@ def run_sync_stream(spark: SparkSession, landing: str, initial_store: DataFrame,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    final = VersionedTable(spark, f"{out_dir}/stat_store").read()
+    final = MonthStore(spark, f"{out_dir}/stat_store").read()
     if final is None:
-        final = initial_store.withColumn("changes", F.lit(0))
+        final = sync_merge.store_rows(initial_store).withColumn("changes", F.lit(0))
     return final.select(*[F.col(c).cast("double") if c in ("rating_avg", "prep_time_min") else F.col(c)
                           for c in STREAM_RESULT_COLUMNS])
 
