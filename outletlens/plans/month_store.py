@@ -47,6 +47,13 @@ class MonthStore:
         return months
 
 
+def _append(store: "MonthStore", rows: DataFrame) -> None:
+    rows.withColumn("ym", year_month("stat_date")).write.mode("append").partitionBy("ym").parquet(store.path)
+
+
+MonthStore.append = _append
+
+
 def landed_months(records: DataFrame) -> list[str]:
     """Months of the dated landed records (a merge can only change these)."""
     return [r.ym for r in records.where(F.col("day").isNotNull()).select(year_month("day").alias("ym"))

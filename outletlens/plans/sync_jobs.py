@@ -7,6 +7,8 @@ facts mart rebuilt only for changed months, and a job table that receives retrai
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,25 +156,26 @@ def legacy_store_rows(grab_days: DataFrame, gojek_days: DataFrame, outlets: Data
 
 
 def legacy_stats_migration_job(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert legacy day rows whose key the store lacks; returns the inserted rows."""
+    """Insert legacy day rows whose key the store lacks; returns the inserted rows.
+
+    New keys are appended to the month-partitioned store (no existing file is rewritten); a second run
+    finds every key present and inserts nothing.
+    """
     out = out_dir or run_dir(spark, "legacy_migration")
-    store = read_table(spark, base_dir, "stat_store")
+    table = MonthStore(spark, f"{out}/stat_store")
+    current = table.initialise(sync_merge.store_rows(read_table(spark, base_dir, "stat_store"))
+                               .withColumn("action", F.lit("kept")))
     rows = legacy_store_rows(read_table(spark, base_dir, "grab_days"), read_table(spark, base_dir, "gojek_days"),
                              read_table(spark, base_dir, "outlets"))
-    new = rows.join(store.select(*sync_merge.KEY), sync_merge.KEY, "left_anti")
-    staged = f"{out}/inserted"
+    new = rows.join(current.select(*sync_merge.KEY), sync_merge.KEY, "left_anti")
+    staged = f"{out}/inserted/{uuid.uuid4().hex[:12]}"
     new.write.mode("overwrite").parquet(staged)
     inserted = spark.read.parquet(staged)
-    table = VersionedTable(spark, f"{out}/stat_store")
     additions = inserted.select(*sync_merge.KEY, "payload", "row_hash", *_LEGACY_FIELDS,
-                                F.lit(None).cast("double").alias("prep_time_min"),
-                                F.lit(None).cast("double").alias("confirm_time_min"),
-                                F.lit(None).cast("double").alias("delivery_time_min"),
-                                F.lit(None).cast("double").alias("offline_time_min"),
+                                *[F.lit(None).cast("double").alias(c) for c in
+                                  ("prep_time_min", "confirm_time_min", "delivery_time_min", "offline_time_min")],
                                 F.current_timestamp().cast("timestamp_ntz").alias("updated_at"))
-    base = store.select(*sync_merge.STORE_COLUMNS)
-    table.write(base.unionByName(additions.select(*[additions[c].cast(base.schema[c].dataType).alias(c)
-                                                    for c in sync_merge.STORE_COLUMNS])))
+    table.append(sync_merge.store_rows(additions).withColumn("action", F.lit("insert")))
     return inserted.select(*sync_merge.KEY, *_LEGACY_FIELDS, "payload_keys")
 
 

@@ -74,3 +74,16 @@ def test_sync_job_rerun_skips_committed_chunks(spark, sf_small, tmp_path):
     assert all(tuple(first[k][c] for c in cols) == tuple(second[k][c] for c in cols) for k in first)
     jobs = spark.read.parquet(f"{out}/ml_jobs").count()
     assert jobs <= 1
+
+
+def test_legacy_migration_inserts_missing_keys_once(spark, sf_small, tmp_path):
+    out = str(tmp_path / "mig")
+    first = sj.legacy_stats_migration_job(spark, sf_small, out)
+    store_keys = {(r.outlet_name, r.source, r.stat_date) for r in read_table(spark, sf_small, "stat_store").collect()}
+    new_keys = [(r.outlet_name, r.source, r.stat_date) for r in first.collect()]
+    assert len(new_keys) == len(set(new_keys)) and not (set(new_keys) & store_keys)
+    assert all(r.payload_keys == sum(v is not None for v in (r.sales_idr, r.orders_total, r.ads_spend_idr, r.ads_sales_idr,
+                                                              r.cancelled_orders, r.lost_orders, r.rating_avg))
+               for r in first.collect())
+    second = sj.legacy_stats_migration_job(spark, sf_small, out)
+    assert second.count() == 0
