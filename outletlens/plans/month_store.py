@@ -36,6 +36,10 @@ class MonthStore:
             current = self.read()
         return current
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table lacks (new files only; existing files are not rewritten)."""
+        rows.withColumn("ym", year_month("stat_date")).write.mode("append").partitionBy("ym").parquet(self.path)
+
     def replace_months(self, rows: DataFrame) -> list[str]:
         """Replace the months present in ``rows`` (which hold every row of those months)."""
         stage = f"{self.staging}/{uuid.uuid4().hex[:12]}"
@@ -47,13 +51,6 @@ class MonthStore:
         return months
 
 
-def _append(store: "MonthStore", rows: DataFrame) -> None:
-    rows.withColumn("ym", year_month("stat_date")).write.mode("append").partitionBy("ym").parquet(store.path)
-
-
-MonthStore.append = _append
-
-
 def landed_months(records: DataFrame) -> list[str]:
     """Months of the dated landed records (a merge can only change these)."""
     return [r.ym for r in records.where(F.col("day").isNotNull()).select(year_month("day").alias("ym"))
