@@ -47,5 +47,5 @@ def version_banner(metrics: "DataFrame") -> "DataFrame":
     """One line naming the model data version: fingerprint (10 hex digits), rows, date range, champion."""
     return metrics.select(F.concat(
         F.lit("Data version "), F.substring(F.lower(F.hex("fingerprint")), 1, 10), F.lit(": "),
-        F.format_number("row_count", 0), F.lit(" rows, "), F.col("first_date").cast("string"), F.lit(".."),
+        F.translate(F.format_number("row_count", 0), ",", " "), F.lit(" rows, "), F.col("first_date").cast("string"), F.lit(".."),
         F.col("last_date").cast("string"), F.lit(", champion "), F.col("champion")).alias("line"))

@@ -129,6 +129,15 @@ def recommendations_job(spark, base_dir: str) -> DataFrame:
     return _with_headings(outlets, _recommendation_lines(spark, base_dir, outlets), {9: "RECOMMENDATIONS"})
 
 
+def _version_lines(spark, base_dir, outlets):
+    """The model data version line (fingerprint, rows, dates, champion) under every report banner."""
+    from outletlens.functions.text import version_banner
+    bundle = model_jobs.model_bundle(spark, base_dir)
+    fp = spark.read.parquet(f"{bundle.root}/fingerprint").withColumn("champion", F.lit(bundle.champion))
+    return (outlets.crossJoin(F.broadcast(version_banner(fp)))  # a single line per outlet
+            .select("outlet_id", F.lit(0).alias("section"), F.lit(1).alias("ord"), "line"))
+
+
 def full_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """The nine-section text report of every outlet for the period."""
     basic, g, j = _basic_lines(spark, base_dir, start, end)
@@ -144,7 +153,8 @@ def full_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str =
               .select("outlet_id", F.lit(0).alias("section"), F.lit(0).alias("ord"),
                       F.concat(F.lit("REPORT "), F.coalesce("outlet_name", F.col("outlet_id").cast("string")),
                                F.lit(f" {start}..{end}")).alias("line")))
-    return rt.render(basic.unionByName(body).unionByName(banner)).select(
+    version = _version_lines(spark, base_dir, outlets)
+    return rt.render(basic.unionByName(body).unionByName(banner).unionByName(version)).select(
         "outlet_id", F.lit(start).cast("date").alias("period_start"), F.lit(end).cast("date").alias("period_end"),
         "report_text")
 
