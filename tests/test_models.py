@@ -45,6 +45,7 @@ def test_factor_rules(spark):
 
 
 def test_negative_factors_and_recovery(spark):
+    # made-up attribution values for one critical day
     att = spark.createDataFrame([(1, "2024-01-01", f, p) for f, p in [
         ("mkt_ads_spend_grab", -300000.0), ("ops_delivery_time_gojek", -200000.0), ("ops_rating_grab", -150000.0),
         ("temp", -50000.0), ("rain", 40000.0), ("humidity", -120000.0)]], "outlet_id long, stat_date string, feature string, phi double")

@@ -34,6 +34,7 @@ def test_question_intent_rules(spark):
 
 
 def test_contains_join_matches_brute_force(spark):
+    # made-up texts and names, including a null text and an empty name
     texts = spark.createDataFrame([(1, "Big KOPI melati corner"), (2, "ab"), (3, None), (4, "xyz abc abc")],
                                   "tid long, text string")
     names = spark.createDataFrame([(1, "kopi melati"), (2, "abc"), (3, "a"), (4, ""), (5, "corner shop")],

@@ -51,6 +51,7 @@ def test_column_and_table_resolution(spark):
 
 def test_csv_and_sorted_write(spark, tmp_path):
     p = tmp_path / "in.csv"
+    # made-up export with an unparseable date and a short row
     p.write_text("outlet_id,date,amount\n2,2024-01-02,5\n1,bad,7\n3\n")
     df = readers.read_csv(spark, str(p), "outlet_id long, date string, amount long", ["date"])
     rows = sorted(map(tuple, df.collect()), key=lambda r: r[0])
