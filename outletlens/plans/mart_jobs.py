@@ -258,3 +258,20 @@ SELECT outlet_name, source, CAST(i + 1 AS INTEGER) chunk_no, CAST(s + INTERVAL (
   least(CAST(s + INTERVAL (i * 14 + 13) DAY AS DATE), DATE '2025-06-30') chunk_end
 FROM c
 """
+
+MART_BUILD_SQL = f"""
+WITH f AS ({DAILY_FACTS_MART_SQL}),
+w AS (SELECT DISTINCT outlet_id, weather_date, temp, rain, wind, humidity FROM weather_days),
+d AS (SELECT f.outlet_id, f.outlet_name, f.stat_date, f.total_sales, f.total_orders, w.temp, w.rain, w.wind, w.humidity
+      FROM f LEFT JOIN w ON w.outlet_id = f.outlet_id AND w.weather_date = f.stat_date)
+SELECT outlet_id, outlet_name, stat_date, total_sales, total_orders, temp, rain, wind, humidity,
+  CASE WHEN strftime(stat_date, '%m-%d') IN ('04-01', '06-07', '07-07', '09-15', '03-31', '05-29', '06-08', '09-25',
+       '10-05', '08-17', '06-01', '04-21', '01-01', '02-14', '05-01', '12-25') THEN 1 ELSE 0 END is_holiday,
+  CAST(dayofweek(stat_date) AS INTEGER) day_of_week, CASE WHEN dayofweek(stat_date) IN (0, 6) THEN 1 ELSE 0 END is_weekend,
+  lag(total_sales, 1) OVER win total_sales_lag_1, lag(total_sales, 3) OVER win total_sales_lag_3,
+  lag(total_sales, 7) OVER win total_sales_lag_7, lag(total_orders, 1) OVER win orders_lag_1,
+  lag(total_orders, 3) OVER win orders_lag_3, lag(total_orders, 7) OVER win orders_lag_7,
+  AVG(total_sales) OVER (win ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) total_sales_rolling_7d,
+  AVG(total_orders) OVER (win ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) orders_rolling_7d
+FROM d WINDOW win AS (PARTITION BY outlet_name ORDER BY stat_date)
+"""

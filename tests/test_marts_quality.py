@@ -15,6 +15,7 @@ CASES = [
     (mj.kpi_panel_job, mj.KPI_PANEL_SQL, ["outlet_name"]),
     (mj.sync_watermarks_job, mj.SYNC_WATERMARKS_SQL, ["outlet_name", "source"]),
     (mj.sync_chunk_ranges_job, mj.SYNC_CHUNK_RANGES_SQL, ["outlet_name", "source", "chunk_no"]),
+    (mj.mart_build_job, mj.MART_BUILD_SQL, ["outlet_name", "stat_date"]),
 ]
 
 
