@@ -27,7 +27,16 @@ DATASET_INPUTS = ["order_log", "suspect_orders", "weather_days", "holiday_source
 
 
 def _dataset(spark, base_dir):
-    return dataset_build(spark, base_dir)
+    """The daily dataset, built once per input content and read back from the shared folder after that."""
+    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END])
+    path = f"{work_dir(spark)}/datasets/in-{key}"
+    try:
+        spark.read.text(f"{path}/_SUCCESS")  # written last: its presence means the table is complete
+        return spark.read.parquet(path)
+    except Exception:
+        pass
+    dataset_build(spark, base_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def model_bundle(spark, base_dir: str):
