@@ -74,8 +74,9 @@ def dataset_fingerprint_job(spark, base_dir: str) -> DataFrame:
 
 
 def background_sample_job(spark, base_dir: str) -> DataFrame:
-    """The row keys and feature values of the background sample (the target is not a feature)."""
-    return background_sample(_train_rows(_dataset(spark, base_dir))).drop("total_sales")
+    """The row keys of the background sample; the sample with its feature values is stored beside the
+    fitted models for attribution."""
+    return background_sample(_train_rows(_dataset(spark, base_dir))).select("outlet_id", "stat_date")
 
 
 def batch_scoring_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:

@@ -42,3 +42,10 @@ def test_attribution_laws(spark, sf_small, fitted):
         same = dataset.where(F.col(c).eqNullSafe(F.lit(v))).select("outlet_id", "stat_date")
         rows = att.where(F.col("feature") == c).join(same, ["outlet_id", "stat_date"]).collect()
         assert all(abs(r.phi) <= 1e-6 for r in rows), c
+
+
+def test_background_sample_is_reproducible_and_from_train(spark, sf_small):
+    a = sorted(map(tuple, mj.background_sample_job(spark, sf_small).collect()))
+    b = sorted(map(tuple, mj.background_sample_job(spark, sf_small).collect()))
+    train = {(r.outlet_id, r.stat_date) for r in mj.ordered_split_job(spark, sf_small).where("part = 'train'").collect()}
+    assert a == b and len(a) == len(set(a)) == min(500, len(train)) and set(a) <= train
