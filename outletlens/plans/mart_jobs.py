@@ -275,3 +275,22 @@ SELECT outlet_id, outlet_name, stat_date, total_sales, total_orders, temp, rain,
   AVG(total_orders) OVER (win ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) orders_rolling_7d
 FROM d WINDOW win AS (PARTITION BY outlet_name ORDER BY stat_date)
 """
+
+
+def facts_channel_rows_job(spark, base_dir: str) -> DataFrame:
+    """The pivoted daily facts back as one row per outlet, channel and day with positive sales (the
+    per-channel view the reports read from the live mart)."""
+    from outletlens.sources.readers import facts_to_channel_rows
+    return facts_to_channel_rows(daily_facts_mart_job(spark, base_dir))
+
+
+FACTS_CHANNEL_ROWS_SQL = f"""
+WITH f AS ({DAILY_FACTS_MART_SQL})
+SELECT outlet_id, outlet_name, stat_date, 'grab' AS source, grab_sales sales, grab_orders orders,
+  grab_ads_spend ads_spend, grab_ads_sales ads_sales, grab_cancelled cancelled_orders, grab_rating rating
+FROM f WHERE grab_sales > 0
+UNION ALL
+SELECT outlet_id, outlet_name, stat_date, 'gojek', gojek_sales, gojek_orders, gojek_ads_spend, gojek_ads_sales,
+  gojek_cancelled, gojek_rating
+FROM f WHERE gojek_sales > 0
+"""

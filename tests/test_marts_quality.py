@@ -16,6 +16,7 @@ CASES = [
     (mj.sync_watermarks_job, mj.SYNC_WATERMARKS_SQL, ["outlet_name", "source"]),
     (mj.sync_chunk_ranges_job, mj.SYNC_CHUNK_RANGES_SQL, ["outlet_name", "source", "chunk_no"]),
     (mj.mart_build_job, mj.MART_BUILD_SQL, ["outlet_name", "stat_date"]),
+    (mj.facts_channel_rows_job, mj.FACTS_CHANNEL_ROWS_SQL, ["outlet_name", "source", "stat_date"]),
 ]
 
 
