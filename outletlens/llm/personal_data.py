@@ -40,8 +40,9 @@ AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
 REWRITES = re.compile(f"(?P<spelled>{SPELLED})|(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
 WORD = re.compile("|".join(DIGITS), re.IGNORECASE)
-#: Every rewrite needs one of these; most texts have none and are left alone.
-HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]|\b{_DIGIT}\W+{_DIGIT}\W+{_DIGIT}\b", re.IGNORECASE)
+#: Every rewrite needs one of these in the lower-cased text; most texts have none and are left alone.
+HINT = re.compile(rf"\sdot\s|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|[\s,-]{_DIGIT}(?:\s|[,-])+{_DIGIT}")
+DOTTED = re.compile(r"[0-9]\.[0-9]")
 
 
 def luhn(digits: str) -> bool:
@@ -61,7 +62,7 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
             end = m.end()
             found.append(("email", start, end))
         at = text.find("@", max(at + 1, end))
-    for m in IP.finditer(text):
+    for m in IP.finditer(text) if DOTTED.search(text) else ():
         if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split(".")):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
@@ -99,7 +100,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int]] | None:
             out.append(piece)
             length += len(piece)
 
-    if HINT.search(plain):
+    if HINT.search(plain.lower()):
         for m in REWRITES.finditer(plain):
             put(plain[last:m.start()], last)
             if m["spelled"]:
