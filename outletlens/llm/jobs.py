@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.llm import near_duplicates, packing, personal_data, quality_rules, repeated_passages, sharding
+from outletlens.llm import (near_duplicates, nearest, packing, page_text, personal_data, quality_rules, repeated_passages,
+                            segmentation, sharding, toxicity)
 from outletlens.llm.common import read_table
 
 SHARDS = 24
@@ -67,3 +68,32 @@ def quality_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                               read_table(spark, base_dir, "labels"))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", "kept", "stratum", "step", "max_step")
+
+
+def segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three sampled segmentations of every chat turn, for training on varied subwords."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    turns = segmentation.with_segmentations(read_table(spark, base_dir, "conversations"), ["conv_id", "turn"], model)
+    return turns.select("conv_id", "turn", F.posexplode("samples").alias("draw", "sample")).select(
+        "conv_id", "turn", "draw", "sample.ids", "sample.log_prob", "sample.inclusion")
+
+
+def nearest_neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def page_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = page_text.with_main_text(read_table(spark, base_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a held-out fifth."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out)))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
