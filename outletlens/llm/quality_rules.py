@@ -154,14 +154,22 @@ def judge(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("step") <= F.col("max_step"), F.lit(False))))
 
 
+def rated(rows: DataFrame, limits: RiskLimits) -> DataFrame:
+    """Add measures, stratum and rejecting step to rows with `lang` and `text`."""
+    return measure(rows).withColumn("step", rejecting_step(limits)).withColumn("stratum", stratum(limits))
+
+
+def quality_measures(docs: DataFrame, limits: RiskLimits) -> DataFrame:
+    """doc_id and measures of every document, written once; the texts stay where they are."""
+    return stage(rated(docs.select("doc_id", "lang", "text"), limits).drop("text", "lang"), "quality_measures")
+
+
 def quality_verdicts(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """doc_id, measures, base_failed and kept of every document.
 
     Null or empty texts have no words and fail the base rule. Repeated rows are judged each; a null doc_id has no label.
     """
-    rows = measure(docs.select("doc_id", "lang", "text")).drop("text")
-    rows = stage(rows.withColumn("step", rejecting_step(limits)).withColumn("stratum", stratum(limits)).drop("lang"),
-                 "quality_measures")
+    rows = quality_measures(docs, limits)
     return judge(rows, choose_cutoffs(rows, labels, limits))
 
 
@@ -170,15 +178,9 @@ def keep_good(docs: DataFrame, labels: DataFrame, limits: RiskLimits = RiskLimit
 
     Only measures travel to choose the cutoffs; the texts are then judged where they are read.
     """
-    def rated(rows: DataFrame) -> DataFrame:
-        rows = measure(rows)
-        return rows.withColumn("step", rejecting_step(limits)).withColumn("stratum", stratum(limits))
-
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    few = rated(docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi"))
-    cutoffs = choose_cutoffs(stage(few.select("doc_id", "stratum", "step", "base_failed"), "quality_measures"), labels, limits)
+    cutoffs = choose_cutoffs(quality_measures(docs, limits), labels, limits)
     # A filter on computed columns would be moved below them and compute each several times over; one that also
     # names a row number stays where it is.
-    whole = rated(docs.select(F.struct(*docs.columns).alias("row"), "lang", "text"))
+    whole = rated(docs.select(F.struct(*docs.columns).alias("row"), "lang", "text"), limits)
     whole = whole.select("row", "stratum", "step", "base_failed", F.monotonically_increasing_id().alias("at"))
     return judge(whole, cutoffs).where("kept and at >= 0").select("row.*")
