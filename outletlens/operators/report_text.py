@@ -159,8 +159,8 @@ CRITICAL_BLOCKS = ("KEY NUMBERS", "REAL CAUSES", "EXTERNAL FACTORS", "CONCRETE A
 
 
 def critical_lines(critical: DataFrame, context: DataFrame, negative: DataFrame, recovery: DataFrame,
-                   section: int = 8, detailed: int = 5) -> DataFrame:
-    """Critical-days section: summary numbers, the worst days with context, causes and actions."""
+                   section: int = 8) -> DataFrame:
+    """Critical-days section: summary numbers, every critical day with context, causes and actions."""
     summ = critical.groupBy("outlet_id").agg(
         F.first("critical_count").alias("n"), F.first("days").alias("days"), F.first("median_sales").alias("med"),
         F.first("total_loss").alias("loss"), F.first("critical_share_pct").alias("share"))
@@ -171,7 +171,7 @@ def critical_lines(critical: DataFrame, context: DataFrame, negative: DataFrame,
         (3, F.concat(F.lit("Median sales: "), fmt_idr("med"))),
         (4, F.concat(F.lit("Total losses: "), fmt_idr("loss"))),
     ])
-    top = critical.where(F.col("rank_in_outlet") <= detailed).join(context, ["outlet_id", "stat_date"], "left")
+    top = critical.join(context, ["outlet_id", "stat_date"], "left")
     causes = (negative.where(F.col("sign") == "negative")
               .groupBy("outlet_id", "stat_date")
               .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "feature"))),
@@ -194,7 +194,7 @@ def critical_lines(critical: DataFrame, context: DataFrame, negative: DataFrame,
         F.struct((base + 3).alias("ord"), F.concat(F.lit(f"   {CRITICAL_BLOCKS[3]}: potential effect "), fmt_idr("pot"),
                                                    F.lit(" ("), fmt_pct("rp"), F.lit(" of the loss)")).alias("line")),
     )).alias("l")).select("outlet_id", "section", F.col("l.ord").alias("ord"), F.col("l.line").alias("line"))
-    tail = lines(summ, section, [(900, F.concat(F.lit(f"{CRITICAL_BLOCKS[4]}: losses "), fmt_idr("loss"),
+    tail = lines(summ, section, [(1_000_000, F.concat(F.lit(f"{CRITICAL_BLOCKS[4]}: losses "), fmt_idr("loss"),
                                                F.lit(" over "), F.col("n").cast("string"), F.lit(" critical days")))])
     return head.unionByName(detail).unionByName(tail)
 
@@ -218,7 +218,7 @@ def recommendation_lines(outlets: DataFrame, top_k: DataFrame, categories: DataF
         "outlet_id", F.lit(section).alias("section"), "ord", "line")
 
 
-def report_text_metrics(reports: DataFrame, max_critical_pct: float = 50.0, max_detailed: int = 10,
+def report_text_metrics(reports: DataFrame, max_critical_pct: float = 50.0,
                         min_block_coverage: float = 80.0, min_chars: int = 3000, max_chars: int = 50000) -> DataFrame:
     """Numbers read back from rendered reports (critical-days section) and checks against limits."""
     sec = F.regexp_extract("report_text", r"(?s)(8\. 🚨 CRITICAL DAYS.*?)(?=\n9\. |$)", 1)
@@ -239,6 +239,6 @@ def report_text_metrics(reports: DataFrame, max_critical_pct: float = 50.0, max_
     pct = F.col("critical_days") * 100.0 / F.col("total_days")
     return d.withColumn("critical_pct", pct).withColumn(
         "passes",
-        F.coalesce(pct <= max_critical_pct, F.lit(True)) & (F.col("detailed_days") <= max_detailed)
+        F.coalesce(pct <= max_critical_pct, F.lit(True)) & (F.col("detailed_days") == F.coalesce("critical_days", F.lit(0)))
         & (F.col("blocks_coverage") >= min_block_coverage)
         & F.col("report_chars").between(min_chars, max_chars) & (F.col("long_lines") == 0))

@@ -1,8 +1,7 @@
 """Daily series helpers: calendar days and forward fill without a global (single-partition) window.
 
-A forward fill over one unkeyed series is done per calendar year: each year's days are filled from
-that year's own observations, and days before a year's first observation take the carry-in value of
-the latest observation of an earlier year (computed on a per-year table with one row per year).
+A forward fill spreads every observation over the days up to the next one. The next one is looked up within
+the calendar year, and for a year's last observation in a table of the first observation of each year.
 """
 
 from __future__ import annotations
@@ -23,19 +22,11 @@ def forward_fill_daily(obs: DataFrame, date_col: str = "date", value_col: str =
 
     ``obs`` holds at most one row per date. Output: date_col, value_col, ``observed``.
     """
-    o = obs.select(F.col(date_col).alias("_d"), F.col(value_col).alias("_v"), F.lit(True).alias("_obs"))
-    bounds = o.agg(F.min("_d").alias("_lo"), F.max("_d").alias("_hi"))
-    days = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("_d"))
-    per_year = o.groupBy(F.year("_d").alias("_y")).agg(F.max_by("_v", "_d").alias("_last_v"))
-    # carry-in of year Y: the last value of the latest earlier year with observations (one row per year)
-    yw = Window.orderBy("_y").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_year.select("_y", F.last("_last_v").over(yw).alias("_carry"))
-    joined = (days.join(o, "_d", "left")
-              .withColumn("_y", F.year("_d"))
-              .join(F.broadcast(carry), "_y", "left"))
-    w = Window.partitionBy("_y").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last(F.when(F.col("_obs"), F.struct(F.col("_v").alias("v"))), ignorenulls=True).over(w)
-    return (joined.withColumn("_fill", latest)
-            .select(F.col("_d").alias(date_col),
-                    F.when(F.col("_fill").isNotNull(), F.col("_fill.v")).otherwise(F.col("_carry")).alias(value_col),
-                    F.coalesce(F.col("_obs"), F.lit(False)).alias("observed")))
+    o = obs.select(F.col(date_col).alias("_d"), F.col(value_col).alias("_v"), F.year(date_col).alias("_y"))
+    years = o.groupBy("_y").agg(F.min("_d").alias("_first"))
+    later = years.select("_y", F.lead("_first").over(Window.orderBy("_y")).alias("_next_year"))  # one row per year
+    in_year = F.lead("_d").over(Window.partitionBy("_y").orderBy("_d"))
+    stretches = o.withColumn("_next", in_year).join(F.broadcast(later), "_y").withColumn(
+        "_last", F.coalesce(F.date_sub(F.coalesce("_next", "_next_year"), 1), F.col("_d")))
+    return (stretches.select("_d", "_v", F.explode(F.sequence("_d", "_last", F.expr("interval 1 day"))).alias("_day"))
+            .select(F.col("_day").alias(date_col), F.col("_v").alias(value_col), (F.col("_day") == F.col("_d")).alias("observed")))

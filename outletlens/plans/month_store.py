@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.functions.scalars import year_month
+from outletlens.session import read_if_exists
 
 
 class MonthStore:
@@ -23,10 +24,7 @@ class MonthStore:
         self.staging = f"{root.rstrip('/')}/staging"
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_if_exists(self.spark, self.path)
 
     def initialise(self, rows: DataFrame) -> DataFrame:
         """Create the table from ``rows`` if it does not exist yet; returns the table."""

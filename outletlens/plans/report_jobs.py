@@ -98,8 +98,8 @@ def basic_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str
                                   F.lit(end).cast("date").alias("period_end"), "report_text")
 
 
-def _critical_lines(spark, base_dir):
-    dataset = model_jobs._stored(spark, base_dir)[1]
+def _critical_lines(spark, base_dir, start: str = DEFAULT_START, end: str = DEFAULT_END):
+    dataset = model_jobs._stored(spark, base_dir)[1].where(F.col("stat_date").between(start, end))
     crit = anomaly.critical_days(dataset)
     context = anomaly.critical_day_context(crit, dataset)
     att = model_jobs.attribution_table(spark, base_dir)
@@ -108,9 +108,9 @@ def _critical_lines(spark, base_dir):
     return rt.critical_lines(crit, context, neg, rec, 8), crit
 
 
-def critical_days_report_job(spark, base_dir: str) -> DataFrame:
+def critical_days_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Critical-days section lines per outlet: numbers, context, causes and the recovery plan."""
-    body, crit = _critical_lines(spark, base_dir)
+    body, crit = _critical_lines(spark, base_dir, start, end)
     return _with_headings(crit.select("outlet_id").distinct(), body, {8: "🚨 CRITICAL DAYS"})
 
 
@@ -143,7 +143,7 @@ def full_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str =
     basic, g, j = _basic_lines(spark, base_dir, start, end)
     ops = rt.operations_lines(cr.operations_summary(g, j), cr.outage_events_loss(g, j, start, end), 6)
     quality = rt.quality_lines(cr.rating_distribution(j), fake_count_lookup_job(spark, base_dir, start, end), 7)
-    crit, _ = _critical_lines(spark, base_dir)
+    crit, _ = _critical_lines(spark, base_dir, start, end)
     outlets = _outlets(spark, base_dir, g, j)
     recs = _recommendation_lines(spark, base_dir, outlets)
     titles = {6: "OPERATIONS", 7: "SERVICE QUALITY", 8: "🚨 CRITICAL DAYS", 9: "RECOMMENDATIONS"}
@@ -159,9 +159,10 @@ def full_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str =
         "report_text")
 
 
-def holiday_page_extract_job(spark, base_dir: str, year: int = 2025) -> DataFrame:
+def holiday_page_extract_job(spark, base_dir: str) -> DataFrame:
+    """Dated local events announced on downloaded pages."""
     from outletlens.sources.pages import holiday_page_extract
-    return holiday_page_extract(read_table(spark, base_dir, "pages"), year)
+    return holiday_page_extract(read_table(spark, base_dir, "holiday_pages"))
 
 
 def short_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
@@ -197,7 +198,7 @@ def short_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str
     anomalies = anomaly.mad_anomalies(d)
     ranked = anomalies.withColumn("_r", F.row_number().over(
         Window.partitionBy("outlet_id").orderBy(F.abs("anomaly_score").desc(), "stat_date")))
-    s4 = (ranked.where(F.col("_r") <= 10)
+    s4 = (ranked
           .select("outlet_id", F.lit(4).alias("section"), F.col("_r").cast("int").alias("ord"),
                   F.concat(F.col("stat_date").cast("string"), F.lit(": "), rt.fmt_idr("total_sales"), F.lit(", score "),
                            rt.fmt_rate("anomaly_score")).alias("line")))

@@ -16,7 +16,7 @@ from outletlens.operators import marts, sync_merge
 from outletlens.plans.month_store import MonthStore, landed_months
 from outletlens.plans.tables_io import write_by_month
 from outletlens.plans.versioned import VersionedTable
-from outletlens.session import run_dir
+from outletlens.session import read_if_exists, run_dir
 from outletlens.sources import landed
 from outletlens.sources.legacy import collapse_gojek, collapse_grab
 from outletlens.sources.tables import read_table
@@ -48,11 +48,8 @@ def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
 
     batches = read_table(spark, base_dir, "sync_batches")
     committed_path = f"{out}/committed_batches"
-    try:
-        committed = spark.read.schema("batch_id long").parquet(committed_path)
+    if committed := read_if_exists(spark, committed_path, "batch_id long"):
         batches = batches.join(committed, "batch_id", "left_anti")
-    except Exception:
-        pass
     batches = batches.persist()
     records = landed.landed_records(batches)
     landed.skipped_counts(records).write.mode("append").parquet(f"{out}/skipped_per_batch")

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outletlens.session import read_if_exists
+
 LOG_SCHEMA = "version long, committed_at timestamp, note string"
 
 
@@ -25,10 +27,7 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_if_exists(self.spark, self.log_path, LOG_SCHEMA)
 
     def current_version(self) -> int | None:
         log = self._log()

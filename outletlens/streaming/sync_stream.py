@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from outletlens.operators import marts, sync_merge
 from outletlens.plans.tables_io import write_by_month
 from outletlens.plans.month_store import MonthStore, landed_months
-from outletlens.session import run_dir
+from outletlens.session import read_if_exists, run_dir
 from outletlens.sources import landed
 from outletlens.sources.tables import SCHEMAS, read_table, table_glob
 
@@ -26,11 +26,8 @@ STREAM_RESULT_COLUMNS = ["outlet_name", "source", "stat_date", "sales_idr", "ord
 
 
 def _epoch_done(spark: SparkSession, out_dir: str, epoch: int) -> bool:
-    try:
-        log = spark.read.schema("epoch long").parquet(f"{out_dir}/applied_epochs")
-    except Exception:
-        return False
-    return log.where(F.col("epoch") == epoch).limit(1).count() > 0
+    log = read_if_exists(spark, f"{out_dir}/applied_epochs", "epoch long")
+    return log is not None and log.where(F.col("epoch") == epoch).limit(1).count() > 0
 
 
 def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str, initial_store: DataFrame,

@@ -1,22 +1,26 @@
-import datetime as dt
-
 from outletlens.operators.sync_merge import outlet_auto_register
+from outletlens.operators.timeseries import forward_fill_daily
 from outletlens.sources.pages import holiday_page_extract
 
 
 def test_holiday_page_extract_tables_and_lists(spark):
-    # made-up pages: one with a holiday table, one with list items only, one with neither
-    table = ("<html><table><tr><th>Date</th><th>Name</th></tr>"
-             "<tr><td>12 May 2025</td><td><b>Galungan</b></td></tr>"
-             "<tr><td>2025-06-01</td><td>Charter Day</td></tr>"
-             "<tr><td>31 February 2025</td><td>Misprint</td></tr></table></html>")
-    items = "<ul><li>17 августа — Founding Day</li><li>no date here</li><li>12-25 Winter Feast</li></ul>"
-    pages = spark.createDataFrame([(1, "u1", table), (2, "u2", items), (3, "u3", "<p>nothing</p>")],
-                                  "page_id long, url string, html string")
-    got = {(r.page_id, r.date, r.holiday_name) for r in holiday_page_extract(pages, 2025).collect()}
-    assert got == {(1, dt.date(2025, 5, 12), "Galungan"), (1, dt.date(2025, 6, 1), "Charter Day"),
-                   (2, dt.date(2025, 8, 17), "17 августа — Founding Day"),
-                   (2, dt.date(2025, 12, 25), "12-25 Winter Feast")}
+    # made-up pages: a table, a list, and one without entries
+    table = ("<table><tr><th>Date</th><th>Name</th></tr><tr><td>12 May 2025</td><td><b>Galungan</b></td></tr>"
+             "<tr><td>Charter Day</td><td>2025-06-01</td><td> </td></tr><tr><td>7&nbsp;мая</td><td>среда</td><td>A &amp; B</td></tr>"
+             "<tr><td>31 February 2025</td><td>Misprint</td></tr><tr><td colspan=3>May 2025</td></tr></table>")
+    items = ("<!-- <li>1 May: hidden</li> --><UL><LI>17 августа — Founding Day</LI><li>no date here</li>"
+             "<li>Winter Feast, 12-25</li><li>2024-02-29: День 100 Барабанов</li></UL>")
+    pages = spark.createDataFrame([(1, 2025, table), (2, 2023, items), (3, 2025, "<p>nothing</p>"), (4, 2025, None)],
+                                  "page_id long, year int, html string")
+    got = {(r.page_id, str(r.date), r.holiday_name) for r in holiday_page_extract(pages).collect()}
+    assert got == {(1, "2025-05-12", "Galungan"), (1, "2025-06-01", "Charter Day"), (1, "2025-05-07", "A & B"),
+                   (2, "2023-08-17", "Founding Day"), (2, "2023-12-25", "Winter Feast"), (2, "2024-02-29", "День 100 Барабанов")}
+
+
+def test_fill_spans_a_year_without_observations(spark):
+    obs = spark.createDataFrame([("2022-12-30", 1.0), ("2024-01-02", 5.0)], "d string, v double")
+    rows = forward_fill_daily(obs.selectExpr("cast(d as date) d", "v"), "d", "v").orderBy("d").collect()
+    assert len(rows) == 369 and [r.v for r in rows] == [1.0] * 368 + [5.0] and sum(r.observed for r in rows) == 2
 
 
 def test_auto_register_new_names_only(spark):
