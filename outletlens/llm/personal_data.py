@@ -84,36 +84,35 @@ def _plain_character(c: str) -> str:
     return c if digit is None else str(digit)
 
 
-def normalise(text: str) -> tuple[str, list[int], list[int]] | None:
-    """The rewritten text and the offsets (there, in the source) at which a piece starts; None if nothing changes."""
+def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | None:
+    """The rewritten text, where its pieces start and the source span of each; None if nothing changes."""
     plain = text
     if not text.isascii():
         table = {ord(c): p for c in set(text) if ord(c) > 127 and (p := _plain_character(c)) != c}
         plain = text.translate(table) if table else text
-    out, there, here, length, last = [], [0], [0], 0, 0
+    out, there, here, length, last = [], [], [], 0, 0
 
-    def put(piece: str, source: int) -> None:
+    def put(piece: str, source: int, end: int) -> None:
         nonlocal length
         if piece:
             there.append(length)
-            here.append(source)
+            here.append((source, end))
             out.append(piece)
             length += len(piece)
 
     if HINT.search(plain.lower()):
         for m in REWRITES.finditer(plain):
-            put(plain[last:m.start()], last)
+            put(plain[last:m.start()], last, m.start())
             if m["spelled"]:
                 for word in WORD.finditer(plain, *m.span()):
-                    put(DIGITS[word[0].lower()], word.start())
+                    put(DIGITS[word[0].lower()], *word.span())
             else:
-                put("@" if m["at"] else ".", m.start())
+                put("@" if m["at"] else ".", *m.span())
             last = m.end()
     if not last and plain is text:
         return None
-    put(plain[last:], last)
+    put(plain[last:], last, len(text))
     there.append(length)
-    here.append(len(text))
     return "".join(out), there, here
 
 
@@ -126,23 +125,14 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
         copy, there, here = changed
         taken = [(s, e) for _, s, e, _ in spans]
         for kind, start, end in identifiers(copy):
-            piece = bisect_right(there, start) - 1
-            last = bisect_right(there, end - 1) - 1
-            source = here[piece] + start - there[piece]
-            stop = here[last] + end - there[last]
-            if end == there[last + 1] and last + 1 < len(here) - 1 and there[last + 1] - there[last] == 1:
-                stop = max(stop, _word_end(text, here[last]))
+            first, last = bisect_right(there, start) - 1, bisect_right(there, end - 1) - 1
+            source = here[first][0] + start - there[first]
+            stop = here[last][1] if end == there[last + 1] else here[last][0] + end - there[last]
             if not any(s < stop and source < e for s, e in taken):
                 spans.append((kind, source, stop, False))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _word_end(text: str, start: int) -> int:
-    """The end of the spelled digit that starts here."""
-    m = WORD.match(text, start)
-    return m.end() if m else start + 1
-
-
 def redact(text: str | None, spans: list[tuple[str, int, int, bool]]) -> str | None:
     """The text with each span replaced by its kind, as [EMAIL]; overlapping spans become one."""
     if not spans:
