@@ -24,11 +24,13 @@ from outletlens.plans.dataset_jobs import dataset_build
 # Tables the daily dataset is built from; their contents key the stored models and dataset.
 DATASET_INPUTS = ["order_log", "suspect_orders", "weather_days", "holiday_sources", "visitor_sheets", "grab_days",
                   "gojek_days"]
+#: Part of the key of stored datasets and models; raise it with every change of the code that builds them.
+DATASET_VERSION = 2
 
 
 def _dataset(spark, base_dir):
     """The daily dataset, built once per input content and read back from the shared folder after that."""
-    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END])
+    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END, DATASET_VERSION])
     path = f"{work_dir(spark)}/datasets/in-{key}"
     try:
         spark.read.text(f"{path}/_SUCCESS")  # written last: its presence means the table is complete
@@ -41,7 +43,7 @@ def _dataset(spark, base_dir):
 
 def model_bundle(spark, base_dir: str):
     """The fitted models for the folder's dataset (fitted once, then found by the input fingerprint)."""
-    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END])
+    key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END, DATASET_VERSION])
     return train_or_load(spark, lambda: _dataset(spark, base_dir), root=f"{work_dir(spark)}/models/in-{key}")
 
 
