@@ -42,7 +42,7 @@ class WordTokenizer:
     tokenizer's own normaliser; all other words go through the tokenizer itself.
     """
 
-    PLAIN = re.compile("[\x01-\x7fÀ-ɏ]+")
+    PLAIN = re.compile("[\x01-\x1b -\x7fÀ-ɏ]+")  # patterns differ on whether 1C to 1F are white space
     PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
     END, WORD_END = "\0", "</w>"
 
