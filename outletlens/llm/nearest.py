@@ -25,6 +25,7 @@ SAMPLE_VECTORS = 20_000  # for the centroids only; every vector is indexed
 MAX_LISTS = 4096
 LIST_VECTORS = 200
 GROUP_VECTORS = 20_000   # vectors compared in one task; longer lists are dealt out
+ROWS_AT_ONCE, QUERIES_AT_ONCE = 512, 64  # bound the memory of a task, not the result
 NEIGHBOURS, ENTRIES = 12, 32
 STORE_RATIO, STORE_LISTS = 1.1, 4
 SEARCH_RATIO, SEARCH_LISTS = 1.6, 24
@@ -134,8 +135,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     def listed(ratio: float, most: int, own: str):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
+            for whole in batches:
+                for start in range(0, len(whole), ROWS_AT_ONCE):
+                    batch = whole[start:start + ROWS_AT_ONCE]
                     lifted = lift(np.stack(batch["embedding"]), index.value.longest)
                     row, lists = index.value.lists(lifted, ratio, most)
                     yield pd.DataFrame({"list": lists, own: batch[own].to_numpy()[row],
@@ -159,8 +161,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
         if len(candidates) and len(wanted):
             candidates = candidates.sort_values("vector")
             names, base = candidates["vector"].to_numpy(), np.stack(candidates["embedding"]).astype(float)
-            for start in range(0, len(wanted), 256):
-                part = wanted[start:start + 256]
+            for start in range(0, len(wanted), QUERIES_AT_ONCE):
+                part = wanted[start:start + QUERIES_AT_ONCE]
                 scores = np.einsum("qd,vd->qv", np.stack(part["embedding"]).astype(float), base)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
                 out.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), best.shape[1]), "vector": names[best].ravel(),
