@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from outletlens.llm import (near_duplicates, nearest, packing, page_text, personal_data, quality_rules, repeated_passages,
                             segmentation, sharding, toxicity)
 
@@ -72,6 +73,15 @@ def test_near_copies_share_the_first_id(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_keeps_its_text(spark):
+    draw = random.Random(8)
+    twice, nameless, mixed, other = (" ".join(draw.choice(WORDS) for _ in range(90)) for _ in range(4))
+    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (None, mixed), (7, mixed), (5, mixed), (1, other)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    left = corpus_pipeline.cut_repeats(spark, kept, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, twice), (None, nameless), (5, mixed), (1, other)])
+
+
 def test_quality_rules_lose_few_good_documents(spark, empty):
     draw = random.Random(5)
     good = [" ".join(draw.choice(WORDS) + ("#" if draw.random() < 0.02 else "") for _ in range(120)) for _ in range(500)]
