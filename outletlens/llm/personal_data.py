@@ -33,15 +33,17 @@ LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТУХаеѕіјорсухԁԛԝ
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9", "dot": ".", "plus": "+"}
 _DIGIT = "(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
-#: Seven or more spelled digits in a row, perhaps with spelled dots between them and a leading plus.
-SPELLED = rf"(?:\bplus\s+)?\b{_DIGIT}(?:(?:\s*[,-]\s*|\s+)(?:dot\s+)?{_DIGIT}){{6,}}\b"
+#: Spelled digits, alone or in a row, perhaps with spelled dots between them and a leading plus; not the name in an address.
+SPELLED = (rf"\bplus\s+(?=[0-9])|(?:\bplus\s+)?\b{_DIGIT}\b(?:(?:\s*[,-]\s*|\s+)(?:dot\s+)?{_DIGIT}\b)*"
+           r"(?![A-Za-z0-9._%+-]{0,64}@)")
 #: A sign in brackets, or as a bare word where an address follows.
 AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*)[a-z0-9])"
 DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])"
 REWRITES = re.compile(f"(?P<spelled>{SPELLED})|(?P<at>{AT})|(?P<dot>{DOT})", re.IGNORECASE)
 WORD = re.compile("|".join(DIGITS), re.IGNORECASE)
 #: Every rewrite needs one of these in the lower-cased text; most texts have none and are left alone.
-HINT = re.compile(rf"\sdot\s|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|[\s,-]{_DIGIT}(?:\s|[,-])+{_DIGIT}")
+HINT = re.compile(rf"\sdot\s|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\b{_DIGIT}[\s,.-]+(?:{_DIGIT}\b|[0-9])|[0-9][\s,.-]+{_DIGIT}\b"
+                  r"|\bplus\s+[0-9]")
 DOTTED = re.compile(r"[0-9]\.[0-9]")
 
 
@@ -117,18 +119,19 @@ def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | None:
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int, bool]]:
-    """(kind, start, end, plain) by start, then kind. Disguised finds that touch a plain one are left out."""
+    """(kind, start, end, plain) by start, then kind. Disguised finds inside a plain one of their kind are left out."""
     if not text:
         return []
     spans = [(*s, True) for s in identifiers(text)]
     if changed := normalise(text):
         copy, there, here = changed
-        taken = [(s, e) for _, s, e, _ in spans]
+        taken = {kind: [(s, e) for k, s, e, _ in spans if k == kind] for kind in KINDS}  # ascending, without overlaps
         for kind, start, end in identifiers(copy):
             first, last = bisect_right(there, start) - 1, bisect_right(there, end - 1) - 1
             source = here[first][0] + start - there[first]
             stop = here[last][1] if end == there[last + 1] else here[last][0] + end - there[last]
-            if not any(s < stop and source < e for s, e in taken):
+            before = bisect_right(taken[kind], source, key=lambda s: s[0])
+            if not before or taken[kind][before - 1][1] < stop:
                 spans.append((kind, source, stop, False))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -141,6 +141,16 @@ def test_identifiers_are_found_in_the_source(text, kind, found):
     assert [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text)] == [(kind, found)]
 
 
+@pytest.mark.parametrize(("text", "redacted"), [
+    # made-up identifiers
+    ("ask jоhn.smith@mail.com now", "ask [EMAIL] now"), ("ask jane@mail.example [dot] org now", "ask [EMAIL] now"),
+    ("host one zero dot zero dot zero dot one is up", "host [IP] is up"), ("host 10 dot 0 dot zero dot one is up", "host [IP] is up"),
+    ("ring +49 one seven one 2345678 now", "ring [PHONE] now"), ("ring plus 49 171 234 five 678 now", "ring [PHONE] now"),
+    ("one, two@mail.com and one 10.0.0.1", "one, [EMAIL] and one [IP]")])
+def test_partly_disguised_identifiers_go_whole(text, redacted):
+    assert personal_data.redact(text, personal_data.find_spans(text)) == redacted
+
+
 def test_texts_without_identifiers_stay(docs):
     assert personal_data.find_spans(None) == [] == personal_data.find_spans("meet at the red dot on one or two maps")
     assert docs.where(~personal_data.redacted("text").eqNullSafe(docs["text"])).count() == 0
