@@ -184,6 +184,19 @@ def test_main_text_of_pages(spark):
     assert [(t, optional) for t, optional, *_ in wrapper] == [("!nav", True), ("main/p+", False)]
 
 
+@pytest.mark.parametrize("around", [
+    "<body class='has-sidebar'>{}</body>", "<body class=comments-open><article class='post has-header'>{}</article></body>",
+    "<body><form id=f><main>{}</main></form></body>", "<body><form id=f>{}</form></body>",
+    "<body><p>Skip to text</p><div class='page has-sidebar'>{}</div></body>",
+    "<body><p>Skip to text</p><article>{}</article></body>"])
+def test_only_changing_text_is_main_text(spark, around):
+    # made-up pages of one host, with a notice that no name gives away
+    page = lambda i: around.format(f"<h1>Head {i}</h1><p class=hint>We moved.</p><p>Text {i}</p><div class=comments><p>nice {i}</p></div>")
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", page(i)) for i in range(6)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.with_main_text(pages).collect()} == {i: f"Head {i}\n\nText {i}" for i in range(6)}
+    assert "Text 1" in page_text.main_text(page(1).replace("Text 1", "Text 1 " * 40), None)  # a host of one page
+
+
 def test_segmentations_are_distinct_and_decode():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         table = segmentation.PieceTable(f.read())
