@@ -1,30 +1,29 @@
-"""Interventional Shapley attribution of the champion model's prediction for chosen rows.
-
-The game of a row x is v(S) = mean over background rows b of f(x on S, b elsewhere), one player per
-source feature. For each x and each of K background rows b (picked per x by a seeded hash, all of
-them when the background has at most K rows) one seeded random permutation of the players is walked:
-the hybrid row starts as b and takes x's value one player at a time, and each player receives the
-change in prediction when it is switched. Averaging over the b's gives phi. Along one walk the changes
-add up to f(x) − f(b), so Σ phi = f(x) − mean f(b) over the chosen b's; when K is smaller than the
-background the remaining gap to the full background mean is spread over the players that differ
-from some background row, in proportion to |phi|. A player equal to x in every background row never
-changes a hybrid, so its phi is exactly 0.
-
-All hybrid rows are built with array expressions and scored by the model's own ``transform`` in the
-JVM; rows are (x, b, step) so the work is spread over tasks. Only the background (a parameter-bounded
-sample) is broadcast.
+"""Exact interventional Shapley attribution of the champion model's prediction for chosen rows.
+
+The game of a row x is v(S) = mean over all background rows b of f(x on S, b elsewhere), one player per source feature.
+f is a weighted sum of trees and a tree the sum of its leaves, so phi is the sum of the values of one-leaf games. A row
+matters to a leaf only through which conditions on the way there it meets, one per feature. A mixed row reaches the leaf
+if S holds the features whose condition b fails (u of them) and none whose condition x fails (v of them). In this game
+each of the u features earns (u - 1)! v! / (u + v)! of the leaf's value, and each of the v loses u! (v - 1)! / (u + v)!.
+
+Background rows are counted once per leaf and pattern of failed conditions, so the work is rows x leaves, whatever the
+size of the background.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import factorial
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.models.training import ModelBundle
 
-PAIRS_PER_ROW = 32
-SEED = 42
+ROWS_AT_ONCE = 1024  # bounds the memory of a task
 
 
 def _filled_array(bundle: ModelBundle, df: DataFrame) -> DataFrame:
@@ -33,70 +32,113 @@ def _filled_array(bundle: ModelBundle, df: DataFrame) -> DataFrame:
     return df.select("*", F.array(*vals).alias("_arr"))
 
 
-def factor_attribution(bundle: ModelBundle, rows: DataFrame, background: DataFrame,
-                       pairs_per_row: int = PAIRS_PER_ROW, seed: int = SEED) -> DataFrame:
-    """(outlet_id, stat_date, feature, phi) for every row of ``rows`` and every feature."""
-    spark = rows.sparkSession
+@dataclass(frozen=True)
+class Leaves:
+    """The leaves of one tree: value, and per feature on the way the range (low, high] that leads there.
+
+    Leaves with fewer features than others are filled up with ranges that every row meets.
+    """
+
+    values: np.ndarray
+    features: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: dict, weight: float) -> Leaves:
+        """From nodes by id: (prediction, left child, right child, feature, threshold); leaves have no children."""
+        found, todo = [], [(0, {})]
+        while todo:
+            at, ranges = todo.pop()
+            prediction, left, right, feature, threshold = nodes[at]
+            if left < 0:
+                found.append((weight * prediction, ranges))
+                continue
+            low, high = ranges.get(feature, (-np.inf, np.inf))
+            todo.append((left, ranges | {feature: (low, min(high, threshold))}))
+            todo.append((right, ranges | {feature: (max(low, threshold), high)}))
+        width = max(len(ranges) for _, ranges in found)
+        filled = [[(f, *r) for f, r in ranges.items()] + [(0, -np.inf, np.inf)] * (width - len(ranges)) for _, ranges in found]
+        table = np.array(filled, float).reshape(len(found), width, 3)
+        return cls(np.array([v for v, _ in found]), table[..., 0].astype(int), table[..., 1], table[..., 2])
+
+    def failed(self, rows: np.ndarray) -> np.ndarray:
+        """Per leaf and row, the conditions that the row fails, as bits."""
+        bits = np.zeros((len(self.values), len(rows)), np.int64)
+        for i in range(self.features.shape[1]):
+            x = rows[:, self.features[:, i]].T
+            bits |= (~((x > self.low[:, i, None]) & (x <= self.high[:, i, None]))).astype(np.int64) << i
+        return bits
+
+
+def shares(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """What each of u features earns and each of v loses, by [u, v]."""
+    gain, loss = np.zeros((width + 1, width + 1)), np.zeros((width + 1, width + 1))
+    for u in range(width + 1):
+        for v in range(width + 1 - u):
+            if u:
+                gain[u, v] = factorial(u - 1) * factorial(v) / factorial(u + v)
+            if v:
+                loss[u, v] = factorial(u) * factorial(v - 1) / factorial(u + v)
+    return gain, loss
+
+
+def counted(leaves: Leaves, background: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per leaf, the patterns of failed conditions in the background and the share of rows with each."""
+    found = (np.unique(row, return_counts=True) for row in leaves.failed(background))
+    return [(patterns, counts / len(background)) for patterns, counts in found]
+
+
+def shapley_values(trees: list[tuple[Leaves, list]], rows: np.ndarray) -> np.ndarray:
+    """phi of every row and feature, from the trees with their background counts."""
+    phi = np.zeros(rows.shape)
+    for leaves, background in trees:
+        width = leaves.features.shape[1]
+        (gain, loss), place = shares(width), np.arange(width)
+        for value, features, own, (theirs, share) in zip(leaves.values, leaves.features, leaves.failed(rows), background, strict=True):
+            mine, which = np.unique(own, return_inverse=True)
+            u, v = np.bitwise_count(theirs)[None, :], np.bitwise_count(mine)[:, None]
+            reached = np.where(mine[:, None] & theirs, 0.0, value * share)  # no mixed row passes what both fail
+            u, v = np.where(reached != 0, u, 0), np.where(reached != 0, v, 0)
+            part = (reached * gain[u, v]) @ (theirs[:, None] >> place & 1)
+            part -= (reached * loss[u, v]).sum(1)[:, None] * (mine[:, None] >> place & 1)
+            for i in np.flatnonzero(part.any(0)):
+                phi[:, features[i]] += part[which, i]
+    return phi
+
+
+def model_trees(spark: SparkSession, bundle: ModelBundle, background: np.ndarray) -> list[tuple[Leaves, list]]:
+    """The trees of the champion as stored with the bundle, with their background counts."""
     model = bundle.models[bundle.champion]
-    names = bundle.features
-    p = len(names)
-    x = _filled_array(bundle, rows).select("outlet_id", "stat_date", F.col("_arr").alias("x"))
-    bw = Window.orderBy("outlet_id", "stat_date")  # the background is a bounded sample (≤ its size parameter)
-    b = (_filled_array(bundle, background)
-         .select(F.row_number().over(bw).alias("b_idx"), F.col("_arr").alias("b")).persist())
-    n_b = b.count()
-    k = min(pairs_per_row, n_b)
-    step = max(n_b // k, 1)
-    # each row x meets k background rows: indices (h(x) + i·step) mod n_b, i < k — an equi-join, no pair product
-    start = F.pmod(F.xxhash64("outlet_id", "stat_date", F.lit(seed)), F.lit(n_b))
-    picks = (x.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-             .withColumn("b_idx", (F.pmod(start + F.col("_i") * step, F.lit(n_b)) + 1).cast("int")).drop("_i"))
-    pairs = picks.join(F.broadcast(b), "b_idx")
-    order = F.expr(f"transform(array_sort(transform(sequence(0, {p - 1}), j -> "
-                   f"named_struct('h', xxhash64(outlet_id, stat_date, b_idx, j, {seed}), 'j', j))), s -> s.j)")
-    pairs = pairs.withColumn("perm", order)
-    pairs = pairs.withColumn("pos", F.expr(f"transform(sequence(0, {p - 1}), j -> array_position(perm, j) - 1)"))
-    steps = pairs.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(p))))
-    hybrid = F.expr("transform(sequence(0, size(x) - 1), j -> if(pos[j] < k, x[j], b[j]))")
-    # the player switched in at step k, and the one switched in at step k + 1 (−1 marks the start row)
-    j_in = F.when(F.col("k") > 0, F.col("perm")[F.col("k") - 1]).otherwise(F.lit(-1))
-    j_out = F.when(F.col("k") < p, F.col("perm")[F.col("k")])
-    scored = model.transform(steps.select("outlet_id", "stat_date", j_in.alias("j_in"), j_out.alias("j_out"),
-                                          array_to_vector(hybrid).alias("features")))
-    # phi_j · k = Σ over walks of f(step of j) − f(step before j): every scored row adds its prediction
-    # to the player it switched in and subtracts it from the next player, so a plain grouped sum
-    # (partially aggregated before the shuffle) replaces any per-walk ordering.
-    contrib = scored.select("outlet_id", "stat_date", F.explode(F.array(
-        F.struct(F.col("j_in").alias("j"), F.col("prediction").alias("d")),
-        F.struct(F.col("j_out").alias("j"), F.negative("prediction").alias("d")))).alias("c"))
-    sums = (contrib.where(F.col("c.j").isNotNull())
-            .groupBy("outlet_id", "stat_date", F.col("c.j").alias("j"))
-            .agg((F.sum("c.d") / F.lit(float(k))).alias("phi_raw")))
-    raw = sums.where(F.col("j") >= 0)
-    # row j = −1 carries the mean prediction of the chosen background rows (the walks' start)
-    f_chosen = sums.where(F.col("j") == -1).select("outlet_id", "stat_date", F.col("phi_raw").alias("_mchosen"))
-    phi = raw
-    if k < n_b:
-        # spread the gap between the chosen and the full background mean over varying players
-        fb = model.transform(b.select("b_idx", array_to_vector("b").alias("features")))
-        mean_all = fb.agg(F.avg("prediction").alias("_mb"))
-        lo_hi = b.select(F.posexplode("b").alias("j", "v")).groupBy("j").agg(F.min("v").alias("_lo"),
-                                                                              F.max("v").alias("_hi"))
-        xv = x.select("outlet_id", "stat_date", F.posexplode("x").alias("j", "xv"))
-        varying = (xv.join(F.broadcast(lo_hi), "j")
-                   .select("outlet_id", "stat_date", "j",
-                           (~((F.col("_lo") == F.col("xv")) & (F.col("_hi") == F.col("xv")))).alias("_vary")))
-        dw = Window.partitionBy("outlet_id", "stat_date")
-        phi = (raw.join(varying, ["outlet_id", "stat_date", "j"])
-               .join(f_chosen, ["outlet_id", "stat_date"]).crossJoin(F.broadcast(mean_all))
-               .withColumn("_gap", F.col("_mchosen") - F.col("_mb"))
-               .withColumn("_absw", F.when(F.col("_vary"), F.abs("phi_raw")).otherwise(0.0))
-               .withColumn("_nvary", F.sum(F.when(F.col("_vary"), 1).otherwise(0)).over(dw))
-               .withColumn("_wsum", F.sum("_absw").over(dw))
-               .withColumn("_w", F.when(F.col("_wsum") > 0, F.col("_absw") / F.col("_wsum"))
-                           .when(F.col("_vary"), 1.0 / F.col("_nvary")).otherwise(0.0))
-               .withColumn("phi_raw", F.col("phi_raw") + F.col("_gap") * F.col("_w")))
-    feature_names = spark.createDataFrame(list(enumerate(names)), "j int, feature string")
-    out = phi.join(F.broadcast(feature_names), "j").select("outlet_id", "stat_date", "feature",
-                                                            F.col("phi_raw").alias("phi"))
-    return out
+    weights = np.array(model.treeWeights)
+    if bundle.champion == "random_forest":  # a forest takes the mean of its trees
+        weights = weights / weights.sum()
+    stored = spark.read.parquet(f"{bundle.root}/{bundle.champion}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).toPandas()
+    trees = []
+    for tree, nodes in stored.groupby("treeID"):
+        columns = (nodes[c].tolist() for c in ("prediction", "leftChild", "rightChild", "featureIndex", "threshold"))
+        leaves = Leaves.of(dict(zip(nodes["id"].tolist(), zip(*columns, strict=True), strict=True)), weights[tree])
+        trees.append((leaves, counted(leaves, background)))
+    return trees
+
+
+def factor_attribution(bundle: ModelBundle, rows: DataFrame, background: DataFrame) -> DataFrame:
+    """(outlet_id, stat_date, feature, phi) for every row of ``rows`` and every feature."""
+    sample = np.array([r[0] for r in _filled_array(bundle, background).select("_arr").collect()])  # a bounded sample
+    trees = rows.sparkSession.sparkContext.broadcast(model_trees(rows.sparkSession, bundle, sample))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for start in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole[start:start + ROWS_AT_ONCE]
+                phi = shapley_values(trees.value, np.stack(batch["_arr"]))
+                yield pd.DataFrame({"outlet_id": batch["outlet_id"].to_numpy(), "stat_date": batch["stat_date"].to_numpy(),
+                                    "phi": list(phi)})
+
+    found = _filled_array(bundle, rows).select("outlet_id", "stat_date", "_arr").mapInPandas(
+        run, "outlet_id long, stat_date date, phi array<double>")
+    names = F.array(*map(F.lit, bundle.features))
+    return found.select("outlet_id", "stat_date", F.posexplode("phi").alias("j", "phi")).select(
+        "outlet_id", "stat_date", F.get(names, F.col("j")).alias("feature"), "phi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outletlens import DEFAULT_END, DEFAULT_START
 from outletlens.models import factors
-from outletlens.models.attribution import PAIRS_PER_ROW, factor_attribution
+from outletlens.models.attribution import factor_attribution
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.preprocess import feature_columns, feature_preprocess
 from outletlens.models.split import ordered_split
@@ -100,10 +100,10 @@ def daily_sales_summary_job(spark, base_dir: str, start: str = DEFAULT_START, en
                       "predicted_sales")
 
 
-def attribution_table(spark, base_dir: str, pairs_per_row: int = PAIRS_PER_ROW) -> DataFrame:
+def attribution_table(spark, base_dir: str) -> DataFrame:
     """The attribution of every critical day, computed once per dataset and stored with the models."""
     bundle, dataset = _stored(spark, base_dir)
-    path = f"{bundle.root}/attribution_k{pairs_per_row}"
+    path = f"{bundle.root}/attribution_exact"
     try:
         return spark.read.parquet(path)
     except Exception:
@@ -111,7 +111,7 @@ def attribution_table(spark, base_dir: str, pairs_per_row: int = PAIRS_PER_ROW)
     crit = critical_days(dataset).select("outlet_id", "stat_date")
     rows = dataset.join(crit, ["outlet_id", "stat_date"], "left_semi")
     background = spark.read.parquet(f"{bundle.root}/background")
-    factor_attribution(bundle, rows, background, pairs_per_row).write.mode("overwrite").parquet(path)
+    factor_attribution(bundle, rows, background).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,9 +1,17 @@
+import math
+from datetime import date
+
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from outletlens.models import factors
+from outletlens.models.attribution import factor_attribution
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.split import global_positions, ordered_split
+from outletlens.models.training import ModelBundle
 
 
 def test_ordered_split_is_a_prefix(spark):
@@ -91,3 +99,29 @@ def test_split_and_preprocess_match_pandas(spark, sf_mid):
             assert row.fill_value is None
         else:
             assert row.fill_value == pytest.approx(want, rel=1e-12, abs=1e-9), col
+
+
+def test_attribution_equals_shapley_values_over_the_whole_background(spark, tmp_path):
+    # made-up sales of four features, and a background of more rows than features
+    draw = np.random.default_rng(5)
+    names = ["a", "b", "c", "d"]
+    x = np.round(draw.normal(size=(300, 4)), 2)
+    days = spark.createDataFrame([(i, date(2024, 1, 1), *map(float, r), float(10 * r[0] * r[1] + 5 * r[2])) for i, r in enumerate(x)],
+                                 "outlet_id long, stat_date date, a double, b double, c double, d double, label double")
+    bundle = ModelBundle(str(tmp_path), names, {})
+    fitted = {"boosted_trees": GBTRegressor(labelCol="label", maxIter=4, maxDepth=4, seed=1),
+              "random_forest": RandomForestRegressor(labelCol="label", numTrees=3, maxDepth=5, seed=1)}
+    background, rows = x[:60], x[290:]
+    for name, estimator in fitted.items():
+        bundle.champion, model = name, estimator.fit(bundle.assemble(days))
+        bundle.models[name] = model
+        model.save(f"{tmp_path}/{name}")
+        mixed = [(i, s, Vectors.dense(np.where([s >> j & 1 for j in range(4)], r, b)))
+                 for i, r in enumerate(rows) for s in range(16) for b in background]
+        game = model.transform(spark.createDataFrame(mixed, ["i", "s", "features"]))
+        v = {(r.i, r.s): r.v for r in game.groupBy("i", "s").agg(F.avg("prediction").alias("v")).collect()}
+        expected = {(290 + i, names[j]): sum(
+            math.factorial(s.bit_count()) * math.factorial(3 - s.bit_count()) / 24 * (v[i, s | 1 << j] - v[i, s])
+            for s in range(16) if not s >> j & 1) for i in range(10) for j in range(4)}
+        got = factor_attribution(bundle, days.where("outlet_id >= 290"), days.where("outlet_id < 60")).collect()
+        assert {(r.outlet_id, r.feature): r.phi for r in got} == pytest.approx(expected, abs=1e-9)
