@@ -19,6 +19,7 @@ from outletlens.models.training import background_sample, input_fingerprint, sto
 from outletlens.session import work_dir
 from outletlens.operators.anomaly import critical_days
 from outletlens.plans.dataset_jobs import dataset_build
+from outletlens.sources.tables import read_table
 
 
 # Tables the daily dataset is built from; their contents key the stored models and dataset.
@@ -81,16 +82,26 @@ def background_sample_job(spark, base_dir: str) -> DataFrame:
     return background_sample(_train_rows(_dataset(spark, base_dir))).select("outlet_id", "stat_date")
 
 
-def batch_scoring_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    bundle, dataset = _stored(spark, base_dir)
-    rows = dataset.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    return bundle.predict(rows).select("outlet_id", "stat_date", "total_sales", F.col("prediction").cast("double"))
+def _scored(spark, base_dir: str, start: str | None, end: str | None) -> DataFrame:
+    """The dataset rows in [start, end] with their predictions; without a bound, from the first or to the last order.
 
+    The rows are built for the period asked for, whatever the models were fitted on. Days before it that the models
+    know are built too, so that lags and rolling means do not depend on where the period starts.
+    """
+    day = F.to_date("ordered_at")
+    first, last = read_table(spark, base_dir, "order_log").agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+    start, end = start or first or DEFAULT_START, end or last or DEFAULT_END
+    rows = dataset_build(spark, base_dir, min(start, DEFAULT_START), end)
+    rows = rows.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    return model_bundle(spark, base_dir).predict(rows)
 
-def daily_sales_summary_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    bundle, dataset = _stored(spark, base_dir)
-    rows = dataset.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    scored = bundle.predict(rows)
+
+def batch_scoring_job(spark, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return _scored(spark, base_dir, start, end).select("outlet_id", "stat_date", "total_sales", F.col("prediction").cast("double"))
+
+
+def daily_sales_summary_job(spark, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    scored = _scored(spark, base_dir, start, end)
     agg = scored.groupBy("outlet_id").agg(F.count("*").alias("days"),
                                           F.sum("total_sales").cast("bigint").alias("total_sales"),
                                           F.sum("orders_count").cast("bigint").alias("orders"),

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from outletlens.plans import dataset_jobs
 from outletlens.plans import model_jobs as mj
+from outletlens.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +27,19 @@ def test_one_champion_and_scoring_reproduces_its_mae(spark, sf_small, fitted):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
 
+def test_days_outside_the_fitted_period_are_scored(spark, sf_small, fitted, monkeypatch):
+    # made-up dates: the same orders two years later, scored by the models of the given ones
+    later = lambda s, base, name: read_table(s, base, name) if name != "order_log" else read_table(s, base, name).withColumn(
+        "ordered_at", F.expr("ordered_at + interval 24 months"))
+    monkeypatch.setattr(mj, "model_bundle", lambda *_: fitted[0])
+    monkeypatch.setattr(mj, "read_table", later)
+    monkeypatch.setattr(dataset_jobs, "read_table", later)
+    days = mj.batch_scoring_job(spark, sf_small).agg(F.count("prediction"), F.min("stat_date").cast("string")).first()
+    assert days[0] > 0 and days[1] >= "2026"
+    summed = mj.daily_sales_summary_job(spark, sf_small, "2026-01-01", "2027-12-31").agg(F.sum("days")).first()[0]
+    assert summed == days[0]
+
+
 def test_attribution_laws(spark, sf_small, fitted):
     bundle, dataset = fitted
     att = mj.factor_attribution_job(spark, sf_small)
