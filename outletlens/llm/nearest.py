@@ -3,7 +3,7 @@
 A balanced tree of splits over a sample of the vectors gives the centroids of the lists. Every vector joins the list of
 its nearest centroid, and those of centroids nearly as close, so that vectors at a boundary are found from either side.
 A graph of neighbouring centroids, small enough to hold in memory, leads from a few entry points to the centroids near a
-vector. A query reads only the lists whose centroid is within a fixed ratio of its nearest one.
+vector. A query reads all lists whose centroid is within a fixed ratio of its nearest one, however many they are.
 
 Inner products become distances by one more component, which brings all vectors to the same length. Equal vectors are
 indexed once, with as many of their smallest ids as a result can name; that loses nothing and keeps copies apart.
@@ -25,10 +25,10 @@ SAMPLE_VECTORS = 20_000  # for the centroids only; every vector is indexed
 MAX_LISTS = 4096
 LIST_VECTORS = 200
 GROUP_VECTORS = 20_000   # vectors compared in one task; longer lists are dealt out
-ROWS_AT_ONCE, QUERIES_AT_ONCE = 512, 64  # bound the memory of a task, not the result
+ROWS_AT_ONCE, QUERIES_AT_ONCE, ROWS_OUT = 512, 64, 16_384  # bound the memory of a task, not the result
 NEIGHBOURS, ENTRIES = 12, 32
 STORE_RATIO, STORE_LISTS = 1.1, 4
-SEARCH_RATIO, SEARCH_LISTS = 1.6, 24
+SEARCH_RATIO = 1.6
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -85,8 +85,11 @@ class ListIndex:
             ids[active], far[active], open_[active] = (np.take_along_axis(x, order, 1) for x in (both, length, fresh))
         return ids, np.sqrt(far)
 
-    def lists(self, vectors: np.ndarray, ratio: float, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) of every vector with the lists within `ratio` of its nearest centroid."""
+    def lists(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """(row, list) of every vector with the lists within `ratio` of its nearest centroid: all, or the `most` nearest."""
+        if most is None:
+            far = np.sqrt(distances(vectors, self.centroids))
+            return np.nonzero(far <= ratio * far.min(1, keepdims=True))
         found = [], []
         for start in range(0, len(vectors), 2048):
             ids, far = self.nearest(vectors[start:start + 2048], most + 8)
@@ -133,15 +136,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     index = ListIndex.fit(sample, longest or 1.0, min(MAX_LISTS, 1 + n // LIST_VECTORS))
     index = distinct.sparkSession.sparkContext.broadcast(index)
 
-    def listed(ratio: float, most: int, own: str):
+    def listed(ratio: float, most: int | None, own: str):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for whole in batches:
                 for start in range(0, len(whole), ROWS_AT_ONCE):
                     batch = whole[start:start + ROWS_AT_ONCE]
                     lifted = lift(np.stack(batch["embedding"]), index.value.longest)
                     row, lists = index.value.lists(lifted, ratio, most)
-                    yield pd.DataFrame({"list": lists, own: batch[own].to_numpy()[row],
-                                        "embedding": batch["embedding"].to_numpy()[row]})
+                    for at in range(0, len(row), ROWS_OUT):
+                        part = row[at:at + ROWS_OUT]
+                        yield pd.DataFrame({"list": lists[at:at + ROWS_OUT], own: batch[own].to_numpy()[part],
+                                            "embedding": batch["embedding"].to_numpy()[part]})
         return run
 
     asked = good.join(queries.select("vec_id").distinct(), "vec_id").select(F.col("vec_id").alias("query_id"), "embedding")
@@ -153,7 +158,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     sizes = [(r["list"], 1 + r["count"] // GROUP_VECTORS) for r in stored.groupBy("list").count().collect()]  # <= MAX_LISTS
     groups = lambda: F.broadcast(distinct.sparkSession.createDataFrame(sizes, "list int, groups int"))
     stored = stored.join(groups(), "list").withColumn("group", F.pmod(F.xxhash64("vector"), F.col("groups")).cast("int"))
-    probing = (probing.mapInPandas(listed(SEARCH_RATIO, SEARCH_LISTS, "query"), "list int, query long, embedding array<float>")
+    probing = (probing.mapInPandas(listed(SEARCH_RATIO, None, "query"), "list int, query long, embedding array<float>")
                .join(groups(), "list").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))))
 
     def compare(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:

@@ -172,6 +172,18 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_every_list_within_the_ratio_is_searched():
+    x = np.random.default_rng(9).normal(size=(60_000, 16)).astype(np.float32)
+    longest = float(np.linalg.norm(x, axis=1).max())
+    index = nearest.ListIndex.fit(x[:nearest.SAMPLE_VECTORS], longest, 1 + len(x) // nearest.LIST_VECTORS)
+    asked = nearest.lift(x[:40], longest)
+    row, lists = index.lists(asked, nearest.SEARCH_RATIO)
+    far = np.linalg.norm(asked[:, None].astype(float) - index.centroids, axis=2)
+    assert len(index.centroids) > 300 and np.bincount(row).max() > 24
+    assert set(zip(row.tolist(), lists.tolist(), strict=True)) == {
+        (i, j) for i, j in np.argwhere(far <= nearest.SEARCH_RATIO * far.min(1, keepdims=True)).tolist()}
+
+
 def test_main_text_of_pages(spark):
     page = lambda i: (f"<html><title>t</title><div class='menu'>Home</div><div id=body><h2>Head {i}</h2><p>A &amp; <b>b</b>\n {i}<p>more {i}</div>"
                       "<div class=comments><p>nice</div><form>send</form></html>")
