@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.llm import (near_duplicates, nearest, packing, page_text, personal_data, quality_rules, repeated_passages,
-                            segmentation, sharding, toxicity)
+                            segmentation, sharding, sketch_duplicates, toxicity)
 from outletlens.llm.common import read_table
 
 SHARDS = 24
@@ -97,3 +97,10 @@ def toxicity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     model = toxicity.fit(toxicity.labelled_sample(docs, labels.where(~held_out)))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def sketch_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of documents each one shares most of its word pairs with, and whether it is the group's first."""
+    groups = sketch_duplicates.sketch_duplicate_groups(read_table(spark, base_dir, "documents"))
+    first = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return groups.select("doc_id", "n_shingles", "component_id", first.alias("kept"))
