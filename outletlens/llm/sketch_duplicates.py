@@ -8,9 +8,12 @@ sketches hold estimates how alike the texts are. The work is done in these steps
 * Inverted lists name the nodes that hold a sketch value. A node stands only in the lists of its rarest values: two
   texts alike enough share so many values that one of those must be among them. Phrases found everywhere, and texts like
   no other, therefore cost nothing.
-* Every member of a list is compared with the first one. That links a large group of copies without listing its pairs.
-  Then only members of different groups are compared, never two of the list's largest group.
+* Every member of a list is compared with its most typical one, whose values most others hold too. That links a large
+  group of copies with their common source without listing the group's pairs.
 * The sketches of a pair give an estimate; pairs that can still be alike are confirmed on the whole sets.
+* Members of a list that are still in different groups are compared with each other. A short list names those pairs. The
+  members of longer lists come together under their typical member, in blocks, and only those outside the largest group
+  are compared with all others, on the whole sets. So copies that are linked already cost nothing more.
 
 The estimate strays from the true value by chance. Pairs are passed on down to SPREAD standard deviations below the limit,
 so that fewer than one in a hundred million true links is lost.
@@ -33,6 +36,8 @@ from outletlens.llm.components import connected_components
 SKETCH_VALUES = 64
 PERCENT_ALIKE = 80
 SPREAD = 6.0
+SHORT_LIST = 32
+BLOCK_NODES = 1000    # compared with as many others in one task
 WORDS_KEPT = 1 << 20  # hashes of words that a task remembers
 
 
@@ -87,40 +92,79 @@ def least_shared(held: Column, percent: int = PERCENT_ALIKE) -> Column:
 
 
 def postings(nodes: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
-    """(value, node, n_shingles): the inverted lists of the rarest values of each node, without lists of one."""
+    """(value, node, n_shingles, typical): the inverted lists of the rarest values of each node, without lists of one.
+
+    `typical` grows with the number of nodes that hold the values of this one.
+    """
     values = nodes.select("node", "n_shingles", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     held = values.join(shared, "value").groupBy("node", "n_shingles", "held").agg(
         F.sort_array(F.collect_list(F.struct("nodes", "value"))).alias("shared"))  # at most SKETCH_VALUES
     # values held by this node alone are its rarest; they need no list, but take their places among the rarest
     places = F.greatest(F.size("shared") - least_shared(F.col("held"), percent) + 1, F.lit(0)).cast("int")
-    return held.select("node", "n_shingles", F.explode(F.slice("shared", F.lit(1), places)).alias("s")).select(
-        "s.value", "node", "n_shingles")
+    typical = F.aggregate("shared", F.lit(0.0), lambda total, s: total + F.log2(s["nodes"]))
+    return held.select("node", "n_shingles", typical.alias("typical"), F.explode(F.slice("shared", F.lit(1), places)).alias("s")).select(
+        "s.value", "node", "n_shingles", "typical")
 
 
 def _same_size(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def first_pairs(lists: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
-    """(a, b), a < b: each member of a list with the list's first one."""
-    first = lists.groupBy("value").agg(F.min(F.struct("node", "n_shingles")).alias("first"))
-    return (lists.join(first, "value").where(F.col("node") != F.col("first.node"))
-            .where(_same_size(F.col("n_shingles"), F.col("first.n_shingles"), percent))
-            .select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct())
+def with_hubs(lists: DataFrame) -> DataFrame:
+    """Each list's members with its length (`members`) and its most typical member (`hub`, `hub_shingles`)."""
+    hubs = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.max(F.struct("typical", "node", "n_shingles")).alias("hub"))
+    return lists.drop("typical").join(hubs.select("value", "members", F.col("hub.node").alias("hub"),
+                                                  F.col("hub.n_shingles").alias("hub_shingles")), "value")
+
+
+def pairs_with_hubs(lists: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
+    """(a, b), a < b: each member of a list with the list's hub."""
+    return (lists.where("node <> hub").where(_same_size(F.col("n_shingles"), F.col("hub_shingles"), percent))
+            .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
 
 
-def pairs_between_groups(lists: DataFrame, groups: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
-    """(a, b), a < b: members of one list that are in different groups so far."""
-    named = stage(lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped_lists")
-    sizes = named.groupBy("value", "component").agg(F.count(F.lit(1)).alias("members"))
-    mixed = sizes.groupBy("value").agg(F.max(F.struct("members", "component")).alias("most"),
-                                       F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    others = named.join(mixed.select("value", F.col("most.component").alias("largest")), "value").where("component <> largest")
-    x, y = others.drop("largest").alias("x"), named.alias("y")
-    return (x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.component") != F.col("y.component"))
+def pairs_in_short_lists(lists: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
+    """(a, b), a < b: members of one short list that are in different groups so far."""
+    short = lists.where(F.col("members") <= SHORT_LIST).select("value", "node", "n_shingles", "component")
+    x, y = short.alias("x"), short.alias("y")
+    return (x.join(y, (F.col("x.value") == F.col("y.value")) & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.component") != F.col("y.component"))
                    & _same_size(F.col("x.n_shingles"), F.col("y.n_shingles"), percent))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+
+
+def links_in_long_lists(lists: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
+    """(a, b): a link between any two groups so far that have members alike in one long list."""
+    crowds = stage(lists.where(F.col("members") > SHORT_LIST).select("hub", "node", "component").distinct(), "crowds")
+    groups = crowds.groupBy("hub", "component").agg(F.count(F.lit(1)).alias("nodes"))
+    groups = groups.groupBy("hub").agg(F.sum("nodes").alias("nodes"), F.max(F.struct("nodes", "component")).alias("most"))
+    groups = groups.where(F.col("nodes") > F.col("most.nodes")).select(
+        "hub", F.col("most.component").alias("largest"), F.ceil(F.col("nodes") / BLOCK_NODES).cast("int").alias("blocks"))
+    crowds = crowds.join(groups, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    crowds = stage(crowds.join(texts_of(crowds.select("node").distinct(), nodes, docs), "node"), "mixed_crowds")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    known = crowds.select("hub", "block", other.alias("other"), "node", "component", "text")
+    asked = crowds.where("component <> largest").select(
+        F.col("hub").alias("of"), other.alias("with"), F.col("block").alias("own"), F.col("node").alias("a"), F.col("component").alias("group"),
+        F.col("text").alias("asked"))
+
+    def compare(known: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(known) and len(asked):
+            sets = [word_pairs(text) for text in known["text"]]
+            sizes, values = np.array([len(s) for s in sets]), np.concatenate(sets)
+            values, places = np.unique(values, return_inverse=True)
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            names, groups = known["node"].to_numpy(), known["component"].to_numpy()
+            for a, group, text in zip(asked["a"], asked["group"], asked["asked"], strict=True):
+                own = word_pairs(text)
+                common = np.add.reduceat(np.isin(values, own, assume_unique=True)[places], starts, dtype=np.int64)
+                alike = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common)) & (groups != group))
+                found += [(a, names[alike[i]]) for i in np.unique(groups[alike], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return known.groupBy("hub", "block", "other").cogroup(asked.groupBy("of", "with", "own")).applyInPandas(compare, "a long, b long")
 
 
 def likely(pairs: DataFrame, nodes: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
@@ -132,12 +176,16 @@ def likely(pairs: DataFrame, nodes: DataFrame, percent: int = PERCENT_ALIKE) ->
     return both.where(shared >= least_shared(F.size(union), percent)).select("a", "b")
 
 
+def texts_of(needed: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(node, text) of the nodes needed: the text of one of the documents with that set."""
+    keyed = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    samples = nodes.join(needed, "node").select("node", F.coalesce("sample.doc_id", F.lit(0)).alias("id"), "sample.text_hash")
+    return samples.join(keyed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"])
+
+
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int = PERCENT_ALIKE) -> DataFrame:
     """The pairs whose whole sets are alike: 100 * common >= percent * all."""
-    keyed = docs.select(F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stage(nodes.join(needed, "node").select("node", F.coalesce("sample.doc_id", F.lit(0)).alias("id"), "sample.text_hash")
-                  .join(keyed, ["id", "text_hash"]).select("node", "text").dropDuplicates(["node"]), "texts_to_compare")
+    texts = stage(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs), "texts_to_compare")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, first = None, np.zeros(0)
@@ -168,12 +216,14 @@ def sketch_duplicate_groups(docs: DataFrame, percent: int = PERCENT_ALIKE) -> Da
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_hash")).alias("sample"),
         F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
-    lists = stage(postings(nodes, percent), "inverted_lists")
-    tried = stage(first_pairs(lists, percent), "first_pairs")
+    lists = stage(with_hubs(stage(postings(nodes, percent), "inverted_lists")), "lists_with_hubs")
+    tried = stage(pairs_with_hubs(lists, percent), "pairs_with_hubs")
     links = stage(confirmed(stage(likely(tried, nodes, percent), "likely_pairs"), nodes, docs, percent), "links")
-    rest = pairs_between_groups(lists, connected_components(links), percent).join(tried, ["a", "b"], "left_anti")
+    lists = lists.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lists = stage(lists, "grouped_lists")
+    rest = pairs_in_short_lists(lists, percent).join(tried, ["a", "b"], "left_anti")
     more = confirmed(stage(likely(rest, nodes, percent), "likely_pairs"), nodes, docs, percent)
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(links.unionByName(more).unionByName(links_in_long_lists(lists, nodes, docs, percent)))
     named = nodes.select("set_hash", "node", "first_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

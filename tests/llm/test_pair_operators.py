@@ -39,7 +39,10 @@ def copies():
     return [(i, t, "x", 1) for i, t in enumerate(texts)] + [(None, texts[0], "x", 1), (None, "nobody's own words", None, 1), (3, texts[3], "x", 1)]
 
 
-def test_groups_of_near_copies_match_a_comparison_of_all_pairs(spark, copies):
+@pytest.mark.parametrize("short", [32, 3])
+def test_groups_of_near_copies_match_a_comparison_of_all_pairs(spark, copies, monkeypatch, short):
+    monkeypatch.setattr(sketch_duplicates, "SHORT_LIST", short)
+    monkeypatch.setattr(sketch_duplicates, "BLOCK_NODES", 15)
     sets = {}
     for i, text, *_ in copies:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -57,14 +60,6 @@ def test_groups_of_near_copies_match_a_comparison_of_all_pairs(spark, copies):
     assert sketch_duplicates.sketch_duplicate_groups(docs.limit(0)).count() == 0
 
 
-def test_pairs_between_groups_leave_out_the_largest_groups_own(spark):
-    # ten nodes under one value: 0 to 6 are one group already, 7 and 8 another
-    lists = spark.createDataFrame([(1, n, 100) for n in range(10)], "value long, node long, n_shingles long")
-    groups = spark.createDataFrame([(n, 0) for n in range(7)] + [(7, 7), (8, 7)], "node long, component long")
-    got = {(r.a, r.b) for r in sketch_duplicates.pairs_between_groups(lists, groups).collect()}
-    assert got == {(a, b) for a in range(7) for b in (7, 8, 9)} | {(7, 9), (8, 9)}
-
-
 def one_letter_apart(a, b):
     if len(a) > len(b):
         a, b = b, a
