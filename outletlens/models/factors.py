@@ -108,6 +108,32 @@ def negative_factor_days(attribution: DataFrame, critical: DataFrame, min_share:
         F.when(F.col("loss") != 0, mag / F.col("loss") * 100).alias("contribution_pct"))
 
 
+#: Words that name one cause wherever they stand in a feature's name; the first one found counts.
+CAUSE_WORDS = ("preparation_time", "accepting_time", "delivery_time", "ads_spend", "roas", "impressions", "offline_minutes", "rating")
+
+
+def feature_cause(feature: Column) -> Column:
+    """The cause that a feature measures: its lags and means are the days before, its channels are one."""
+    earlier = r"^(.*?)_(lag_\d+|rolling_mean_7)$"
+    cause = F.when(feature.rlike(earlier), F.concat(F.regexp_extract(feature, earlier, 1), F.lit("_previous_days")))
+    for word in CAUSE_WORDS:
+        cause = cause.when(feature.contains(word), F.lit(word))
+    return cause.otherwise(feature)
+
+
+def critical_day_causes(attribution: DataFrame, critical: DataFrame) -> DataFrame:
+    """Each critical day's causes with their exact share of its loss, the worst first.
+
+    A cause adds up all of its features, so that a factor measured on several days or channels counts once.
+    """
+    causes = (attribution.where(~_is_excluded(F.col("feature"))).withColumn("cause", feature_cause(F.col("feature")))
+              .groupBy("outlet_id", "stat_date", "cause").agg(F.sum("phi").alias("phi")))
+    loss = F.when(F.col("loss") != 0, F.col("loss"))
+    rank = F.row_number().over(Window.partitionBy("outlet_id", "stat_date").orderBy("phi", "cause"))
+    return causes.join(critical.select("outlet_id", "stat_date", "loss"), ["outlet_id", "stat_date"]).select(
+        "outlet_id", "stat_date", "cause", "phi", (-F.col("phi") / loss * 100).alias("loss_share_pct"), rank.alias("rank"))
+
+
 def recovery_potential(negative: DataFrame, critical: DataFrame, top: int = 3) -> DataFrame:
     n = negative.where((F.col("sign") == "negative") & (F.col("rank") <= top))
     f = F.col("feature")

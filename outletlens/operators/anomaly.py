@@ -144,3 +144,28 @@ def approx_sales_quantiles(daily: DataFrame, accuracy: int = 10000, share: float
     return agg.select("outlet_id", "days", F.col("_q")[0].cast("bigint").alias("p10"),
                       F.col("_q")[1].cast("bigint").alias("p50"), F.col("_q")[2].cast("bigint").alias("p90"),
                       (F.lit(share) * F.col("_q")[1]).alias("critical_threshold"))
+
+
+#: Change of sales in percent that each fixed holiday brings, from .. to, by month and day.
+EXPECTED_HOLIDAY_EFFECTS = {
+    "muslim": {"04-01": (-50, -30), "06-07": (-35, -20), "07-07": (-20, -10), "09-15": (-25, -15)},
+    "balinese": {"03-31": (-100, -80), "05-29": (-30, -20), "06-08": (-25, -15), "09-25": (-30, -20), "10-05": (-25, -15)},
+    "indonesian": {"08-17": (-25, -15), "06-01": (-15, -10), "04-21": (-5, 0)},
+    "international": {"01-01": (15, 25), "12-25": (-5, 10), "02-14": (10, 20), "05-01": (5, 15)},
+}
+
+
+def holiday_effect_check(daily: DataFrame) -> DataFrame:
+    """Sales of each outlet on each fixed holiday against its other days, and whether the change is as expected."""
+    expected = [(day, kind, *bounds) for kind, days in EXPECTED_HOLIDAY_EFFECTS.items() for day, bounds in days.items()]
+    expected = daily.sparkSession.createDataFrame(expected, "month_day string, holiday_type string, expected_low int, expected_high int")
+    rows = daily.select("outlet_id", "stat_date", "total_sales", F.date_format("stat_date", "MM-dd").alias("month_day")).join(
+        F.broadcast(expected), "month_day", "left")
+    normal = rows.where("holiday_type IS NULL").groupBy("outlet_id").agg(F.avg("total_sales").alias("normal_sales"))
+    rows = rows.where("holiday_type IS NOT NULL").join(normal, "outlet_id", "left")
+    usual = F.when(F.col("normal_sales") != 0, F.col("normal_sales"))
+    rows = rows.withColumn("effect_pct", (F.col("total_sales") - usual) / usual * 100)
+    verdict = (F.when(F.col("effect_pct") < F.col("expected_low"), "below").when(F.col("effect_pct") > F.col("expected_high"), "above")
+               .when(F.col("effect_pct").isNotNull(), "within"))
+    return rows.select("outlet_id", "stat_date", "holiday_type", "expected_low", "expected_high", "total_sales", "normal_sales",
+                       "effect_pct", verdict.alias("verdict"))

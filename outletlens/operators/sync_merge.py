@@ -38,7 +38,8 @@ def winning_records(records: DataFrame) -> DataFrame:
     dated = records.where(F.col("day").isNotNull()).withColumnRenamed("day", "stat_date")
     rec = F.struct(*[F.col(m) for m in METRICS], F.col("batch_id"), F.col("fetched_at"))
     win = dated.groupBy(*KEY).agg(F.max_by(rec, F.struct("fetched_at", "batch_id")).alias("w"))
-    return win.select(*KEY, *[F.col(f"w.{m}").alias(f"r_{m}") for m in METRICS], F.col("w.batch_id").alias("batch_id"))
+    return win.select(*KEY, *[F.col(f"w.{m}").alias(f"r_{m}") for m in METRICS], F.col("w.batch_id").alias("batch_id"),
+                      F.col("w.fetched_at").alias("landed_at"))
 
 
 def _payload_value(metric: str) -> Column:
@@ -59,8 +60,12 @@ def record_payload(prefix: str = "r_") -> Column:
 
 
 def merge_plan(store: DataFrame, winners: DataFrame) -> DataFrame:
-    """Store ⟗ winners on the key with the action per key and the record's comparison result."""
-    s = store.select(*STORE_COLUMNS).withColumn("_in_store", F.lit(True))
+    """Store ⟗ winners on the key with the action per key and the record's comparison result.
+
+    A store with a column ``fetched_at`` keeps values that were fetched later than the landed ones.
+    """
+    known_at = F.col("fetched_at") if "fetched_at" in store.columns else F.lit(None)
+    s = store.select(*STORE_COLUMNS, known_at.cast("timestamp_ntz").alias("fetched_at")).withColumn("_in_store", F.lit(True))
     w = winners.withColumn("_landed", F.lit(True))
     j = s.join(w, KEY, "full_outer")
     differs = F.lit(False)
@@ -68,6 +73,7 @@ def merge_plan(store: DataFrame, winners: DataFrame) -> DataFrame:
         differs = differs | ~_payload_value(m).eqNullSafe(_record_value(m))
     action = (F.when(F.col("_in_store").isNull(), "insert")
               .when(F.col("_landed").isNull(), "kept")
+              .when(F.col("fetched_at") > F.col("landed_at"), "unchanged")
               .when(differs, "update").otherwise("unchanged"))
     return j.withColumn("action", action)
 
@@ -100,7 +106,8 @@ def apply_merge(plan: DataFrame, now: Column | None = None) -> DataFrame:
         pick(minutes("accepting_time"), "confirm_time_min").cast("double").alias("confirm_time_min"),
         pick(minutes("delivery_time"), "delivery_time_min").cast("double").alias("delivery_time_min"),
         pick(F.col("r_offline_rate").cast("double"), "offline_time_min").cast("double").alias("offline_time_min"),
-        pick(now, "updated_at").alias("updated_at"), "action")
+        pick(now, "updated_at").alias("updated_at"),
+        F.greatest("fetched_at", "landed_at").alias("fetched_at"), "action")
 
 
 SYNC_RESULT_COLUMNS = ["outlet_name", "source", "stat_date", "sales_idr", "orders_total", "ads_spend_idr",

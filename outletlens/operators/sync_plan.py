@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens import DEFAULT_AS_OF
@@ -38,3 +38,23 @@ def sync_chunk_ranges(outlets: DataFrame, stat_store: DataFrame, as_of: str = DE
     cs = F.date_add("_start", F.col("_i") * chunk_days)
     return plan.select("outlet_name", "source", (F.col("_i") + 1).cast("int").alias("chunk_no"),
                        cs.alias("chunk_start"), F.least(F.date_add(cs, chunk_days - 1), end_c).alias("chunk_end"))
+
+
+def sync_backfill_plan(outlets: DataFrame, stored_days: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Request windows for the days that active outlets lack between stored ones.
+
+    The watermark only looks forward, so these days would never be fetched again. ``stored_days`` has outlet_name,
+    source and stat_date. Each run of missing days is cut into windows of ``chunk_days`` from its first day on.
+    """
+    active = outlets.where(F.coalesce(F.col("is_active"), F.lit(True))).select("outlet_name").distinct()
+    days = (stored_days.where(F.col("source").isin(*SOURCES)).select("outlet_name", "source", "stat_date").distinct()
+            .join(active, "outlet_name", "left_semi"))
+    order = Window.partitionBy("outlet_name", "source").orderBy("stat_date")  # at most one row a day
+    runs = days.select("outlet_name", "source", F.date_add("stat_date", 1).alias("_first"),
+                       F.date_sub(F.lead("stat_date").over(order), 1).alias("_last")).where("_last >= _first")
+    starts = F.sequence("_first", "_last", F.expr(f"interval {chunk_days} days"))
+    windows = runs.select("outlet_name", "source", "_last", F.explode(starts).alias("window_start")).withColumn(
+        "window_end", F.least(F.date_add("window_start", chunk_days - 1), F.col("_last")))
+    number = F.row_number().over(Window.partitionBy("outlet_name", "source").orderBy("window_start"))
+    return windows.select("outlet_name", "source", number.alias("window_no"), "window_start", "window_end",
+                          (F.datediff("window_end", "window_start") + 1).alias("days"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outletlens import DEFAULT_END, DEFAULT_START
+from outletlens import DEFAULT_CUTOFF, DEFAULT_END, DEFAULT_START
 from outletlens.operators import anomaly
+from outletlens.operators.forecast import sales_forecast
 from outletlens.sources import calendars
 from outletlens.sources.orders import daily_order_rollup
 from outletlens.sources.tables import read_table
@@ -52,6 +55,17 @@ def holiday_effect_job(spark, base_dir: str, start: str = DEFAULT_START, end: st
     return anomaly.holiday_effect(daily_context(spark, base_dir, start, end))
 
 
+def holiday_effect_check_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    return anomaly.holiday_effect_check(daily_rows(spark, base_dir, start, end))
+
+
+def sales_forecast_job(spark, base_dir: str, cutoff: str = DEFAULT_CUTOFF, horizon: int = 30) -> DataFrame:
+    """Sales to expect per outlet for the days after the cutoff, beside what was sold since."""
+    last = (dt.date.fromisoformat(cutoff) + dt.timedelta(days=horizon)).isoformat()
+    holidays = calendars.holiday_calendar(read_table(spark, base_dir, "holiday_sources"), DEFAULT_START, last)
+    return sales_forecast(daily_rows(spark, base_dir, None, last), holidays, cutoff, horizon)
+
+
 def rain_effect_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     return anomaly.rain_effect(daily_context(spark, base_dir, start, end))
 

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 
-from outletlens import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START
+from outletlens import DEFAULT_AS_OF, DEFAULT_CUTOFF, DEFAULT_END, DEFAULT_START
 from outletlens.operators import kpi, marts, quality, sync_plan
 from outletlens.plans.tables_io import write_by_month
 from outletlens.session import run_dir
@@ -84,7 +84,7 @@ def kpi_panel_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = D
     return kpi.kpi_panel(daily_facts_mart_job(spark, base_dir), start, end)
 
 
-def kpi_delta_job(spark, base_dir: str, preset: str = "last_7_days", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def kpi_delta_job(spark, base_dir: str, preset: str = "last_7_days", as_of: str = DEFAULT_CUTOFF) -> DataFrame:
     return kpi.kpi_delta(daily_facts_mart_job(spark, base_dir), preset, as_of)
 
 

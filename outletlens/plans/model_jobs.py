@@ -16,7 +16,7 @@ from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.preprocess import feature_columns, feature_preprocess
 from outletlens.models.split import ordered_split
 from outletlens.models.training import background_sample, input_fingerprint, stored_dataset, train_or_load
-from outletlens.session import work_dir
+from outletlens.session import read_if_exists, work_dir
 from outletlens.operators.anomaly import critical_days
 from outletlens.plans.dataset_jobs import dataset_build
 from outletlens.sources.tables import read_table
@@ -33,12 +33,9 @@ def _dataset(spark, base_dir):
     """The daily dataset, built once per input content and read back from the shared folder after that."""
     key = input_fingerprint(spark, base_dir, DATASET_INPUTS, [DEFAULT_START, DEFAULT_END, DATASET_VERSION])
     path = f"{work_dir(spark)}/datasets/in-{key}"
-    try:
-        spark.read.text(f"{path}/_SUCCESS")  # written last: its presence means the table is complete
-        return spark.read.parquet(path)
-    except Exception:
-        pass
-    dataset_build(spark, base_dir).write.mode("overwrite").parquet(path)
+    # the completion mark is written last; without it a build was stopped and is repeated
+    if read_if_exists(spark, f"{path}/_SUCCESS", fmt="text") is None:
+        dataset_build(spark, base_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -115,10 +112,8 @@ def attribution_table(spark, base_dir: str) -> DataFrame:
     """The attribution of every critical day, computed once per dataset and stored with the models."""
     bundle, dataset = _stored(spark, base_dir)
     path = f"{bundle.root}/attribution_exact"
-    try:
+    if read_if_exists(spark, f"{path}/_SUCCESS", fmt="text") is not None:
         return spark.read.parquet(path)
-    except Exception:
-        pass
     crit = critical_days(dataset).select("outlet_id", "stat_date")
     rows = dataset.join(crit, ["outlet_id", "stat_date"], "left_semi")
     background = spark.read.parquet(f"{bundle.root}/background")
@@ -150,6 +145,10 @@ def negative_factor_days_job(spark, base_dir: str) -> DataFrame:
     return factors.negative_factor_days(attribution_table(spark, base_dir), critical_days(_stored(spark, base_dir)[1]))
 
 
+def critical_day_causes_job(spark, base_dir: str) -> DataFrame:
+    return factors.critical_day_causes(attribution_table(spark, base_dir), critical_days(_stored(spark, base_dir)[1]))
+
+
 def recovery_potential_job(spark, base_dir: str) -> DataFrame:
     crit = critical_days(_stored(spark, base_dir)[1])
     return factors.recovery_potential(factors.negative_factor_days(attribution_table(spark, base_dir), crit), crit)

@@ -2,14 +2,11 @@
 
 A merge of landed chunks touches a few recent months; only those partitions are recomputed and
 replaced (dynamic partition overwrite from a staged copy, never reading and overwriting the same files
-in one job). Because the merge is idempotent, a run that stops after replacing some months and before
-recording its batches is simply repeated: already applied records compare unchanged.
+in one job).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ class MonthStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/table"
-        self.staging = f"{root.rstrip('/')}/staging"
 
     def read(self) -> DataFrame | None:
         return read_if_exists(self.spark, self.path)
@@ -30,7 +26,7 @@ class MonthStore:
         """Create the table from ``rows`` if it does not exist yet; returns the table."""
         current = self.read()
         if current is None:
-            rows.withColumn("ym", year_month("stat_date")).write.mode("overwrite").partitionBy("ym").parquet(self.path)
+            self.load(rows)
             current = self.read()
         return current
 
@@ -38,15 +34,18 @@ class MonthStore:
         """Add rows whose keys the table lacks (new files only; existing files are not rewritten)."""
         rows.withColumn("ym", year_month("stat_date")).write.mode("append").partitionBy("ym").parquet(self.path)
 
-    def replace_months(self, rows: DataFrame) -> list[str]:
-        """Replace the months present in ``rows`` (which hold every row of those months)."""
-        stage = f"{self.staging}/{uuid.uuid4().hex[:12]}"
-        rows.withColumn("ym", year_month("stat_date")).write.mode("overwrite").partitionBy("ym").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        months = [r.ym for r in staged.select("ym").distinct().collect()]  # a handful of months per merge
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ym")
-         .parquet(self.path))
-        return months
+    def load(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the table; a load that was stopped can be repeated."""
+        rows.withColumn("ym", year_month("stat_date")).write.mode("overwrite").partitionBy("ym").parquet(self.path)
+
+    def stage(self, rows: DataFrame, path: str) -> None:
+        """Write rows that hold some months whole, as ``replace`` takes them."""
+        rows.withColumn("ym", year_month("stat_date")).write.partitionBy("ym").parquet(path)
+
+    def replace(self, staged: str) -> None:
+        """Replace the staged months; the staged copy stays, so that a stopped replacement can be repeated."""
+        (self.spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ym").parquet(self.path))
 
 
 def landed_months(records: DataFrame) -> list[str]:

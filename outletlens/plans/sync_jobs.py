@@ -1,28 +1,28 @@
 """Incremental sync of landed API chunks into the stat store, and the jobs around it.
 
-The batch sync keeps its own state under an output folder: the stat store and the roster as
-versioned tables, a log of committed batch ids (a restarted run skips committed chunks), the daily
-facts mart rebuilt only for changed months, and a job table that receives retrain signals.
+The batch sync keeps its state under an output folder (see ``sync_state``): the stat store by month, the roster in
+versions, the merged chunks, the daily facts of changed months and a job table that receives retrain signals.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outletlens.operators import marts, sync_merge
-from outletlens.plans.month_store import MonthStore, landed_months
+from outletlens.operators import marts, sync_merge, sync_plan
+from outletlens.operators.reconcile import legacy_store_reconcile
+from outletlens.plans.month_store import MonthStore
+from outletlens.plans.sync_state import RETRAIN_THRESHOLD, SyncState
 from outletlens.plans.tables_io import write_by_month
 from outletlens.plans.versioned import VersionedTable
-from outletlens.session import read_if_exists, run_dir
+from outletlens.session import run_dir
 from outletlens.sources import landed
-from outletlens.sources.legacy import collapse_gojek, collapse_grab
+from outletlens.sources.legacy import channel_stats_normalise, collapse_gojek, collapse_grab
 from outletlens.sources.tables import read_table
 
-RETRAIN_THRESHOLD = 30
-
 
 def payload_flatten_job(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed day records of all landed chunks; the per-batch skip counts are written beside them."""
@@ -32,56 +32,49 @@ def payload_flatten_job(spark, base_dir: str, out_dir: str | None = None) -> Dat
     return landed.payload_flatten(batches)
 
 
-def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
-                         threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
-    """Merge every uncommitted landed chunk into the store; returns the store with each key's action.
+def incremental_sync(spark, batches: DataFrame, store: DataFrame, outlets: DataFrame, out: str,
+                     threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
+    """Merge every landed chunk not merged yet into the state in ``out``; returns the store with each key's action.
 
-    Only the months that landed records fall in are recomputed and rewritten; other months are read as
-    they are and reported as 'kept'.
+    Only the months that landed records fall in are recomputed and rewritten; keys of other months are 'kept'. A run
+    that an earlier call left unfinished is finished first; if no newer chunks have landed, its actions are returned.
     """
-    out = out_dir or run_dir(spark, "incremental_sync")
-    store_t = MonthStore(spark, f"{out}/stat_store")
-    roster_t = VersionedTable(spark, f"{out}/outlets")
-    store = store_t.initialise(sync_merge.store_rows(read_table(spark, base_dir, "stat_store"))
-                               .withColumn("action", F.lit("kept")))
-    roster = roster_t.read() or read_table(spark, base_dir, "outlets").select("outlet_id", "outlet_name", "is_active")
+    state = SyncState(spark, out, store, outlets, threshold)
+    months = []
+    for run in state.unfinished():
+        months = state.apply(run, batches)
+    batches = batches.join(state.committed(), "batch_id", "left_anti")
+    if not months or not batches.isEmpty():
+        months = state.apply(f"{datetime.now():%Y%m%dT%H%M%S%f}", batches)
+    action = F.when(F.col("ym").isin(months), F.col("action")).otherwise(F.lit("kept"))
+    return state.store().withColumn("action", action).select(*sync_merge.SYNC_RESULT_COLUMNS)
 
-    batches = read_table(spark, base_dir, "sync_batches")
-    committed_path = f"{out}/committed_batches"
-    if committed := read_if_exists(spark, committed_path, "batch_id long"):
-        batches = batches.join(committed, "batch_id", "left_anti")
-    batches = batches.persist()
-    records = landed.landed_records(batches)
-    landed.skipped_counts(records).write.mode("append").parquet(f"{out}/skipped_per_batch")
-
-    months = landed_months(records)
-    touched = store.where(F.col("ym").isin(months)).select(*sync_merge.STORE_COLUMNS)
-    merged = sync_merge.merge_landed(touched, batches)
-    if months:
-        store_t.replace_months(merged)
-    result = store_t.read().withColumn(
-        "action", F.when(F.col("ym").isin(months), F.col("action")).otherwise(F.lit("kept")))
-
-    registered = sync_merge.outlet_auto_register(roster.select("outlet_id", "outlet_name", "is_active"),
-                                                 result, batches)
-    if registered.where("is_new").limit(1).count() > 0:
-        roster_t.write(registered.drop("is_new"), note="names from the merged store")
-
-    changed = result.where(F.col("ym").isin(months))
-    refresh = [r.ym for r in sync_merge.refresh_months(changed).select("ym").collect()]
-    if refresh:
-        facts = marts.daily_facts_mart(result.select(*sync_merge.STORE_COLUMNS), roster_t.read() or roster)
-        write_by_month(facts, f"{out}/daily_facts", months=refresh)
-    sync_merge.retrain_signal(changed, threshold).write.mode("append").parquet(f"{out}/ml_jobs")
-    batches.select("batch_id").write.mode("append").parquet(committed_path)
-    batches.unpersist()
-    return result.select(*sync_merge.SYNC_RESULT_COLUMNS)
+
+def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
+                         threshold: int = RETRAIN_THRESHOLD) -> DataFrame:
+    """Merge every uncommitted landed chunk into the stat store, with all that follows from it."""
+    return incremental_sync(spark, read_table(spark, base_dir, "sync_batches"), read_table(spark, base_dir, "stat_store"),
+                            read_table(spark, base_dir, "outlets"), out_dir or run_dir(spark, "incremental_sync"), threshold)
 
 
 def _merged(spark, base_dir):
     return sync_merge.merge_landed(read_table(spark, base_dir, "stat_store"), read_table(spark, base_dir, "sync_batches"))
 
 
+def sync_backfill_plan_job(spark, base_dir: str) -> DataFrame:
+    """Request windows for the days that no sync will have stored once all landed chunks are merged."""
+    landed_days = landed.landed_records(read_table(spark, base_dir, "sync_batches")).where("day IS NOT NULL").select(
+        "outlet_name", "source", F.col("day").alias("stat_date"))
+    stored = read_table(spark, base_dir, "stat_store").select(*sync_merge.KEY).unionByName(landed_days)
+    return sync_plan.sync_backfill_plan(read_table(spark, base_dir, "outlets"), stored)
+
+
+def legacy_store_reconcile_job(spark, base_dir: str) -> DataFrame:
+    """How far the legacy exports and the stat store agree, before the store replaces them."""
+    normalised = channel_stats_normalise(read_table(spark, base_dir, "grab_days"), read_table(spark, base_dir, "gojek_days"))
+    return legacy_store_reconcile(normalised, read_table(spark, base_dir, "outlets"), read_table(spark, base_dir, "stat_store"))
+
+
 def upsert_change_counts_job(spark, base_dir: str) -> DataFrame:
     return sync_merge.upsert_change_counts(read_table(spark, base_dir, "stat_store"),
                                            read_table(spark, base_dir, "sync_batches"))

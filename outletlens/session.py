@@ -60,11 +60,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table at a path, or None if there is none yet. Any other fault is raised."""
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame | None:
+    """The table at a path, or None if there is none yet. Any other fault is raised."""
     reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return reader.parquet(path)
+        return reader.format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

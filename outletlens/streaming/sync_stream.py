@@ -1,11 +1,9 @@
 """Landed API chunks applied to the stat store as a stream of micro-batches.
 
-Each micro-batch is merged into the month-partitioned store exactly like the batch sync (newest fetch
-wins within the batch, hash-guarded update); only the months its records fall in are rewritten, and
-the micro-batch id is recorded last. A micro-batch that Spark replays after a failure finds its record
-and is skipped; one that stopped before recording re-merges to the same state, because applied records
-compare unchanged (so ``changes`` is not counted twice). Only the months a micro-batch touched are rebuilt in the daily facts
-mart, and a retrain job row is appended when a micro-batch changed enough rows.
+Each micro-batch is one run of the sync state (see ``plans.sync_state``): merged like a batch sync, with only the months
+its records fall in rewritten, the daily facts of changed months rebuilt, and a retrain job row if enough rows changed.
+The journal knows a micro-batch by its number. One that Spark replays after it was finished changes nothing, and one
+that was stopped half-way is finished from its plan, so ``changes`` counts every micro-batch once.
 """
 
 from __future__ import annotations
@@ -13,65 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.operators import marts, sync_merge
-from outletlens.plans.tables_io import write_by_month
-from outletlens.plans.month_store import MonthStore, landed_months
-from outletlens.session import read_if_exists, run_dir
-from outletlens.sources import landed
+from outletlens.plans.sync_state import SyncState
+from outletlens.session import run_dir
 from outletlens.sources.tables import SCHEMAS, read_table, table_glob
 
-RETRAIN_THRESHOLD = 30
 STREAM_RESULT_COLUMNS = ["outlet_name", "source", "stat_date", "sales_idr", "orders_total", "rating_avg",
                          "prep_time_min", "changes"]
 
 
-def _epoch_done(spark: SparkSession, out_dir: str, epoch: int) -> bool:
-    log = read_if_exists(spark, f"{out_dir}/applied_epochs", "epoch long")
-    return log is not None and log.where(F.col("epoch") == epoch).limit(1).count() > 0
-
-
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, out_dir: str, initial_store: DataFrame,
-                      outlets: DataFrame, threshold: int = RETRAIN_THRESHOLD) -> None:
-    if _epoch_done(spark, out_dir, epoch):
-        return
-    table = MonthStore(spark, f"{out_dir}/stat_store")
-    store = table.initialise(sync_merge.store_rows(initial_store).withColumn("action", F.lit("kept"))
-                             .withColumn("changes", F.lit(0)))
-    months = landed_months(landed.landed_records(batch))
-    if months:
-        touched = store.where(F.col("ym").isin(months))
-        merged = sync_merge.merge_landed(touched.select(*sync_merge.STORE_COLUMNS), batch)
-        changed = F.col("action").isin("insert", "update")
-        prev = touched.select(*sync_merge.KEY, F.col("changes").alias("_prev"))
-        state = (merged.join(prev, sync_merge.KEY, "left")
-                 .withColumn("changes", (F.coalesce("_prev", F.lit(0)) + F.when(changed, 1).otherwise(0)).cast("int"))
-                 .drop("_prev"))
-        table.replace_months(state)
-        current = table.read()
-        now_changed = current.where(F.col("ym").isin(months) & changed)
-        refresh = [r.ym for r in sync_merge.refresh_months(now_changed).select("ym").collect()]
-        if refresh:
-            facts = marts.daily_facts_mart(current.select(*sync_merge.STORE_COLUMNS), outlets)
-            write_by_month(facts, f"{out_dir}/daily_facts", months=refresh)
-        sync_merge.retrain_signal(now_changed, threshold).write.mode("append").parquet(f"{out_dir}/ml_jobs")
-    spark.createDataFrame([(epoch,)], "epoch long").write.mode("append").parquet(f"{out_dir}/applied_epochs")
-
-
 def run_sync_stream(spark: SparkSession, landing: str, initial_store: DataFrame, outlets: DataFrame, out_dir: str,
                     max_files_per_trigger: int = 1) -> DataFrame:
     """Apply every landed file not yet processed (restartable) and return the final store."""
     stream = (spark.readStream.schema(SCHEMAS["sync_batches"]).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
+    state = SyncState(spark, out_dir, initial_store, outlets)
     query = (stream.writeStream
              .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(lambda b, e: apply_micro_batch(spark, b, e, out_dir, initial_store, outlets))
+             .foreachBatch(lambda batch, number: state.apply(f"batch-{number:09d}", batch) and None)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    final = MonthStore(spark, f"{out_dir}/stat_store").read()
-    if final is None:
-        final = sync_merge.store_rows(initial_store).withColumn("changes", F.lit(0))
-    return final.select(*[F.col(c).cast("double") if c in ("rating_avg", "prep_time_min") else F.col(c)
+    return state.store().select(*[F.col(c).cast("double") if c in ("rating_avg", "prep_time_min") else F.col(c)
                           for c in STREAM_RESULT_COLUMNS])
 
 
