@@ -106,7 +106,10 @@ def exec_channel_summary(g: DataFrame, j: DataFrame, fakes: DataFrame) -> DataFr
                                 / (F.col("_og") + F.col("_oj")))
                          .otherwise(F.coalesce("_rg", "_rj")))
              .withColumn("platform", F.lit("total"))
-             .drop("_rg", "_rj", "_og", "_oj"))
+             .drop("_rg", "_rj", "_og", "_oj", "fake_orders"))
+    # a channel without rows still has its tallied fakes
+    fakes = fakes.groupBy("outlet_id").agg(F.sum("fake_orders").alias("fake_orders"))
+    total = total.join(fakes, "outlet_id", "left").withColumn("fake_orders", F.coalesce("fake_orders", F.lit(0)).cast("bigint"))
     out = ch.select("outlet_id", "platform", *sum_cols, "rating_avg").unionByName(total)
     return out.select("outlet_id", "platform", "sales", "orders", "cancelled_orders", "lost_orders", "fake_orders",
                       "successful_orders", div("sales", "successful_orders").alias("aov"), "rating_avg",

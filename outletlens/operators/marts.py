@@ -10,7 +10,9 @@ row per calendar day, so no window partition grows with order volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens.functions.scalars import digits_clock_minutes, try_double
@@ -105,3 +107,21 @@ def mart_dataset(facts: DataFrame, weather_days: DataFrame) -> DataFrame:
         *[F.lag("total_orders", n).over(w).alias(f"orders_lag_{n}") for n in (1, 3, 7)],
         F.avg("total_sales").over(roll).alias("total_sales_rolling_7d"),
         F.avg("total_orders").over(roll).alias("orders_rolling_7d"))
+
+
+#: Rows that the lags and means of a dataset row look back on.
+LOOK_BACK = 7
+
+
+def in_months(months: list[str], date_col: str = "stat_date") -> Column:
+    """Whether the day lies in one of the months ('yyyy-MM'), as ranges that skip files and row groups."""
+    first = [F.to_date(F.lit(f"{month}-01")) for month in months]
+    return reduce(Column.__or__, [F.col(date_col).between(day, F.last_day(day)) for day in first], F.lit(False))
+
+
+def dependent_months(facts: DataFrame, months: list[str]) -> DataFrame:
+    """(ym) of the changed months and of those with dataset rows that look back on them."""
+    later = facts.where(F.col("stat_date") >= F.to_date(F.lit(f"{min(months)}-01"))).select("outlet_name", "stat_date")
+    look_back = Window.partitionBy("outlet_name").orderBy("stat_date").rowsBetween(-LOOK_BACK, 0)
+    touched = later.withColumn("touched", F.max(in_months(months)).over(look_back)).where("touched")
+    return touched.select(F.date_format("stat_date", "yyyy-MM").alias("ym")).distinct()

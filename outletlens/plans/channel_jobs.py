@@ -74,14 +74,13 @@ _GOJEK_COLS = ["sales", "orders", "accepted_orders", "cancelled_orders", "lost_o
 
 def _tie_sql(cols):
     filled = " + ".join(f"(CASE WHEN {c} IS NULL THEN 0 ELSE 1 END)" for c in cols)
-    return f"({filled}) DESC, " + ", ".join(f"{c} ASC NULLS LAST" for c in cols)
+    return f"({filled}) DESC, " + ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
 
 
 LEGACY_CTE = f"""
 g AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY outlet_id, stat_date
-                                     ORDER BY created_at DESC NULLS LAST, sales DESC NULLS LAST, orders DESC NULLS LAST,
-                                              {_tie_sql(_GRAB_COLS)}) AS rn
+                                     ORDER BY created_at DESC NULLS LAST, {_tie_sql(_GRAB_COLS)}) AS rn
         FROM grab_days WHERE stat_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30') WHERE rn = 1),
 j AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY outlet_id, stat_date
@@ -356,7 +355,7 @@ cf AS (SELECT c.*, COALESCE(fk.fake_orders, 0) fake,
          greatest(orders - canc - lost - COALESCE(fk.fake_orders, 0), 0) succ
        FROM c LEFT JOIN fk USING (outlet_id, platform)),
 tot AS (SELECT outlet_id, 'total' platform, SUM(sales) sales, SUM(orders) orders, SUM(canc) canc, SUM(lost) lost,
-          SUM(sp) sp, SUM(sa) sa, SUM(fake) fake, SUM(succ) succ,
+          SUM(sp) sp, SUM(sa) sa, COALESCE((SELECT SUM(fake_orders) FROM fk WHERE fk.outlet_id = cf.outlet_id), 0) fake, SUM(succ) succ,
           MAX(CASE WHEN platform='grab' THEN r END) rg, MAX(CASE WHEN platform='gojek' THEN r END) rj,
           SUM(CASE WHEN platform='grab' THEN orders END) og, SUM(CASE WHEN platform='gojek' THEN orders END) oj
         FROM cf GROUP BY 1),

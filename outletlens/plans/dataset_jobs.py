@@ -139,7 +139,7 @@ FROM d WINDOW w AS (PARTITION BY outlet_id ORDER BY stat_date)
 _LEGACY_ALL = """
 g AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY outlet_id, stat_date
-                                     ORDER BY created_at DESC NULLS LAST, sales DESC NULLS LAST, orders DESC NULLS LAST, {gt}) AS rn
+                                     ORDER BY created_at DESC NULLS LAST, {gt}) AS rn
         FROM grab_days) WHERE rn = 1),
 j AS (SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY outlet_id, stat_date

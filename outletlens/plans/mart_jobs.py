@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from outletlens import DEFAULT_AS_OF, DEFAULT_CUTOFF, DEFAULT_END, DEFAULT_START
 from outletlens.operators import kpi, marts, quality, sync_plan
 from outletlens.plans.tables_io import write_by_month
-from outletlens.session import run_dir
+from outletlens.session import read_if_exists, run_dir
 from outletlens.sources.tables import read_table
 
 
@@ -32,20 +32,23 @@ def daily_facts_mart_job(spark, base_dir: str) -> DataFrame:
 def mart_build_job(spark, base_dir: str, out_dir: str | None = None, months: list[str] | None = None) -> DataFrame:
     """Rebuild the facts mart and the daily dataset, write both by month and log the build.
 
-    With ``months`` only those months are rewritten; other months of an existing table stay. Lags and
-    rolling means are still computed over the whole history, so rebuilt months see their earlier rows.
+    With ``months`` only those months of the facts are read and rewritten. In the dataset, later months with rows that
+    look back on them are rewritten too. Where no mart has been built yet, all months are.
     """
     out = out_dir or run_dir(spark, "mart_build")
     store, outlets = _store(spark, base_dir)
-    facts = marts.daily_facts_mart(store, outlets)
     facts_path, data_path = f"{out}/daily_facts", f"{out}/ml_dataset"
+    if read_if_exists(spark, data_path) is None:
+        months = None
+    facts = marts.daily_facts_mart(store if months is None else store.where(marts.in_months(months)), outlets)
     n_facts = write_by_month(facts, facts_path, months=months)
     facts_written = spark.read.parquet(facts_path).select(*facts.columns)
     dataset = marts.mart_dataset(facts_written, read_table(spark, base_dir, "weather_days"))
-    n_rows = write_by_month(dataset, data_path, months=months)
+    followers = months and [r.ym for r in marts.dependent_months(facts_written, months).collect()]
+    n_rows = write_by_month(dataset, data_path, months=followers)
     log = spark.createDataFrame(
         [(_dt.datetime.now(), "daily_facts", n_facts, ",".join(months or [])),
-         (_dt.datetime.now(), "ml_dataset", n_rows, ",".join(months or []))],
+         (_dt.datetime.now(), "ml_dataset", n_rows, ",".join(sorted(followers or [])))],
         "built_at timestamp, table_name string, row_count bigint, months string")
     log.write.mode("append").parquet(f"{out}/build_log")
     return spark.read.parquet(data_path).select(*dataset.columns)

@@ -1,8 +1,8 @@
 """Legacy per-channel daily exports (grab_days, gojek_days): repeat collapse and the typed long table.
 
 A grab outlet-day seen more than once keeps the latest ``created_at``; a gojek one keeps the largest
-sales, then orders; a row that ties on those keys but lacks values the other has loses. Collapsing is a window over (outlet_id, stat_date): each key holds a handful of
-rows, so no partition grows with an outlet's size.
+sales, then orders. Collapsing is a window over (outlet_id, stat_date): each key holds a handful of rows, so no partition
+grows with an outlet's size.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from outletlens.functions.scalars import clock_minutes, div, json_wait_minutes
 
 def _keep_first(df: DataFrame, order: list) -> DataFrame:
     """Keep one row per (outlet_id, stat_date) by ``order``; remaining ties go to the more complete row
-    (more non-null fields), then to the smaller values column by column, so the pick never depends on
-    file or partition order."""
+    (more non-null fields), then to the smaller values column by column, null being the smallest, so the pick never
+    depends on file or partition order."""
     filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in df.columns)
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("outlet_id", "stat_date")]
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in ("outlet_id", "stat_date")]
     w = Window.partitionBy("outlet_id", "stat_date").orderBy(*order, filled.desc(), *rest)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -34,8 +34,7 @@ def _between(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
 def collapse_grab(grab_days: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """One grab row per (outlet_id, stat_date): exact repeats once, else the latest created_at."""
     df = _between(grab_days, start, end)
-    return _keep_first(df, [F.col("created_at").desc_nulls_last(), F.col("sales").desc_nulls_last(),
-                            F.col("orders").desc_nulls_last()])
+    return _keep_first(df, [F.col("created_at").desc_nulls_last()])
 
 
 def collapse_gojek(gojek_days: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:

@@ -3,26 +3,29 @@
 The order log is read as a file stream with a declared schema (files in arrival order). Event time
 is ``ordered_at`` with a one-day watermark: repeated order ids are dropped within the watermark,
 fake orders are removed by a stream-static join with the fake-id list, and a one-day tumbling window
-per outlet is kept as streaming state. Each micro-batch's updated days are appended to a daily table;
-the current value of a day is its newest appended row. The checkpoint makes a stopped job resume
-where it left off.
+per outlet is kept as streaming state. A day leaves the state once no order of it can count any more: it is
+then closed and appended to a daily table, which holds each day once. The checkpoint makes a stopped job
+resume where it left off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outletlens.session import run_dir
-from outletlens.sources.orders import fake_ids, order_value
+from outletlens.session import read_if_exists, run_dir
+from outletlens.sources.orders import daily_order_rollup, fake_ids, order_value
 from outletlens.sources.tables import SCHEMAS, read_table, table_glob
 
 LATENESS = "1 day"
+DAILY = "outlet_id long, stat_date date, total_sales long, orders_count long"
 
 
 def daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: DataFrame,
                        max_files_per_trigger: int = 1) -> DataFrame:
-    """The streaming aggregate (update mode): one row per (outlet, day window) whenever it changes."""
+    """The streaming aggregate: one row per outlet and day."""
     orders = (spark.readStream.schema(SCHEMAS["order_log"]).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(order_source))
     # Watermarks need TIMESTAMP: the wall-clock fields are read as UTC, so one-day windows (aligned to the
@@ -41,32 +44,33 @@ def daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: Data
                  F.count("order_id").alias("orders_count"), F.min(F.to_date("ordered_at")).alias("stat_date")))
 
 
-def current_days(spark: SparkSession, daily_path: str) -> DataFrame:
-    """Newest value per (outlet, day) of the appended daily table."""
-    d = spark.read.parquet(daily_path)
-    w = Window.partitionBy("outlet_id", "stat_date").orderBy(F.col("batch_id").desc())
-    return (d.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("outlet_id", "stat_date", "total_sales", "orders_count"))
+def current_days(spark: SparkSession, daily_path: str, order_source: str, fake_orders: DataFrame) -> DataFrame:
+    """Closed days from the daily table, and the days after them, still open, straight from the orders."""
+    closed = read_if_exists(spark, daily_path, DAILY)
+    if closed is None:
+        closed = spark.createDataFrame([], DAILY)
+    last = closed.agg(F.max("stat_date").alias("last")).first()["last"]
+    orders = spark.read.schema(SCHEMAS["order_log"]).parquet(order_source)
+    first_open = (last + dt.timedelta(days=1)).isoformat() if last else None
+    return closed.unionByName(daily_order_rollup(orders, fake_orders, first_open, None).select(*closed.columns))
 
 
 def run_daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: DataFrame, out_dir: str,
                            max_files_per_trigger: int = 1) -> DataFrame:
-    """Process everything available (restartable through the checkpoint) and return the daily table."""
-    daily_path = f"{out_dir}/daily_facts"
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("outlet_id", "stat_date", "total_sales", "orders_count",
-                      F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").parquet(daily_path))
+    """Process everything available (restartable through the checkpoint) and return all days so far.
 
+    A day is appended to the daily table once, when its watermark has passed; the sink's own log keeps a repeated
+    micro-batch from adding it again.
+    """
+    daily_path = f"{out_dir}/daily_facts"
     query = (daily_facts_stream(spark, order_source, fake_orders, max_files_per_trigger)
-             .writeStream.outputMode("update")
+             .select("outlet_id", "stat_date", "total_sales", "orders_count")
+             .writeStream.outputMode("append").format("parquet").option("path", daily_path)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
-             .foreachBatch(append_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return current_days(spark, daily_path)
+    return current_days(spark, daily_path, order_source, fake_orders)
 
 
 def continuous_daily_facts_job(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:

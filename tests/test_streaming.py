@@ -24,6 +24,12 @@ def test_stream_totals_within_lateness_bounds(spark, sf_small, tmp_path):
             .select("outlet_id", F.to_date("ordered_at").alias("stat_date")).distinct())
     on_time = j.join(late, ["outlet_id", "stat_date"], "left_anti")
     assert on_time.where("s IS NULL OR s != total_sales OR n != orders_count").count() == 0
+    # the daily table holds every closed day once; only the feed's last days are still open
+    closed = spark.read.parquet(f"{out}/daily_facts")
+    last = closed.agg(F.max("stat_date")).first()[0]
+    assert closed.groupBy("outlet_id", "stat_date").count().where("count > 1").isEmpty()
+    assert 0 < got.where(F.col("stat_date") > F.lit(last)).select("stat_date").distinct().count() <= 3
     # a restart over the same landing folder adds nothing
     again = run_daily_facts_stream(spark, f"{landing}/part*/*.parquet", read_table(spark, sf_small, "suspect_orders"), out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+    assert spark.read.parquet(f"{out}/daily_facts").count() == closed.count()
