@@ -19,6 +19,13 @@ def fmt_idr(c) -> Column:
         F.concat(F.translate(F.format_number(F.round(v.cast("double"), 0), 0), ",", " "), F.lit(" IDR")))
 
 
+def fmt_idr_short(c) -> Column:
+    """1.2M IDR, 35K IDR or 900 IDR, or a dash for null."""
+    v = _c(c).cast("double")
+    return (F.when(v.isNull(), F.lit(DASH)).when(F.abs(v) >= 999_500, F.format_string("%.1fM IDR", v / 1e6))
+            .when(F.abs(v) >= 1000, F.format_string("%.0fK IDR", v / 1e3)).otherwise(F.format_string("%.0f IDR", v)))
+
+
 def fmt_num(c, digits: int = 0) -> Column:
     v = _c(c)
     return F.when(v.isNull(), F.lit(DASH)).otherwise(F.translate(F.format_number(v.cast("double"), digits), ",", " "))

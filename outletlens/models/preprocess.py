@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,26 @@ def feature_columns(dataset: DataFrame) -> tuple[list[str], list[str]]:
     return numeric, categorical
 
 
+#: Approximate quantiles are off by at most one rank in so many.
+ACCURACY = 10_000
+
+
+def exact_medians(values: DataFrame) -> DataFrame:
+    """(feature, fill_value): the exact median of each feature's values (feature, v), null if it has none.
+
+    Two approximate quantiles enclose the middle. Only the values between them are ranked one by one; all that lie below
+    are a single count. So no task holds more than a few in ACCURACY of a feature's values.
+    """
+    around = values.groupBy("feature").agg(
+        F.percentile_approx("v", [0.5 - 2 / ACCURACY, 0.5 + 2 / ACCURACY], ACCURACY).alias("around"), F.count("v").alias("n"))
+    lower = values.join(F.broadcast(around), "feature").where(F.col("v") <= F.col("around")[1])  # a row per feature
+    counts = lower.groupBy("feature", "n", F.when(F.col("v") >= F.col("around")[0], F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts.withColumn("upto", F.sum("rows").over(Window.partitionBy("feature").orderBy(F.asc_nulls_first("v"))))
+    at = lambda rank: F.min(F.when(F.col("upto") >= rank, F.col("v")))
+    medians = counts.groupBy("feature").agg(((at(F.ceil(F.col("n") / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2).alias("fill_value"))
+    return around.select("feature").join(medians, "feature", "left")
+
+
 def feature_preprocess(train: DataFrame) -> DataFrame:
     """One row per feature: kind, fill value (exact median), categories and the most frequent value.
 
@@ -30,7 +50,7 @@ def feature_preprocess(train: DataFrame) -> DataFrame:
     if numeric:
         long = train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v"))
                                                 for c in numeric])).alias("kv")).select("kv.*")
-        num = long.groupBy("feature").agg(F.median("v").alias("fill_value")).select(
+        num = exact_medians(long).select(
             "feature", F.lit("numeric").alias("kind"), "fill_value", F.lit(None).cast("array<string>").alias("categories"),
             F.lit(None).cast("string").alias("most_frequent"))
         rows.append(num)

@@ -2,8 +2,7 @@
 sales-drop questions with the outlet's numbers for that period.
 
 Outlet matching is a substring join keyed by name prefixes (see ``text_match``), never a cross product
-of questions and outlets. Answers join each question's outlet and period to the daily rows with an
-equi-join on outlet plus a date-range filter, so each question only meets its own outlet's days.
+of questions and outlets. Answers are worked out once per outlet and period, however many questions ask for them.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outletlens import DEFAULT_AS_OF
+from outletlens.functions.text import fmt_idr_short
 from outletlens.operators.text_match import contains_join
 
 # Words that mark a question about the recent past ("last", "latest").
@@ -31,6 +31,7 @@ ANALYSIS_WORDS = (
 )
 DEFAULT_YEAR = 2025
 RECENT_DAYS = 90
+BLAMED_CAUSES = 3
 
 
 def _any(q: Column, words) -> Column:
@@ -82,21 +83,25 @@ def question_intent(questions: DataFrame, outlets: DataFrame, as_of: str = DEFAU
                     "analysis_type"))
 
 
-def explain_drop(intent: DataFrame, dataset: DataFrame, share: float = 0.70) -> DataFrame:
+def explain_drop(intent: DataFrame, dataset: DataFrame, causes: DataFrame | None = None, share: float = 0.70) -> DataFrame:
     """Per question: the outlet's sales summary over the question's period, worst day, half-period trend,
-    holiday and rain effects, and a short answer text. Questions without outlet or period get no numbers."""
+    holiday and rain effects, and a short answer text. Questions without outlet or period get no numbers.
+
+    Questions about the same outlet and period share one calculation. ``causes`` (see ``critical_day_causes``) adds what
+    the sales model blames for the worst day.
+    """
     d = dataset.select("outlet_id", "stat_date", "total_sales", "orders_count", "is_holiday", "rain")
-    qi = intent.where(F.col("outlet_id").isNotNull() & F.col("period_start").isNotNull())
-    rows = (qi.join(d, "outlet_id")
-            .where(F.col("stat_date").between(F.col("period_start"), F.col("period_end"))))
-    w = Window.partitionBy("question_id")
-    wo = Window.partitionBy("question_id").orderBy("stat_date")
+    period = ["outlet_id", "period_start", "period_end"]
+    asked = intent.where(F.col("outlet_id").isNotNull() & F.col("period_start").isNotNull()).select(*period).distinct()
+    rows = asked.join(d, "outlet_id").where(F.col("stat_date").between(F.col("period_start"), F.col("period_end")))
+    w = Window.partitionBy(*period)
+    wo = w.orderBy("stat_date")
     x = F.col("total_sales")
     rows = (rows.withColumn("_med", F.median(x.cast("double")).over(w))
             .withColumn("_rn", F.row_number().over(wo)).withColumn("_n", F.count("*").over(w)))
     bad = x <= F.lit(share) * F.col("_med")
     first_half = F.col("_rn") <= F.floor(F.col("_n") / 2)
-    agg = rows.groupBy("question_id").agg(
+    agg = rows.groupBy(*period).agg(
         F.count("*").alias("days"), F.first("_med").alias("median_sales"), F.avg(x).alias("mean_sales"),
         F.min(x).alias("min_sales"), F.max(x).alias("max_sales"), F.count(F.when(bad, 1)).alias("bad_days"),
         F.min_by(F.struct("stat_date", "total_sales", "orders_count", "rain", "is_holiday"),
@@ -109,29 +114,35 @@ def explain_drop(intent: DataFrame, dataset: DataFrame, share: float = 0.70) ->
     def change(a, b):
         return F.when(F.col(b).isNull() | (F.col(b) <= 0), F.lit(0.0)).otherwise((F.col(a) - F.col(b)) / F.col(b) * 100)
 
-    out = (intent.join(agg, "question_id", "left")
+    out = (intent.join(agg, period, "left")
            .withColumn("trend_pct", change("second_avg", "first_avg"))
            .withColumn("holiday_effect_pct", change("holiday_avg", "normal_avg"))
            .withColumn("rain_effect_pct", change("rainy_avg", "dry_avg"))
            .withColumn("worst_date", F.col("worst.stat_date"))
            .withColumn("worst_sales", F.col("worst.total_sales"))
            .withColumn("worst_loss", F.col("median_sales") - F.col("worst.total_sales")))
+    blamed = F.lit(None).cast("string")
+    if causes is not None:
+        worst = causes.where((F.col("rank") <= BLAMED_CAUSES) & (F.col("phi") < 0)).groupBy(
+            "outlet_id", F.col("stat_date").alias("worst_date")).agg(F.sort_array(F.collect_list(F.struct("rank", "cause"))).alias("blamed"))
+        out = out.join(worst, ["outlet_id", "worst_date"], "left")
+        blamed = F.array_join(F.transform("blamed", lambda c: F.replace(c["cause"], F.lit("_"), F.lit(" "))), ", ")
     trend = (F.when(F.col("trend_pct") < -10, "sales are falling").when(F.col("trend_pct") > 10, "sales are rising")
              .otherwise("sales are stable"))
-    causes = F.concat_ws("; ",
+    reasons = F.concat_ws("; ", F.concat(F.lit("on the worst day, above all "), blamed),
                          F.when(F.col("worst.rain") >= 10, F.lit("heavy rain on the worst day")),
                          F.when(F.col("worst.is_holiday") == 1, F.lit("the worst day was a holiday")),
                          F.when(F.col("rain_effect_pct") < -10, F.lit("rainy days sell less")),
                          F.when(F.col("holiday_effect_pct") < -15, F.lit("holidays sell less")))
     answer = F.when(F.col("days").isNull(), F.lit("No sales data for this outlet and period.")).otherwise(
-        F.format_string("%s, %s..%s: median %,.0f IDR per day over %d days, %d bad days; worst day %s (%,d IDR, "
-                        "%,.0f below median); %s (%.1f%%). Causes: %s.",
+        F.format_string("%s, %s..%s: median %s per day over %d days, %d bad days; worst day %s (%s, "
+                        "%s below median); %s (%.1f%%). Causes: %s.",
                         F.col("outlet_name"), F.col("period_start").cast("string"), F.col("period_end").cast("string"),
-                        F.col("median_sales"), F.col("days"), F.col("bad_days"),
+                        fmt_idr_short("median_sales"), F.col("days"), F.col("bad_days"),
                         F.coalesce(F.col("worst_date").cast("string"), F.lit("none")),
-                        F.coalesce(F.col("worst_sales"), F.lit(0)), F.coalesce(F.col("worst_loss"), F.lit(0.0)),
+                        fmt_idr_short("worst_sales"), fmt_idr_short("worst_loss"),
                         trend, F.col("trend_pct"),
-                        F.when(causes == "", F.lit("none found")).otherwise(causes)))
+                        F.when(reasons == "", F.lit("none found")).otherwise(reasons)))
     return out.select("question_id", "outlet_id", "outlet_name", "period_start", "period_end", "analysis_type",
                       F.coalesce("days", F.lit(0)).alias("days"), "median_sales", "mean_sales", "min_sales",
                       "max_sales", F.coalesce("bad_days", F.lit(0)).alias("bad_days"), "worst_date", "worst_sales",

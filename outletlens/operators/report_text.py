@@ -216,29 +216,3 @@ def recommendation_lines(outlets: DataFrame, top_k: DataFrame, categories: DataF
     # a fixed-size block (≤ k + 5 + 5 lines) attached to every outlet
     return outlets.select("outlet_id").crossJoin(F.broadcast(glob)).select(
         "outlet_id", F.lit(section).alias("section"), "ord", "line")
-
-
-def report_text_metrics(reports: DataFrame, max_critical_pct: float = 50.0,
-                        min_block_coverage: float = 80.0, min_chars: int = 3000, max_chars: int = 50000) -> DataFrame:
-    """Numbers read back from rendered reports (critical-days section) and checks against limits."""
-    sec = F.regexp_extract("report_text", r"(?s)(8\. 🚨 CRITICAL DAYS.*?)(?=\n9\. |$)", 1)
-    n = F.regexp_extract(sec, r"Critical days found: (\d+) of (\d+)", 1)
-    m = F.regexp_extract(sec, r"Critical days found: (\d+) of (\d+)", 2)
-
-    def money(pattern):
-        return F.regexp_replace(F.regexp_extract(sec, pattern, 1), " ", "").try_cast("double")
-    found = F.size(F.filter(F.array(*[F.lit(b) for b in CRITICAL_BLOCKS]), lambda b: F.instr(sec, b) > 0))
-    d = reports.select(
-        "outlet_id", F.length("report_text").alias("report_chars"), (sec != "").alias("has_critical_section"),
-        F.when(n != "", n.cast("int")).alias("critical_days"), F.when(m != "", m.cast("int")).alias("total_days"),
-        money(r"Median sales: ([\d ]+) IDR").alias("median_sales"),
-        money(r"Total losses: ([\d ]+) IDR").alias("total_losses"),
-        found.alias("blocks_found"), (found * 100.0 / len(CRITICAL_BLOCKS)).alias("blocks_coverage"),
-        F.regexp_count(sec, F.lit(r"🔴 \d{4}-\d{2}-\d{2}")).cast("int").alias("detailed_days"),
-        F.regexp_count(sec, F.lit(r"[^\n]{200,}")).cast("int").alias("long_lines"))
-    pct = F.col("critical_days") * 100.0 / F.col("total_days")
-    return d.withColumn("critical_pct", pct).withColumn(
-        "passes",
-        F.coalesce(pct <= max_critical_pct, F.lit(True)) & (F.col("detailed_days") == F.coalesce("critical_days", F.lit(0)))
-        & (F.col("blocks_coverage") >= min_block_coverage)
-        & F.col("report_chars").between(min_chars, max_chars) & (F.col("long_lines") == 0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outletlens import DEFAULT_END, DEFAULT_START
 from outletlens.models import factors
 from outletlens.operators import anomaly, channel_reports as cr, report_text as rt
+from outletlens.operators.saved_reports import report_text_metrics
 from outletlens.plans import model_jobs
 from outletlens.plans.channel_jobs import fake_count_lookup_job
 from outletlens.plans.dataset_jobs import seasonal_context_job
@@ -27,6 +28,12 @@ def _trends(g, j, start, end):
                           cr.monthly_dynamics(g, j, start, end))
 
 
+def _quality(spark, base_dir, g, j, start, end):
+    """Quality lines of the outlets with rows in the period; others have no report."""
+    fakes = fake_count_lookup_job(spark, base_dir, start, end).join(_outlets(spark, base_dir, g, j), "outlet_id", "left_semi")
+    return rt.quality_lines(cr.rating_distribution(j), fakes, 7)
+
+
 def _marketing(g, j, section=4):
     return rt.marketing_lines(cr.ad_funnel(g), cr.budget_shares(g, j), cr.monthly_roas(g, j), section)
 
@@ -70,7 +77,7 @@ def finance_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: st
 
 def quality_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     g, j = _legacy(spark, base_dir, start, end)
-    body = rt.quality_lines(cr.rating_distribution(j), fake_count_lookup_job(spark, base_dir, start, end), 7)
+    body = _quality(spark, base_dir, g, j, start, end)
     return _with_headings(_outlets(spark, base_dir, g, j), body, {7: "SERVICE QUALITY"})
 
 
@@ -114,8 +121,10 @@ def critical_days_report_job(spark, base_dir: str, start: str = DEFAULT_START, e
     return _with_headings(crit.select("outlet_id").distinct(), body, {8: "🚨 CRITICAL DAYS"})
 
 
-def _recommendation_lines(spark, base_dir, outlets):
-    imp = model_jobs.factor_importance_groups_job(spark, base_dir)
+def _recommendation_lines(spark, base_dir, outlets, start: str = DEFAULT_START, end: str = DEFAULT_END):
+    """Recommendations from the factors of the period's critical days."""
+    attribution = model_jobs.attribution_table(spark, base_dir)
+    imp = factors.factor_importance_groups(attribution.where(F.col("stat_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
     top = factors.factor_top_k(imp)
     cats = factors.category_contribution(imp)
     acts = factors.action_rules(cats)
@@ -142,10 +151,10 @@ def full_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str =
     """The nine-section text report of every outlet for the period."""
     basic, g, j = _basic_lines(spark, base_dir, start, end)
     ops = rt.operations_lines(cr.operations_summary(g, j), cr.outage_events_loss(g, j, start, end), 6)
-    quality = rt.quality_lines(cr.rating_distribution(j), fake_count_lookup_job(spark, base_dir, start, end), 7)
+    quality = _quality(spark, base_dir, g, j, start, end)
     crit, _ = _critical_lines(spark, base_dir, start, end)
     outlets = _outlets(spark, base_dir, g, j)
-    recs = _recommendation_lines(spark, base_dir, outlets)
+    recs = _recommendation_lines(spark, base_dir, outlets, start, end)
     titles = {6: "OPERATIONS", 7: "SERVICE QUALITY", 8: "🚨 CRITICAL DAYS", 9: "RECOMMENDATIONS"}
     body = _with_headings(outlets, ops.unionByName(quality).unionByName(crit).unionByName(recs), titles)
     names = read_table(spark, base_dir, "outlets").select("outlet_id", "outlet_name")
@@ -166,8 +175,8 @@ def holiday_page_extract_job(spark, base_dir: str) -> DataFrame:
 
 
 def short_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """Four sections per outlet from the daily dataset: summary, weekend effect, best and worst days,
-    anomalous days by the robust (MAD) score."""
+    """Four sections per outlet from the daily dataset: summary with the model's expectation and main factors, weekend
+    effect, best and worst days, anomalous days by the robust (MAD) score."""
     from outletlens.plans.anomaly_jobs import daily_context
     from outletlens.sources.calendars import visitor_flow_daily
     d = daily_context(spark, base_dir, start, end)
@@ -185,6 +194,13 @@ def short_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str
                      rt.fmt_idr(F.col("sales") / F.when(F.col("orders") != 0, F.col("orders"))))),
         (2, F.concat(F.lit("Average daily tourist arrivals: "), rt.fmt_num("flow"))),
     ])
+    predicted = model_jobs.daily_sales_summary_job(spark, base_dir, start, end)
+    s1 = s1.unionByName(rt.lines(predicted, 1, [(3, F.concat(F.lit("Sales expected by the model: "), rt.fmt_idr("predicted_sales")))]))
+    top = factors.factor_top_k(model_jobs.factor_importance_groups_job(spark, base_dir), 5)
+    named = top.join(factors.readable_features(top.select("feature")), "feature").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "readable"))), lambda x: x["readable"]), ", ").alias("names"))
+    s1 = s1.unionByName(d.select("outlet_id").distinct().crossJoin(F.broadcast(named)).select(  # one line for all outlets
+        "outlet_id", F.lit(1).alias("section"), F.lit(4).alias("ord"), F.concat(F.lit("Main factors: "), F.col("names")).alias("line")))
     s2 = rt.lines(summary, 2, [(1, F.concat(F.lit("Weekend "), rt.fmt_idr("we"), F.lit(" vs weekdays "), rt.fmt_idr("wd"),
                                             F.lit(" ("), rt.fmt_pct((F.col("we") - F.col("wd")) / F.col("wd") * 100),
                                             F.lit(")")))])
@@ -210,5 +226,5 @@ def short_report_job(spark, base_dir: str, start: str = DEFAULT_START, end: str
 
 
 def report_text_metrics_job(spark, base_dir: str) -> DataFrame:
-    """Read back critical-day numbers and block coverage from every rendered full report."""
-    return rt.report_text_metrics(full_report_job(spark, base_dir))
+    """The figures of every stored report's critical-days section, with its problems."""
+    return report_text_metrics(read_table(spark, base_dir, "saved_reports"))

@@ -61,6 +61,7 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("holiday_type", _S), ("year", _I)),
     "questions": _schema(("question_id", _L), ("asked_at", _TS), ("question_text", _S)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
+    "saved_reports": _schema(("report_id", _L), ("outlet_id", _L), ("period", _S), ("report_text", _S)),
     "holiday_pages": _schema(("page_id", _L), ("url", _S), ("year", _I), ("html", _S)),
 }
 
