@@ -28,7 +28,8 @@ GROUP_VECTORS = 20_000   # vectors compared in one task; longer lists are dealt
 ROWS_AT_ONCE, QUERIES_AT_ONCE, ROWS_OUT = 512, 64, 16_384  # bound the memory of a task, not the result
 NEIGHBOURS, ENTRIES = 12, 32
 STORE_RATIO, STORE_LISTS = 1.1, 4
-SEARCH_RATIO = 1.6
+FOUND_SHARE, TRIED_VECTORS = 0.97, 500  # of the neighbours of so many sampled vectors, this share must be within reach
+FIRST_LISTS, FIRST_BEAM = 4, 32
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -42,6 +43,7 @@ class ListIndex:
     longest: float         # length that all vectors are brought to
     centroids: np.ndarray
     neighbours: np.ndarray
+    usual: float           # distance of a vector to its nearest centroid; a vector in a dense spot has neighbours beyond it
 
     @classmethod
     def fit(cls, sample: np.ndarray, longest: float, lists: int) -> ListIndex:
@@ -60,7 +62,8 @@ class ListIndex:
         near = np.concatenate([np.argsort(distances(centroids[i:i + 512], centroids), axis=1)[:, :NEIGHBOURS]
                                for i in range(0, len(centroids), 512)])
         far = np.random.default_rng(0).integers(0, len(centroids), (len(centroids), 4))  # so that no part is cut off
-        return cls(longest, centroids.astype(np.float32), np.hstack([near, far]))
+        usual = np.median(np.sqrt(distances(sample[:TRIED_VECTORS], centroids).min(1)))
+        return cls(longest, centroids.astype(np.float32), np.hstack([near, far]), float(usual))
 
     def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Centroids near each vector and their distances, the nearest first, by a walk through the graph."""
@@ -85,21 +88,45 @@ class ListIndex:
             ids[active], far[active], open_[active] = (np.take_along_axis(x, order, 1) for x in (both, length, fresh))
         return ids, np.sqrt(far)
 
-    def lists(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) of every vector with the lists within `ratio` of its nearest centroid: all, or the `most` nearest."""
-        if most is None:
-            far = np.sqrt(distances(vectors, self.centroids))
-            return np.nonzero(far <= ratio * far.min(1, keepdims=True))
-        found = [], []
+    def lists(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, list, place) of every vector with the lists within `ratio` of its nearest centroid: all, or the `most` nearest.
+
+        `place` counts a vector's lists from 0, the nearest first. Where a walk through the graph ends within the ratio,
+        the lists are too many for a walk and all centroids are looked at.
+        """
+        found = []
         for start in range(0, len(vectors), 2048):
-            ids, far = self.nearest(vectors[start:start + 2048], most + 8)
-            near = (far <= ratio * far[:, :1]) & np.isfinite(far)
-            near[:, most:] = False
-            row, column = np.nonzero(near)
-            new = pd.DataFrame({"row": row + start, "list": ids[row, column]}).drop_duplicates()
-            found[0].append(new["row"].to_numpy())
-            found[1].append(new["list"].to_numpy())
-        return np.concatenate(found[0]), np.concatenate(found[1])
+            part = vectors[start:start + 2048]
+            ids, far = self.nearest(part, most + 8 if most else FIRST_BEAM)
+            near = self._within(far, ratio)
+            if not most and near[:, -1].any():
+                far = np.sqrt(distances(part, self.centroids))
+                ids = np.argsort(far, axis=1, kind="stable")
+                near = self._within(np.take_along_axis(far, ids, 1), ratio)
+            near[:, most or len(self.centroids):] = False
+            row, place = np.nonzero(near)
+            found.append(pd.DataFrame({"row": row + start, "list": ids[row, place], "place": place}).drop_duplicates(["row", "list"]))
+        found = pd.concat(found)
+        return found["row"].to_numpy(), found["list"].to_numpy(), found["place"].to_numpy()
+
+    def _within(self, far: np.ndarray, ratio: float) -> np.ndarray:
+        """Which distances are within the ratio of the first one, or of `usual` if that is less."""
+        return (far <= ratio * np.maximum(far[:, :1], self.usual)) & np.isfinite(far)
+
+    def reaching_ratio(self, sample: np.ndarray, k: int) -> float:
+        """The smallest ratio at which sampled vectors reach FOUND_SHARE of their k nearest in the sample.
+
+        All vectors lie closer together than a sample of them, so their neighbours are within reach more often.
+        """
+        lifted, needed = lift(sample, self.longest), []
+        own = np.concatenate([np.argmin(distances(lifted[i:i + 2048], self.centroids), axis=1) for i in range(0, len(lifted), 2048)])
+        for at in range(0, len(sample), max(1, len(sample) // TRIED_VECTORS)):
+            scores = sample @ sample[at]
+            scores[at] = -np.inf
+            near = np.argpartition(-scores, k)[:k] if len(sample) > k + 1 else np.flatnonzero(np.isfinite(scores))
+            far = np.sqrt(distances(lifted[at:at + 1], self.centroids)[0])
+            needed += (far[own[near]] / max(far.min(), self.usual, 1e-9)).tolist()
+        return float(np.quantile(needed, FOUND_SHARE)) * (1 + 1e-6) if needed else 1.0
 
 
 def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -119,12 +146,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     """(query_id, rank, vec_id, score): the k nearest found of each query, itself left out, ties to the smaller id.
 
     `queries` are rows of `vectors`. Vectors that are null, zero, not finite or of another length than the most take no
-    part. Rows that repeat an id with the same vector count once.
+    part. Of rows that repeat an id, the one with the smallest vector counts.
     """
     good = usable(vectors)
     length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     length = length["n"] if length else 0
-    good = good.where(F.size("embedding") == length).distinct()
+    good = good.where(F.size("embedding") == length).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     first = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = stage(good.withColumn("at", F.row_number().over(first)).where(F.col("at") <= k + 1)
                      .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
@@ -134,6 +161,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     sample = distinct.orderBy(F.xxhash64("vector"), "vector").limit(SAMPLE_VECTORS).select("embedding").toPandas()
     sample = np.stack(sample["embedding"]) if n else np.zeros((1, max(length, 1)))
     index = ListIndex.fit(sample, longest or 1.0, min(MAX_LISTS, 1 + n // LIST_VECTORS))
+    reach = index.reaching_ratio(sample.astype(float), k) if n else 1.0
     index = distinct.sparkSession.sparkContext.broadcast(index)
 
     def listed(ratio: float, most: int | None, own: str):
@@ -142,10 +170,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 for start in range(0, len(whole), ROWS_AT_ONCE):
                     batch = whole[start:start + ROWS_AT_ONCE]
                     lifted = lift(np.stack(batch["embedding"]), index.value.longest)
-                    row, lists = index.value.lists(lifted, ratio, most)
+                    row, lists, place = index.value.lists(lifted, ratio, most)
                     for at in range(0, len(row), ROWS_OUT):
                         part = row[at:at + ROWS_OUT]
-                        yield pd.DataFrame({"list": lists[at:at + ROWS_OUT], own: batch[own].to_numpy()[part],
+                        yield pd.DataFrame({"list": lists[at:at + ROWS_OUT], "place": place[at:at + ROWS_OUT], own: batch[own].to_numpy()[part],
                                             "embedding": batch["embedding"].to_numpy()[part]})
         return run
 
@@ -154,12 +182,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     probing = distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select(
         F.col("vector").alias("query"), "embedding")
     stored = stage(distinct.select("vector", "embedding").mapInPandas(
-        listed(STORE_RATIO, STORE_LISTS, "vector"), "list int, vector long, embedding array<float>"), "posting_lists")
+        listed(STORE_RATIO, STORE_LISTS, "vector"), "list int, place int, vector long, embedding array<float>").drop("place"), "posting_lists")
     sizes = [(r["list"], 1 + r["count"] // GROUP_VECTORS) for r in stored.groupBy("list").count().collect()]  # <= MAX_LISTS
     groups = lambda: F.broadcast(distinct.sparkSession.createDataFrame(sizes, "list int, groups int"))
     stored = stored.join(groups(), "list").withColumn("group", F.pmod(F.xxhash64("vector"), F.col("groups")).cast("int"))
-    probing = (probing.mapInPandas(listed(SEARCH_RATIO, None, "query"), "list int, query long, embedding array<float>")
-               .join(groups(), "list").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))))
+    probing = stage(probing.mapInPandas(listed(reach, None, "query"), "list int, place int, query long, embedding array<float>")
+                    .join(groups(), "list").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))), "probed_lists")
 
     def compare(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -170,13 +198,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                 part = wanted[start:start + QUERIES_AT_ONCE]
                 scores = np.einsum("qd,vd->qv", np.stack(part["embedding"]).astype(float), base)
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-                out.append(pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), best.shape[1]), "vector": names[best].ravel(),
-                                         "score": np.take_along_axis(scores, best, 1).ravel()}))
+                found = pd.DataFrame({"query": np.repeat(part["query"].to_numpy(), best.shape[1]), "vector": names[best].ravel(),
+                                      "score": np.take_along_axis(scores, best, 1).ravel()})
+                out.append(found[found["score"] >= np.repeat(part["least"].to_numpy(), best.shape[1])])
         return pd.concat(out) if out else pd.DataFrame({"query": [], "vector": [], "score": []})
 
-    found = stored.groupBy("list", "group").cogroup(probing.groupBy("list", "group")).applyInPandas(
-        compare, "query long, vector long, score double")
-    found = found.groupBy("query", "vector").agg(F.max("score").alias("score"))
+    def search(probing: DataFrame) -> DataFrame:
+        found = stored.groupBy("list", "group").cogroup(probing.groupBy("list", "group")).applyInPandas(
+            compare, "query long, vector long, score double")
+        return found.groupBy("query", "vector").agg(F.max("score").alias("score"))
+
+    first = stage(search(probing.where(F.col("place") < FIRST_LISTS).withColumn("least", F.lit(float("-inf")))), "first_found")
+    ranked = first.withColumn("at", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"))))
+    least = ranked.where(F.col("at") == k + 1).select("query", F.col("score").alias("least"))
+    rest = probing.where(F.col("place") >= FIRST_LISTS).join(least, "query", "left").fillna(float("-inf"), ["least"])
+    found = first.unionByName(search(rest)).groupBy("query", "vector").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vector")
     found = found.withColumn("at", F.row_number().over(best)).where(F.col("at") <= k + 1)
     ids = found.join(distinct.select("vector", "ids"), "vector").select("query", "score", F.explode("ids").alias("vec_id"))

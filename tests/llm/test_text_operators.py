@@ -161,7 +161,8 @@ def test_neighbours_match_brute_force(spark):
     x = draw.normal(size=(3000, 8)).astype(np.float32)
     x[100:900] = x[100]
     data = [(i, v.tolist()) for i, v in enumerate(x)] + [(5000, None), (5020, [0.0] * 8), (5040, [float("nan")] * 8), (5060, [1.0])]
-    vectors = spark.createDataFrame(data, "vec_id long, embedding array<float>")
+    vectors = spark.createDataFrame([*data, (2999, [-9.0] * 8), (2998, None)], "vec_id long, embedding array<float>")
+    x[2999] = -9  # of rows that repeat an id, the smallest vector counts
     got = nearest.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).toPandas().groupby("query_id")["vec_id"].agg(list)
     assert len(got) == 150
     hits = 0
@@ -172,16 +173,25 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
-def test_every_list_within_the_ratio_is_searched():
-    x = np.random.default_rng(9).normal(size=(60_000, 16)).astype(np.float32)
+def test_lists_within_reach_hold_the_neighbours_and_others_are_skipped():
+    draw = np.random.default_rng(9)  # made-up vectors in 400 loose clusters
+    x = (draw.normal(size=(400, 24))[draw.integers(0, 400, 60_000)] + draw.normal(size=(60_000, 24)) * 0.3).astype(np.float32)
     longest = float(np.linalg.norm(x, axis=1).max())
     index = nearest.ListIndex.fit(x[:nearest.SAMPLE_VECTORS], longest, 1 + len(x) // nearest.LIST_VECTORS)
-    asked = nearest.lift(x[:40], longest)
-    row, lists = index.lists(asked, nearest.SEARCH_RATIO)
-    far = np.linalg.norm(asked[:, None].astype(float) - index.centroids, axis=2)
-    assert len(index.centroids) > 300 and np.bincount(row).max() > 24
-    assert set(zip(row.tolist(), lists.tolist(), strict=True)) == {
-        (i, j) for i, j in np.argwhere(far <= nearest.SEARCH_RATIO * far.min(1, keepdims=True)).tolist()}
+    reach = index.reaching_ratio(x[:nearest.SAMPLE_VECTORS].astype(float), 20)
+    lifted = nearest.lift(x, longest)
+    row, lists, place = index.lists(lifted[:60], reach)
+    reached = set(zip(row.tolist(), lists.tolist(), strict=True))
+    assert len(index.centroids) > 300 and len(reached) < 0.3 * 60 * len(index.centroids)
+    own = np.concatenate([np.argmin(nearest.distances(lifted[i:i + 2000], index.centroids), axis=1) for i in range(0, 60_000, 2000)])
+    best = np.argsort(-(x[:60].astype(float) @ x.T), axis=1)[:, :20]
+    assert np.mean([(i, own[j]) in reached for i in range(60) for j in best[i]]) >= 0.9
+    assert all(np.array_equal(np.sort(place[row == i]), np.arange((row == i).sum())) for i in range(60))
+    # a ratio that a short walk can't exhaust takes in every list within it
+    row, lists, _ = index.lists(lifted[:40], 1.6)
+    far = np.sqrt(nearest.distances(lifted[:40], index.centroids))
+    assert set(zip(row.tolist(), lists.tolist(), strict=True)) == set(
+        map(tuple, np.argwhere(far <= 1.6 * np.maximum(far.min(1, keepdims=True), index.usual)).tolist()))
 
 
 def test_main_text_of_pages(spark):
