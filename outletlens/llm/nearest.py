@@ -2,8 +2,7 @@
 
 A balanced tree of splits over a sample of the vectors gives the centroids of the lists. Every vector joins the list of
 its nearest centroid, and those of centroids nearly as close, so that vectors at a boundary are found from either side.
-A graph of neighbouring centroids, small enough to hold in memory, leads from a few entry points to the centroids near a
-vector. A query reads all lists whose centroid is within a fixed ratio of its nearest one, however many they are.
+There are so few centroids that a vector is compared with all of them at once. A query reads all lists whose centroid is within a fixed ratio of its nearest one, however many they are.
 
 Inner products become distances by one more component, which brings all vectors to the same length. Equal vectors are
 indexed once, with as many of their smallest ids as a result can name; that loses nothing and keeps copies apart.
@@ -26,10 +25,9 @@ MAX_LISTS = 4096
 LIST_VECTORS = 200
 GROUP_VECTORS = 20_000   # vectors compared in one task; longer lists are dealt out
 ROWS_AT_ONCE, QUERIES_AT_ONCE, ROWS_OUT = 512, 64, 16_384  # bound the memory of a task, not the result
-NEIGHBOURS, ENTRIES = 12, 32
 STORE_RATIO, STORE_LISTS = 1.1, 4
 FOUND_SHARE, TRIED_VECTORS = 0.97, 500  # of the neighbours of so many sampled vectors, this share must be within reach
-FIRST_LISTS, FIRST_BEAM = 4, 32
+FIRST_LISTS = 4
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -38,11 +36,10 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ListIndex:
-    """Centroids and the graph that leads to them; at most MAX_LISTS rows, so it can be sent to every task."""
+    """Centroids of the lists; at most MAX_LISTS, so they can be sent to every task."""
 
     longest: float         # length that all vectors are brought to
     centroids: np.ndarray
-    neighbours: np.ndarray
     usual: float           # distance of a vector to its nearest centroid; a vector in a dense spot has neighbours beyond it
 
     @classmethod
@@ -59,59 +56,20 @@ class ListIndex:
             order, half = np.argsort(centred @ axis, kind="stable"), len(largest) // 2
             parts += [largest[order[:half]], largest[order[half:]]]
         centroids = np.array([sample[p].mean(0) for p in parts])
-        near = np.concatenate([np.argsort(distances(centroids[i:i + 512], centroids), axis=1)[:, :NEIGHBOURS]
-                               for i in range(0, len(centroids), 512)])
-        far = np.random.default_rng(0).integers(0, len(centroids), (len(centroids), 4))  # so that no part is cut off
         usual = np.median(np.sqrt(distances(sample[:TRIED_VECTORS], centroids).min(1)))
-        return cls(longest, centroids.astype(np.float32), np.hstack([near, far]), float(usual))
-
-    def nearest(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Centroids near each vector and their distances, the nearest first, by a walk through the graph."""
-        n, beam = len(vectors), min(beam, len(self.centroids))
-        entries = np.unique(np.linspace(0, len(self.centroids) - 1, max(ENTRIES, beam)).astype(int))
-        far = distances(vectors, self.centroids[entries])
-        order = np.argsort(far, axis=1)[:, :beam]
-        ids, far, rows = entries[order], np.take_along_axis(far, order, 1), np.arange(n)
-        seen = np.zeros((n, len(self.centroids)), bool)
-        seen[:, entries] = True
-        open_ = np.ones_like(ids, bool)
-        while len(active := np.flatnonzero(open_.any(1))):
-            at = np.argmax(open_[active], axis=1)  # the nearest one not yet looked at
-            open_[active, at] = False
-            new = self.neighbours[ids[active, at]]
-            away = distances(vectors[active][:, None, :], self.centroids[new])[:, 0]
-            away[seen[active[:, None], new]] = np.inf
-            seen[active[:, None], new] = True
-            both, length = np.hstack([ids[active], new]), np.hstack([far[active], away])
-            fresh = np.hstack([open_[active], np.isfinite(away)])
-            order = np.argsort(length, axis=1, kind="stable")[:, :ids.shape[1]]
-            ids[active], far[active], open_[active] = (np.take_along_axis(x, order, 1) for x in (both, length, fresh))
-        return ids, np.sqrt(far)
+        return cls(longest, centroids.astype(np.float32), float(usual))
 
     def lists(self, vectors: np.ndarray, ratio: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, list, place) of every vector with the lists within `ratio` of its nearest centroid: all, or the `most` nearest.
 
-        `place` counts a vector's lists from 0, the nearest first. Where a walk through the graph ends within the ratio,
-        the lists are too many for a walk and all centroids are looked at.
+        `place` counts a vector's lists from 0, the nearest first. A vector nearer to its centroid than `usual` is taken
+        to be at that distance.
         """
-        found = []
-        for start in range(0, len(vectors), 2048):
-            part = vectors[start:start + 2048]
-            ids, far = self.nearest(part, most + 8 if most else FIRST_BEAM)
-            near = self._within(far, ratio)
-            if not most and near[:, -1].any():
-                far = np.sqrt(distances(part, self.centroids))
-                ids = np.argsort(far, axis=1, kind="stable")
-                near = self._within(np.take_along_axis(far, ids, 1), ratio)
-            near[:, most or len(self.centroids):] = False
-            row, place = np.nonzero(near)
-            found.append(pd.DataFrame({"row": row + start, "list": ids[row, place], "place": place}).drop_duplicates(["row", "list"]))
-        found = pd.concat(found)
-        return found["row"].to_numpy(), found["list"].to_numpy(), found["place"].to_numpy()
-
-    def _within(self, far: np.ndarray, ratio: float) -> np.ndarray:
-        """Which distances are within the ratio of the first one, or of `usual` if that is less."""
-        return (far <= ratio * np.maximum(far[:, :1], self.usual)) & np.isfinite(far)
+        far = np.sqrt(distances(vectors, self.centroids))
+        ids = np.argsort(far, axis=1, kind="stable")[:, :most]
+        far = np.take_along_axis(far, ids, 1)
+        row, place = np.nonzero(far <= ratio * np.maximum(far[:, :1], self.usual))
+        return row, ids[row, place], place
 
     def reaching_ratio(self, sample: np.ndarray, k: int) -> float:
         """The smallest ratio at which sampled vectors reach FOUND_SHARE of their k nearest in the sample.

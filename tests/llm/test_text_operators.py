@@ -187,7 +187,7 @@ def test_lists_within_reach_hold_the_neighbours_and_others_are_skipped():
     best = np.argsort(-(x[:60].astype(float) @ x.T), axis=1)[:, :20]
     assert np.mean([(i, own[j]) in reached for i in range(60) for j in best[i]]) >= 0.9
     assert all(np.array_equal(np.sort(place[row == i]), np.arange((row == i).sum())) for i in range(60))
-    # a ratio that a short walk can't exhaust takes in every list within it
+    # no number caps the lists within the ratio
     row, lists, _ = index.lists(lifted[:40], 1.6)
     far = np.sqrt(nearest.distances(lifted[:40], index.centroids))
     assert set(zip(row.tolist(), lists.tolist(), strict=True)) == set(
