@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outletlens import DEFAULT_CUTOFF, DEFAULT_END, DEFAULT_START
-from outletlens.operators import anomaly
+from outletlens.operators import anomaly, market
 from outletlens.operators.forecast import sales_forecast
+from outletlens.operators.silences import order_silences
+from outletlens.plans.tables_io import written
 from outletlens.sources import calendars
-from outletlens.sources.orders import daily_order_rollup
+from outletlens.sources.orders import daily_order_rollup, kept_orders
 from outletlens.sources.tables import read_table
 
 
@@ -47,6 +49,17 @@ def critical_day_context_job(spark, base_dir: str, start: str = DEFAULT_START, e
     return anomaly.critical_day_context(anomaly.critical_days(ctx), ctx)
 
 
+def critical_day_market_split_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """Each critical day's loss, parted into the market's and the outlet's own."""
+    return market.critical_day_market_split(written(market.sales_index(daily_rows(spark, base_dir, start, end)), "sales_index"))
+
+
+def order_silences_job(spark, base_dir: str, min_hours: float = 1.0, min_orders: float = 10.0) -> DataFrame:
+    """Times without orders in which the outlet usually sells, over the whole order log."""
+    orders = kept_orders(read_table(spark, base_dir, "order_log"), read_table(spark, base_dir, "suspect_orders"))
+    return order_silences(written(orders, "kept_orders"), min_hours, min_orders)
+
+
 def sales_drop_summary_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     return anomaly.sales_drop_summary(daily_rows(spark, base_dir, start, end))
 

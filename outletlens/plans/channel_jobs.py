@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from outletlens import DEFAULT_END, DEFAULT_START
 from outletlens.operators import channel_reports as cr
+from outletlens.operators.ad_response import ads_spend_response
 from outletlens.operators.fakes import fake_count_lookup
 from outletlens.sources.legacy import channel_stats_normalise
 from outletlens.sources.tables import read_table
@@ -54,6 +55,12 @@ operations_summary_job = _legacy(cr.operations_summary)
 outage_events_loss_job = _legacy(cr.outage_events_loss, needs_period=True)
 
 
+def ads_spend_response_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """What one more rupiah of ad spend brings per outlet and channel."""
+    days = channel_stats_normalise(read_table(spark, base_dir, "grab_days"), read_table(spark, base_dir, "gojek_days"), start, end)
+    return ads_spend_response(days, finance_totals_job(spark, base_dir, start, end))
+
+
 def weekly_revenue_job(spark, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     g, j = cr.legacy_inputs(spark, base_dir, start, end)
     return cr.weekly_revenue(g, j, start)

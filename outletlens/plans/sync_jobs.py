@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from outletlens.operators import marts, sync_merge, sync_plan
 from outletlens.operators.reconcile import legacy_store_reconcile
+from outletlens.operators.spellings import outlet_name_merge
 from outletlens.plans.month_store import MonthStore
 from outletlens.plans.sync_state import RETRAIN_THRESHOLD, SyncState
 from outletlens.plans.tables_io import write_by_month
@@ -57,6 +58,16 @@ def incremental_sync_job(spark, base_dir: str, out_dir: str | None = None,
                             read_table(spark, base_dir, "outlets"), out_dir or run_dir(spark, "incremental_sync"), threshold)
 
 
+def outlet_name_merge_job(spark, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sync all landed chunks, then write the store with one row per outlet, channel and day for all spellings of a name."""
+    out = out_dir or run_dir(spark, "outlet_name_merge")
+    incremental_sync_job(spark, base_dir, out)
+    winners = sync_merge.winning_records(landed.landed_records(read_table(spark, base_dir, "sync_batches")))
+    merged = outlet_name_merge(MonthStore(spark, f"{out}/stat_store").read(), winners, read_table(spark, base_dir, "outlets"))
+    write_by_month(merged, f"{out}/merged_names")
+    return spark.read.parquet(f"{out}/merged_names").select(*merged.columns)
+
+
 def _merged(spark, base_dir):
     return sync_merge.merge_landed(read_table(spark, base_dir, "stat_store"), read_table(spark, base_dir, "sync_batches"))
 

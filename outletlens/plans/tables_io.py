@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outletlens.session import run_dir
+
 
 def write_by_month(df: DataFrame, path: str, date_col: str = "stat_date", months: list[str] | None = None) -> int:
     """Write ``df`` partitioned by 'yyyy-MM' of ``date_col``; only the written months are replaced.
@@ -22,6 +24,13 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "stat_date", months
     return written.count()
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder under the shared work folder and read back, for results that several steps read."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_months(spark, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 

@@ -80,6 +80,13 @@ def _kept_order_rows(order_log: DataFrame, suspect_orders: DataFrame, start: str
     return kept.withColumn("stat_date", F.to_date("ordered_at"))
 
 
+def kept_orders(order_log: DataFrame, suspect_orders: DataFrame) -> DataFrame:
+    """Each kept order with a known outlet once: outlet_id, ordered_at, value."""
+    kept = _kept_order_rows(order_log, suspect_orders, None, None)
+    return (kept.groupBy("order_id").agg(*[F.max(c).alias(n) for n, c in (
+        ("outlet_id", "outlet_id"), ("ordered_at", "ordered_at"), ("value", order_value()))]).drop("order_id"))
+
+
 def _daily(kept: DataFrame, keys: list[str], with_items: bool) -> DataFrame:
     """Collapse repeats and aggregate per ``keys`` with a single shuffle of the order rows.
 
