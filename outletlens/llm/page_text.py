@@ -4,7 +4,7 @@ A page is read as a stream of block tags and text slots. A wrapper is a regular
 tokens: parts may be optional or repeated, and slots stand for text. The wrapper of a host starts as one page and is
 aligned with the next: equal tokens match, a stretch that only one side has becomes optional, adjacent copies of a
 stretch become one repeated group. Slots whose text is the same on every page are furniture of the host; the main text
-is what changes. Names such as "sidebar" only suggest furniture: they often stand on an element around the whole page,
+is what changes, with the fixed headings and quotations inside it. Names such as "sidebar" only suggest furniture: they often stand on an element around the whole page,
 so they count from the least marked text that changes. Hosts with too few pages to align are read by tags alone.
 
 Aligning is associative enough to be done in steps: pages of one shape are merged where they are read, shapes within
@@ -40,6 +40,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 CLASSES = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 MAIN_TAGS = frozenset(("article", "main"))
 WHOLE_TAGS = MAIN_TAGS | {"html", "body"}  # never furniture, nor is what holds them
+WITHIN = re.compile(r"/(?:h[1-6]|dt|th|caption)(?:\.[^/]*)?$|/blockquote(?:[./]|$)")  # may be fixed and still belong to the text
 ASIDE = 1000  # marks of a text inside an ASIDE_TAGS element; a name or a form around it is one mark
 ALIGNED_PAGES = 4  # a host with fewer has no constant slots
 LONGEST_REPEAT = 12  # tokens of a repeated group
@@ -175,21 +176,28 @@ def reading(wrapper: list[list]) -> dict | None:
 
 
 def main_text(page: str | None, host: dict | None) -> str:
-    """The changing blocks of the host's main elements in page order.
+    """The changing blocks of the host's main elements in page order, with what is fixed but leads on to one of them.
 
     Pages without these elements, or of a host without a reading, give article, main or else all but furniture.
     """
-    found = [b for b in blocks(page) if b[2] < ASIDE]
+    every = blocks(page)
+    found = [b for b in every if b[2] < ASIDE]
     if host:
         own = slots(found)
         found = [b for b in found if host["constant"].get(t := token(b[0], b[2])) != own[t][0]] or found
     fewest = max(min((marks for *_, marks in found), default=0), host["marks"]) if host else least_marks([(m, len(t)) for _, t, m in found])
-    left = [(f"{path}/", text) for path, text, marks in found if marks <= fewest]
+    left = [b for b in found if b[2] <= fewest]
     places = tuple(f"{place}/" for place in host["main"]) if host else ()
-    for wanted in ((lambda p: p.startswith(places)), (lambda p: any(f"/{t}/" in f"/{p}" for t in MAIN_TAGS))):
-        if any(wanted(p) for p, _ in left):
-            return "\n\n".join(t for p, t in left if wanted(p))
-    return "\n\n".join(t for _, t in left)
+    for wanted in ((lambda p: f"{p}/".startswith(places)), (lambda p: any(f"/{t}/" in f"/{p}/" for t in MAIN_TAGS)), (lambda p: True)):
+        if any(wanted(p) for p, *_ in left):
+            chosen = {id(b) for b in left if wanted(b[0])}
+            first = next(i for i, b in enumerate(every) if id(b) in chosen)
+            for i in range(len(every) - 2, first, -1):
+                path, _, marks = every[i]
+                if marks <= fewest and id(every[i + 1]) in chosen and WITHIN.search(f"/{path}") and wanted(path):
+                    chosen.add(id(every[i]))
+            return "\n\n".join(b[1] for b in every if id(b) in chosen)
+    return ""
 
 
 def with_host(pages: DataFrame) -> DataFrame:
