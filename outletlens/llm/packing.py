@@ -30,8 +30,8 @@ from outletlens.llm.common import running_total, stage
 SEQUENCE_TOKENS = 4096
 PACKET_TOKENS = 256
 BLOCK_TOKENS = 4_000_000
-OWN_QUEUES = 1000  # the largest sources have queues of their own; the others share as many as SHARED_QUEUES
-SHARED_QUEUES = 24
+OWN_QUEUES = 1000  # so many of the largest sources, and all with a wanted share, have queues of their own
+SHARED_QUEUES = 24  # for the other sources
 CACHED_WORDS = 600_000
 
 
@@ -230,17 +230,17 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, shares: dict[str
     """All documents as pieces: doc_id, start, length, ids (little-endian 32-bit), doc_tokens, sequence_id, offset.
 
     Every id of every row lies in exactly one piece. `shares` maps sources to wanted proportions (others count as the
-    smallest of them); sources that run dry leave their share to the rest. Rows need not be distinct; a null source is
-    a source of its own, and an empty table gives an empty result.
+    smallest of them); sources that run dry leave their share to the rest. Rows need not be distinct; a null source counts
+    as an empty one, and an empty table gives an empty result.
     """
     rows = stage(tokenised(docs, tokenizer_path, end_id), "token_ids")
     sizes = rows.groupBy("source").agg(F.sum("tokens").alias("n"))
     own = [r["source"] for r in sizes.orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()]
-    number = F.create_map(*[F.lit(x) for i, s in enumerate(own) for x in (s, i)]) if own else F.lit(None)
-    queue = F.coalesce(number[F.col("source")] if own else F.lit(0),
-                       len(own) + F.pmod(F.hash("source"), F.lit(SHARED_QUEUES))).cast("int")
+    own += sorted(set(shares or ()) - set(own))
+    numbers = F.broadcast(docs.sparkSession.createDataFrame(list(zip(own, range(len(own)), strict=True)), "source string, own int"))
+    queue = F.coalesce("own", len(own) + F.pmod(F.hash("source"), F.lit(SHARED_QUEUES))).cast("int")
     totals = np.zeros(len(own) + SHARED_QUEUES, np.int64)
-    for r in sizes.groupBy(queue.alias("q")).agg(F.sum("n").alias("n")).collect():
+    for r in sizes.join(numbers, "source", "left").groupBy(queue.alias("q")).agg(F.sum("n").alias("n")).collect():
         totals[r["q"]] = r["n"]
     wanted = shares and np.array([shares.get(s, min(shares.values())) for s in own] + [min(shares.values())] * SHARED_QUEUES)
     schedule = Schedule.plan(totals, wanted, sequence_tokens)
@@ -259,7 +259,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2, shares: dict[str
                     "doc_tokens": batch["tokens"].array[row], "sequence_id": pieces["place"] // sequence_tokens,
                     "offset": pieces["place"] % sequence_tokens})
 
-    placed = running_total(rows.withColumn("queue", queue).drop("source"), ["queue"], ["doc_id"], F.col("tokens"),
+    placed = running_total(rows.join(numbers, "source", "left").withColumn("queue", queue).drop("source", "own"), ["queue"], ["doc_id"], F.col("tokens"),
                            "queue_start", 1 + int(totals.sum()) // BLOCK_TOKENS)
     return placed.select("doc_id", "queue", "queue_start", "tokens", "ids").mapInPandas(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
