@@ -71,11 +71,12 @@ def quality_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three sampled segmentations of every chat turn, for training on varied subwords."""
+    """Three sampled segmentations of every chat turn, for training on varied subwords, each decoded again."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     turns = segmentation.with_segmentations(read_table(spark, base_dir, "conversations"), ["conv_id", "turn"], model)
-    return turns.select("conv_id", "turn", F.posexplode("samples").alias("draw", "sample")).select(
+    draws = turns.select("conv_id", "turn", F.posexplode("samples").alias("draw", "sample")).select(
         "conv_id", "turn", "draw", "sample.ids", "sample.log_prob", "sample.inclusion")
+    return segmentation.with_decoded(draws, model)
 
 
 def nearest_neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -76,7 +76,10 @@ class PieceTable:
         ranked = max(scores.values(), default=0) <= 0 and all(s == int(s) for s in scores.values())
         self.known = {self.model.id_to_piece(i): (i, -math.log(2 - s) if ranked else s) for i, s in scores.items()}
         self.byte = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.raw = {i: piece.replace(SPACE, " ").encode() for piece, (i, _) in self.known.items()}
+        self.raw |= {i: bytes([b]) for b, i in enumerate(self.byte)}
         self.longest = max(map(len, self.known))
+        self.start = SPACE if self.model.encode("a", out_type=str)[0].startswith(SPACE) else ""  # put before every text
         self._lattices: dict[str, Lattice] = {}
 
     def lattice(self, word: str) -> Lattice:
@@ -96,7 +99,7 @@ def below(bound: float, location: float, chance: random.Random) -> float:
 
 def sample_segmentations(text: str, k: int, table: PieceTable, chance: random.Random) -> list[tuple]:
     """Up to k distinct segmentations (ids, log-probability, chance of inclusion), in the order drawn."""
-    lattices = [table.lattice(w) for w in WORD.findall(text.replace(" ", SPACE))]
+    lattices = [table.lattice(w) for w in WORD.findall(table.start + text.replace(" ", SPACE))] if text else []
     first = below(math.inf, 0.0, chance)
     # A part: -noise of its best member, words it shares with an earlier draw, that draw, segmentations barred next.
     parts, drawn, number = [(-first, 0, 0, [], frozenset())], [], 1
@@ -150,6 +153,19 @@ def with_segmentations(rows: DataFrame, keys: list[str], model_path: str, k: int
 
 def decode(ids: list[int], table: PieceTable) -> str:
     """The text of a segmentation."""
-    data = b"".join(bytes([table.byte.index(i)]) if table.model.is_byte(i)
-                    else table.model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids)
-    return data.decode(errors="replace")
+    data = b"".join(table.raw[i] for i in ids)
+    return data.decode(errors="replace")[len(table.start):]
+
+
+def with_decoded(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
+    """All columns of the rows and `decoded`, the text that the ids stand for; null where there are no ids."""
+    with open(model_path, "rb") as f:
+        model = rows.sparkSession.sparkContext.broadcast(f.read())
+
+    @F.pandas_udf("string")
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = PieceTable(model.value)
+        for batch in batches:
+            yield pd.Series([None if own is None else decode(own, table) for own in batch], dtype=object)
+
+    return rows.withColumn("decoded", texts(ids))

@@ -117,6 +117,21 @@ def test_pieces_rebuild_every_document(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_sequences_hold_the_wanted_shares(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    sizes = {"large": 900, "small": 150, "middle": 300}  # made-up sources; only the first is among the largest
+    source = {i: s for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))}
+    docs = spark.createDataFrame([(i, "the market opens at noon " * 20, s) for i, s in source.items()], "doc_id long, text string, source string")
+    got = packing.pack(docs, path, shares={"large": 0.5, "small": 0.3, "middle": 0.2, "missing": 0.4}).toPandas()
+    tokens = got.assign(source=got["doc_id"].map(source)).pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
+    whole = int(tokens["small"].sum() / (0.3 * packing.SEQUENCE_TOKENS)) - 1  # sequences until the small source runs dry
+    assert whole > 5
+    for name, share in (("large", 0.5), ("small", 0.3), ("middle", 0.2)):
+        assert (tokens[name][:whole] - share * packing.SEQUENCE_TOKENS).abs().max() <= packing.PACKET_TOKENS
+    assert got["length"].sum() == docs.count() * got["doc_tokens"].iloc[0]
+
+
 def test_shards_are_even_and_keep_groups_whole(spark):
     draw = random.Random(2)
     data = [(i, draw.randint(9, 900), i % 700) for i in range(2000)]
@@ -219,12 +234,24 @@ def test_only_changing_text_is_main_text(spark, around):
     assert "Text 1" in page_text.main_text(page(1).replace("Text 1", "Text 1 " * 40), None)  # a host of one page
 
 
+def test_fixed_headings_and_quotations_within_the_text_stay(spark):
+    # made-up pages: two headings and a saying are the same on all of them, as are a notice and the heading above it
+    page = lambda i: (f"<body><h2>The Daily</h2><article><h1>Head {i}</h1><p class=hint>We moved.</p><h2>Summary</h2><p>Text {i}</p><blockquote><p>Well begun is "
+                      f"half done.</p></blockquote><p>More {i}</p><h3>Join us</h3><p class=office>Write to the office.</p><h3>Replies</h3><div class=comments>"
+                      f"<p>nice {i}</p></div></article></body>")
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", page(i)) for i in range(6)], "page_id long, url string, html string")
+    assert {r.page_id: r.text.split("\n\n") for r in page_text.with_main_text(pages).collect()} == {
+        i: [f"Head {i}", "Summary", f"Text {i}", "Well begun is half done.", f"More {i}"] for i in range(6)}
+
+
 def test_segmentations_are_distinct_and_decode():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         table = segmentation.PieceTable(f.read())
     for text in ("", " two  blanks\n", "hello world é漢🙂"):
         got = segmentation.sample_segmentations(text, 4, table, random.Random(1))
         assert len({tuple(ids) for ids, _, _ in got}) == len(got) and all(segmentation.decode(ids, table) == text for ids, _, _ in got)
+    usual = tuple(table.model.encode("hello world"))  # the model's own segmentation is one of the lattice's
+    assert usual in {tuple(ids) for ids, _, _ in segmentation.sample_segmentations("hello world", 3000, table, random.Random(3))}
     draw, total = random.Random(2), 0.0
     for _ in range(4000):  # chance over inclusion, summed over a sample, has the mean one
         total += sum(math.exp(p) / q for _, p, q in segmentation.sample_segmentations("the", 2, table, draw))
