@@ -136,9 +136,8 @@ def probes(chunk: int, at: np.ndarray, hashes: np.ndarray, is_reference: np.ndar
     value = (hashes & ~np.uint64(1) | any_reference.astype(np.uint64)).astype(width)
     order = np.lexsort((at, bucket))
     bucket, at, value = bucket[order], at[order], value[order]
-    edges = np.searchsorted(bucket, np.arange(buckets + 1))
-    filled = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-    parts = [slice(edges[b], edges[b + 1]) for b in filled]
+    filled, edges = np.unique(bucket, return_index=True)
+    parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(bucket)], strict=True)]
     return pa.table({"bucket": pa.array([*filled, chunk % buckets], pa.int32()),
                      "chunk": pa.array([chunk] * (len(filled) + 1), pa.int64()),
                      "at": pa.array([*(packed(at[p]) for p in parts), packed(repeated)], pa.binary()),
