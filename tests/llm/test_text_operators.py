@@ -265,7 +265,10 @@ def test_toxic_words_raise_the_score(spark, empty):
     rude = lambda: " ".join([*prose(), "grumblefoot", *prose(), "snarkwaddle"])  # made-up insults
     sample = pd.DataFrame([(rude() if i % 3 == 0 else " ".join(prose()), int(i % 3 == 0), i % 4 == 0) for i in range(300)],
                           columns=["text", "toxic", "calibrate"])
-    model = toxicity.fit(sample)
+    model = toxicity.fit(spark.createDataFrame(sample))
+    late = " ".join(w for _ in range(60) for w in prose())  # what tells the classes apart comes after 25,000 characters
+    long_ones = pd.DataFrame([(f"{late} {'mufflebrain' if i % 2 else ''}", i % 2, i % 4 > 1) for i in range(200)], columns=sample.columns)
+    assert b"mufflebrain" in toxicity.fit(spark.createDataFrame(long_ones)).toxic
     rows = spark.createDataFrame([(1, rude()), (2, " ".join(prose())), (3, None), (None, "")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in toxicity.toxicity_scores(rows, model).collect()}
     assert got[1] > 0.5 > max(got[2], got[3], got[None])
