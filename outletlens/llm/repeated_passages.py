@@ -137,7 +137,8 @@ def probes(chunk: int, at: np.ndarray, hashes: np.ndarray, is_reference: np.ndar
     order = np.lexsort((at, bucket))
     bucket, at, value = bucket[order], at[order], value[order]
     filled, edges = np.unique(bucket, return_index=True)
-    parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(bucket)], strict=True)]
+    edges = np.append(edges, len(bucket))
+    parts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     return pa.table({"bucket": pa.array([*filled, chunk % buckets], pa.int32()),
                      "chunk": pa.array([chunk] * (len(filled) + 1), pa.int64()),
                      "at": pa.array([*(packed(at[p]) for p in parts), packed(repeated)], pa.binary()),

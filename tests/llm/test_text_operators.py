@@ -82,6 +82,12 @@ def test_one_row_of_each_group_of_copies_keeps_its_text(spark):
     assert Counter(map(tuple, left.collect())) == Counter([(1, twice), (None, nameless), (5, mixed), (1, other)])
 
 
+def test_columns_of_any_name_pass_the_near_copy_stage(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8), (2, "a b c", 5, 6)], "doc_id long, text string, _row int, number int")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.schema == docs.schema and [tuple(r) for r in kept.collect()] == [(1, "a b c", 7, 8)]
+
+
 def test_quality_rules_lose_few_good_documents(spark, empty):
     draw = random.Random(5)
     good = [" ".join(draw.choice(WORDS) + ("#" if draw.random() < 0.02 else "") for _ in range(120)) for _ in range(500)]
