@@ -121,7 +121,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                     yield pd.DataFrame({"key": keys, "b" if probe else "a": own[rows]})
         return prints.select("fp").mapInPandas(run, f"key long, {'b' if probe else 'a'} long")
 
-    return (keyed(False).join(keyed(True), "key")
+    # Spark takes the keys to be as small as the fingerprints, though there are up to a hundred for each: never broadcast them
+    return (keyed(False).hint("merge").join(keyed(True), "key")
             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b").distinct())
 

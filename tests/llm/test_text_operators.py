@@ -73,6 +73,12 @@ def test_near_copies_share_the_first_id(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_pairs_never_broadcast_their_keys(spark, tmp_path):
+    spark.range(100).selectExpr("id * 7919 AS fp").write.parquet(f"{tmp_path}/prints")  # a small file, but 8 to 100 keys a row
+    plan = near_duplicates.near_pairs(spark.read.parquet(f"{tmp_path}/prints"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_one_row_of_each_group_of_copies_keeps_its_text(spark):
     draw = random.Random(8)
     twice, nameless, mixed, other = (" ".join(draw.choice(WORDS) for _ in range(90)) for _ in range(4))
