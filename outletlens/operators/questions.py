@@ -1,7 +1,7 @@
 """Analyst questions: parse free text into outlet, period, timeframe and analysis type, and answer
 sales-drop questions with the outlet's numbers for that period.
 
-Outlet matching is a substring join keyed by name prefixes (see ``text_match``), never a cross product
+Outlet matching is a substring join keyed by pieces of the names (see ``text_match``), never a cross product
 of questions and outlets. Answers are worked out once per outlet and period, however many questions ask for them.
 """
 

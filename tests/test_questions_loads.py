@@ -45,6 +45,26 @@ def test_contains_join_matches_brute_force(spark):
     assert got == want
 
 
+def test_contains_join_finds_names_anywhere_in_long_texts(spark):
+    # made-up texts of several blocks with a name at every possible place of a block's edge, one text twice
+    name, filler = "warung melati 7", "kopi "
+    texts = [(i, (filler * 200)[:at] + name.upper() + filler * 30) for i, at in enumerate(range(230, 290))]
+    texts = spark.createDataFrame([*texts, texts[0], (99, filler * 200)], "tid long, text string")
+    names = spark.createDataFrame([(1, name), (2, "pi k"), (3, "warung melati 8")], "nid long, name string")
+    got = sorted((r.tid, r.nid) for r in contains_join(texts, "text", names, "name").collect())
+    assert got == sorted([(i, n) for i in range(60) for n in (1, 2)] + [(99, 2)])
+
+
+def test_contains_join_never_broadcasts_pieces(spark, tmp_path):
+    # read from files, texts and names look small enough to broadcast; their pieces are not
+    spark.createDataFrame([(1, "kedai melati"), (2, "kopi")], "tid long, text string").write.parquet(f"{tmp_path}/t")
+    spark.createDataFrame([(1, "kedai melati raya"), (2, "kopi")], "nid long, name string").write.parquet(f"{tmp_path}/n")
+    pairs = contains_join(spark.read.parquet(f"{tmp_path}/t"), "text", spark.read.parquet(f"{tmp_path}/n"), "name")
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert [(r.tid, r.nid) for r in pairs.collect()] == [(2, 2)]
+
+
 def test_upsert_and_insert_ignore(spark):
     t = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     s = spark.createDataFrame([(2, "B"), (3, "C")], "k long, v string")
