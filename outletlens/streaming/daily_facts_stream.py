@@ -6,6 +6,9 @@ fake orders are removed by a stream-static join with the fake-id list, and a one
 per outlet is kept as streaming state. A day leaves the state once no order of it can count any more: it is
 then closed and appended to a daily table, which holds each day once. The checkpoint makes a stopped job
 resume where it left off.
+
+A micro-batch takes files up to a given size, not a given number: each one costs the same few seconds of planning and
+state keeping, however small its files are.
 """
 
 from __future__ import annotations
@@ -20,14 +23,15 @@ from outletlens.sources.orders import daily_order_rollup, fake_ids, order_value
 from outletlens.sources.tables import SCHEMAS, read_table, table_glob
 
 LATENESS = "1 day"
+BATCH_BYTES = 128 << 20  # of files; a batch's order ids stay in the state until the watermark has passed them
 DAILY = "outlet_id long, stat_date date, total_sales long, orders_count long"
 
 
 def daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: DataFrame,
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """The streaming aggregate: one row per outlet and day."""
-    orders = (spark.readStream.schema(SCHEMAS["order_log"]).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(order_source))
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming aggregate: one row per outlet and day. Batches are bounded by size unless a number of files is given."""
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    orders = spark.readStream.schema(SCHEMAS["order_log"]).option(*limit).parquet(order_source)
     # Watermarks need TIMESTAMP: the wall-clock fields are read as UTC, so one-day windows (aligned to the
     # epoch) start at wall-clock midnight whatever the session time zone is.
     o = F.col("ordered_at")
@@ -56,7 +60,7 @@ def current_days(spark: SparkSession, daily_path: str, order_source: str, fake_o
 
 
 def run_daily_facts_stream(spark: SparkSession, order_source: str, fake_orders: DataFrame, out_dir: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available (restartable through the checkpoint) and return all days so far.
 
     A day is appended to the daily table once, when its watermark has passed; the sink's own log keeps a repeated

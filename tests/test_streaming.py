@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -33,3 +35,13 @@ def test_stream_totals_within_lateness_bounds(spark, sf_small, tmp_path):
     again = run_daily_facts_stream(spark, f"{landing}/part*/*.parquet", read_table(spark, sf_small, "suspect_orders"), out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
     assert spark.read.parquet(f"{out}/daily_facts").count() == closed.count()
+
+
+def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path):
+    orders, fakes = read_table(spark, sf_small, "order_log"), read_table(spark, sf_small, "suspect_orders")
+    orders.repartitionByRange(12, "recorded_at").write.parquet(str(tmp_path / "landing"))
+    got = run_daily_facts_stream(spark, str(tmp_path / "landing"), fakes, str(tmp_path / "out"))
+    batches = [name for name in os.listdir(tmp_path / "out/checkpoint/commits") if name.isdigit()]
+    assert len(batches) <= 2  # the second only closes days
+    full = daily_order_rollup_job(spark, sf_small, start=None, end=None)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.select(*got.columns).collect()))
