@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from outletlens.models import factors
+from outletlens.models import attribution, factors
 from outletlens.models.attribution import factor_attribution
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.split import global_positions, ordered_split
@@ -125,3 +125,14 @@ def test_attribution_equals_shapley_values_over_the_whole_background(spark, tmp_
             for s in range(16) if not s >> j & 1) for i in range(10) for j in range(4)}
         got = factor_attribution(bundle, days.where("outlet_id >= 290"), days.where("outlet_id < 60")).collect()
         assert {(r.outlet_id, r.feature): r.phi for r in got} == pytest.approx(expected, abs=1e-9)
+
+
+def test_attribution_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attribution, "ROWS_AT_ONCE", 4)
+    # made-up sales of one feature, all in one partition
+    days = spark.range(10).selectExpr("id AS outlet_id", "date'2024-01-01' AS stat_date", "double(id) AS a", "double(id % 3) AS label").coalesce(1)
+    bundle = ModelBundle(str(tmp_path), ["a"], {})
+    bundle.models[bundle.champion] = GBTRegressor(labelCol="label", maxIter=2, maxDepth=2, seed=1).fit(bundle.assemble(days))
+    bundle.models[bundle.champion].save(f"{tmp_path}/{bundle.champion}")
+    got = factor_attribution(bundle, days, days)
+    assert got.count() == 10 and got.rdd.getNumPartitions() == 3
