@@ -135,3 +135,8 @@ def test_basic_report_of_the_two_days(spark, two_days):
                  "Weekend vs weekdays: — vs 2 500 IDR per day (—)", "Best day: 2025-04-01 3 000 IDR (grab 1 000 IDR, gojek 2 000 IDR)",
                  "2025-04: 5 000 IDR over 30 days, 167 IDR per day", "ROAS 2025-04: grab 5.00, gojek —"):
         assert line in lines, line
+
+
+def test_blocks_of_a_report_read_the_exports_once(spark, two_days):
+    report = report_jobs.basic_report_job(spark, two_days, "2025-04-01", "2025-04-30")
+    assert not [f for f in report.inputFiles() if f.startswith(f"file://{two_days}")]  # only what was written once
