@@ -30,3 +30,7 @@ CASES = [
 def test_channel_report_matches_sql(spark, request, folder, job, sql, keys):
     base = request.getfixturevalue(folder)
     assert_matches(job(spark, base), sql, base, keys, rel=1e-9, abs_tol=1e-6)
+
+
+def test_executive_block_reads_its_exports_once(spark, sf_small):
+    assert not [f for f in cj.exec_channel_summary_job(spark, sf_small).inputFiles() if "sf0.001" in f]
