@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from outletlens.plans import dataset_jobs
 from outletlens.plans import model_jobs as mj
+from outletlens.plans import report_jobs
 from outletlens.sources.tables import read_table
 
 
@@ -64,3 +65,10 @@ def test_background_sample_is_reproducible_and_from_train(spark, sf_small):
     b = sorted(map(tuple, mj.background_sample_job(spark, sf_small).collect()))
     train = {(r.outlet_id, r.stat_date) for r in mj.ordered_split_job(spark, sf_small).where("part = 'train'").collect()}
     assert a == b and len(a) == len(set(a)) == min(500, len(train)) and set(a) <= train
+
+
+def test_a_report_passes_over_the_input_tables_once_to_find_its_models(spark, sf_small, fitted, monkeypatch):
+    keys, find = [], mj.input_fingerprint
+    monkeypatch.setattr(mj, "input_fingerprint", lambda *a: keys.append(find(*a)) or keys[-1])
+    report_jobs.critical_days_report_job(spark, sf_small)
+    assert len(keys) == 1 and fitted[0].root.endswith(keys[0])
