@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outletlens.models.preprocess import feature_preprocess
-from outletlens.models.training import GBT_PARAMS, ModelBundle
+from outletlens.models.training import GBT_PARAMS, ModelBundle, training_rows
 from outletlens.operators import marts
 from outletlens.plans.month_store import MonthStore
 from outletlens.plans.sync_jobs import incremental_sync_job
@@ -39,8 +39,7 @@ def fit_and_test(name: str, train: DataFrame, test: DataFrame, root: str) -> tup
         return name, 0, None, test.count(), None
     fill = {r.feature: r.fill_value for r in feature_preprocess(train.select(*FEATURES)).collect()}  # one row per feature
     bundle = ModelBundle(root, FEATURES, fill)
-    rows = bundle.assemble(train).select("features", F.col("total_sales").cast("double").alias("label"))
-    bundle.models[name] = GBTRegressor(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(rows)
+    bundle.models[name] = GBTRegressor(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(training_rows(bundle, train))
     bundle.models[name].write().overwrite().save(f"{root}/{name}")
     missed = bundle.predict(test, name).agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("prediction") - F.col("total_sales"))).alias("mae")).first()
     return name, size.n, size.last, missed.n, missed.mae

@@ -11,7 +11,7 @@ from outletlens.models import attribution, factors
 from outletlens.models.attribution import factor_attribution
 from outletlens.models.fingerprint import dataset_fingerprint
 from outletlens.models.split import global_positions, ordered_split
-from outletlens.models.training import ModelBundle
+from outletlens.models.training import ModelBundle, training_rows
 
 
 def test_ordered_split_is_a_prefix(spark):
@@ -136,3 +136,9 @@ def test_attribution_is_dealt_out_by_rows(spark, tmp_path, monkeypatch):
     bundle.models[bundle.champion].save(f"{tmp_path}/{bundle.champion}")
     got = factor_attribution(bundle, days, days)
     assert got.count() == 10 and got.rdd.getNumPartitions() == 3
+
+
+def test_training_rows_come_in_no_more_partitions_than_cores(spark):
+    days = spark.range(100).selectExpr("double(id) AS a", "id AS total_sales").repartition(40)
+    rows = training_rows(ModelBundle("", ["a"], {}), days)
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism < 40 and rows.count() == 100
