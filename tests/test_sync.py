@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -7,7 +8,7 @@ from outletlens.operators import sync_merge
 from outletlens.plans import sync_jobs as sj
 from outletlens.plans.load_jobs import outlet_roster_load_job
 from outletlens.sources.tables import read_table
-from outletlens.streaming.sync_stream import run_sync_stream
+from outletlens.streaming.sync_stream import run_sync_stream, sync_stream_upsert_job
 from tests.oracle import assert_matches
 
 KEY = ["outlet_name", "source", "stat_date"]
@@ -87,3 +88,15 @@ def test_legacy_migration_inserts_missing_keys_once(spark, sf_small, tmp_path):
                for r in first.collect())
     second = sj.legacy_stats_migration_job(spark, sf_small, out)
     assert second.count() == 0
+
+
+def test_small_landed_files_share_a_micro_batch(spark, sf_small, tmp_path):
+    tables, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    for name, files in (("sync_batches", 5), ("stat_store", 1), ("outlets", 1)):
+        read_table(spark, sf_small, name).repartition(files).write.parquet(f"{tables}/{name}.parquet")
+    got = sync_stream_upsert_job(spark, tables, out)
+    assert [name for name in os.listdir(f"{out}/checkpoint/commits") if name.isdigit()] == ["0"]
+    cols = [*KEY, "sales_idr", "orders_total"]
+    batch = sj.incremental_sync_job(spark, sf_small)
+    assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(map(tuple, batch.select(cols).collect()), key=str)
+    assert {r.changes for r in got.select("changes").distinct().collect()} == {0, 1}
