@@ -68,6 +68,20 @@ def test_negative_factors_and_recovery(spark):
     assert rec[3] == ("rating", pytest.approx(105000.0), "red")
 
 
+def test_deviations_from_the_outlets_mean(spark):
+    # made-up values of two outlets
+    days = spark.createDataFrame([(1, "2024-01-01", 10, 1.0), (1, "2024-01-02", 30, None), (1, "2024-01-03", None, None), (2, "2024-01-01", 0, 5.0)],
+                                 "outlet_id long, stat_date string, rain int, temp double")
+    att = spark.createDataFrame([(1, "2024-01-01", "rain", -2.0), (1, "2024-01-02", "temp", 3.0), (2, "2024-01-01", "rain", 0.0), (2, "2024-01-01", "other", 1.0)],
+                                "outlet_id long, stat_date string, feature string, phi double")
+    got = factors.factor_deviation(att, days, ["outlet_id", "rain", "temp"])
+    assert {(r.outlet_id, r.stat_date, r.feature): tuple(r[3:]) for r in got.collect()} == {
+        (1, "2024-01-01", "rain"): (10.0, 20.0, -50.0, "cause"), (1, "2024-01-02", "temp"): (None, 1.0, None, "softener"),
+        (2, "2024-01-01", "rain"): (0.0, 0.0, None, "neutral")}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "SortMergeJoin [outlet_id" in plan  # neither a row per day and feature nor a broadcast of all days
+
+
 def test_dataset_rows_are_the_daily_rollup(spark, sf_small):
     from outletlens.plans.dataset_jobs import dataset_build
     from outletlens.sources.orders import daily_order_rollup_job
