@@ -60,3 +60,12 @@ def test_mad_of_zero_becomes_one(spark):
         "stat_date", F.to_date("stat_date"))
     out = anomaly.mad_anomalies(df).collect()
     assert len(out) == 1 and out[0].mad == 1.0 and out[0].anomaly_score == pytest.approx(6.745)
+
+
+def test_context_merges_all_days_instead_of_broadcasting_them(spark):
+    # made-up rows; tables so small are broadcast unless a hint says otherwise
+    days = spark.createDataFrame([(1, "2024-01-01", 2, 1, 12.0, 50), (1, "2024-01-02", 4, 0, 0.0, 200)],
+                                 "outlet_id long, stat_date string, orders_count long, is_holiday int, rain double, total_sales long")
+    context = anomaly.critical_day_context(days.where("total_sales < 100").select("outlet_id", "stat_date"), days)
+    assert "Broadcast" not in context._jdf.queryExecution().executedPlan().toString()
+    assert [(r.stat_date, r.avg_check, r.rain_class) for r in context.collect()] == [("2024-01-01", 25.0, "heavy")]
