@@ -125,7 +125,7 @@ def explain_drop(intent: DataFrame, dataset: DataFrame, causes: DataFrame | None
     if causes is not None:
         worst = causes.where((F.col("rank") <= BLAMED_CAUSES) & (F.col("phi") < 0)).groupBy(
             "outlet_id", F.col("stat_date").alias("worst_date")).agg(F.sort_array(F.collect_list(F.struct("rank", "cause"))).alias("blamed"))
-        out = out.join(worst, ["outlet_id", "worst_date"], "left")
+        out = out.join(worst.hint("merge"), ["outlet_id", "worst_date"], "left")  # a row per critical day: never broadcast
         blamed = F.array_join(F.transform("blamed", lambda c: F.replace(c["cause"], F.lit("_"), F.lit(" "))), ", ")
     trend = (F.when(F.col("trend_pct") < -10, "sales are falling").when(F.col("trend_pct") > 10, "sales are rising")
              .otherwise("sales are stable"))

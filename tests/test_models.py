@@ -68,6 +68,15 @@ def test_negative_factors_and_recovery(spark):
     assert rec[3] == ("rating", pytest.approx(105000.0), "red")
 
 
+def test_critical_days_are_merged_not_broadcast(spark):
+    # made-up rows; tables so small are broadcast unless a hint says otherwise
+    att = spark.createDataFrame([(1, "2024-01-01", "rain", -300000.0)], "outlet_id long, stat_date string, feature string, phi double")
+    crit = spark.createDataFrame([(1, "2024-01-01", 1000000.0)], "outlet_id long, stat_date string, loss double")
+    negative = factors.negative_factor_days(att, crit)
+    for report in (negative, factors.critical_day_causes(att, crit), factors.recovery_potential(negative, crit)):
+        assert "Broadcast" not in report._jdf.queryExecution().executedPlan().toString() and report.count() == 1
+
+
 def test_deviations_from_the_outlets_mean(spark):
     # made-up values of two outlets
     days = spark.createDataFrame([(1, "2024-01-01", 10, 1.0), (1, "2024-01-02", 30, None), (1, "2024-01-03", None, None), (2, "2024-01-01", 0, 5.0)],
