@@ -22,13 +22,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near copies: that with the smallest doc_id, or without one if no row has any.
 
-    Rows that repeat a doc_id, or have none, are copies like all others if their texts are alike.
+    Rows that repeat a doc_id, or have none, are copies like all others if their texts are alike. Tables with a number per
+    row are merged with the texts, never broadcast through the driver.
     """
     rows = stage(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered_documents")
     groups = near_duplicates.near_duplicate_groups(rows.select(F.col("number").alias("doc_id"), "row.text"))
-    named = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    named = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id").hint("merge"), "number")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number")).alias("first"))
-    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
+    return rows.join(first.select("first.number").hint("merge"), "number", "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     Each round links the larger neighbours of a node to its smallest neighbour, then the smaller ones, until every
     node points straight at the smallest node of its component. Long chains halve with each round. Edges live in the
-    shared work folder between rounds; a node with very many neighbours is only ever aggregated or joined.
+    shared work folder between rounds; a node with very many neighbours is only ever aggregated or joined. Tables with a
+    row per node are merged, never broadcast through the driver.
     """
     edges = stage(pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(),
                   "component_edges")
@@ -21,9 +22,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = both.join(least.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = edges.join(least.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "component_edges")
         before, state = state, _state(edges)
         if state == before:

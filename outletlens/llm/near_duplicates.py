@@ -136,8 +136,9 @@ def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     prints = stage(fingerprints(docs), "fingerprints")
     nodes = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     groups = connected_components(near_pairs(nodes, max_bits))
-    linked = nodes.join(groups, F.col("fp") == F.col("node"), "left").select(
+    # Each of these tables has a row per fingerprint or document: merged, none of them passes through the driver.
+    linked = nodes.join(groups.hint("merge"), F.col("fp") == F.col("node"), "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(names, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    named = linked.join(names.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")

@@ -151,3 +151,20 @@ def test_bounds_along_the_tree_spare_far_candidates():
         patch.setattr(hard_negatives, "Candidates", Counting)
         hard_negatives.best_positives(tree, block)
     assert sum(scored) < 0.5 * 60 * 300  # half of the rows have the label
+
+
+def test_near_copies_are_found_without_a_table_that_passes_through_the_driver(spark, monkeypatch):
+    from outletlens.llm import common, components, near_duplicates
+    plans = []
+
+    def staged(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.stage(df, job)
+
+    monkeypatch.setattr(components, "stage", staged)
+    monkeypatch.setattr(near_duplicates, "stage", staged)
+    # made-up texts; tables so small are broadcast unless a hint says otherwise
+    docs = spark.createDataFrame([(i, f"one two three four five six {i // 2}") for i in range(8)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs)
+    plans.append(groups._jdf.queryExecution().executedPlan().toString())
+    assert groups.count() == 8 and len(plans) > 4 and not [plan for plan in plans if "BroadcastHashJoin" in plan]
