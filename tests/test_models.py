@@ -165,3 +165,15 @@ def test_training_rows_come_in_no_more_partitions_than_cores(spark):
     days = spark.range(100).selectExpr("double(id) AS a", "id AS total_sales").repartition(40)
     rows = training_rows(ModelBundle("", ["a"], {}), days)
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism < 40 and rows.count() == 100
+
+
+def test_rows_alike_in_a_branch_are_one_row_there(monkeypatch):
+    # made-up tree of three leaves, and a thousand rows that it tells apart into three kinds
+    nodes = {0: (0.0, 1, 2, 0, 0.5), 1: (2.0, -1, -1, -1, 0.0), 2: (0.0, 3, 4, 1, 0.5), 3: (4.0, -1, -1, -1, 0.0), 4: (8.0, -1, -1, -1, 0.0)}
+    seen, told_apart = [], attribution.told_apart
+    monkeypatch.setattr(attribution, "told_apart", lambda failed, width: seen.append(len(failed)) or told_apart(failed, width))
+    rows = np.random.default_rng(3).random((1000, 2))
+    trees = [(nodes, 1.0, attribution.counted(nodes, np.zeros((1, 2))))]
+    phi = attribution.shapley_values(trees, rows)
+    assert phi.sum(1) == pytest.approx(np.where(rows[:, 0] <= 0.5, 0, np.where(rows[:, 1] <= 0.5, 2, 6)))
+    assert max(seen) <= 4
