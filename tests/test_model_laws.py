@@ -72,3 +72,9 @@ def test_a_report_passes_over_the_input_tables_once_to_find_its_models(spark, sf
     monkeypatch.setattr(mj, "input_fingerprint", lambda *a: keys.append(find(*a)) or keys[-1])
     report_jobs.critical_days_report_job(spark, sf_small)
     assert len(keys) == 1 and fitted[0].root.endswith(keys[0])
+
+
+def test_days_known_to_the_models_are_scored_as_stored(spark, sf_small, fitted):
+    scored = mj.batch_scoring_job(spark, sf_small)
+    assert all("/split_dataset/" in path for path in scored.inputFiles())
+    assert scored.count() == fitted[1].count()
