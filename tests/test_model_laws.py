@@ -78,3 +78,8 @@ def test_days_known_to_the_models_are_scored_as_stored(spark, sf_small, fitted):
     scored = mj.batch_scoring_job(spark, sf_small)
     assert all("/split_dataset/" in path for path in scored.inputFiles())
     assert scored.count() == fitted[1].count()
+
+
+def test_the_short_report_rolls_up_the_orders_once(spark, sf_small, fitted):
+    report = report_jobs.short_report_job(spark, sf_small)
+    assert report.inputFiles() and not [path for path in report.inputFiles() if "order_log" in path]
