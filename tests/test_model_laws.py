@@ -83,3 +83,8 @@ def test_days_known_to_the_models_are_scored_as_stored(spark, sf_small, fitted):
 def test_the_short_report_rolls_up_the_orders_once(spark, sf_small, fitted):
     report = report_jobs.short_report_job(spark, sf_small)
     assert report.inputFiles() and not [path for path in report.inputFiles() if "order_log" in path]
+
+
+def test_daily_sales_are_written_before_the_dataset_is_joined(spark, sf_small):
+    files = dataset_jobs.dataset_build(spark, sf_small).inputFiles()
+    assert [path for path in files if "weather_days" in path] and not [path for path in files if "order_log" in path]
